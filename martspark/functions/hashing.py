@@ -24,5 +24,5 @@ def content_key(columns: Iterable[str]) -> Column:
     Neither the order of the columns nor an additional null column changes it, so a record keeps
     its key when its table gains columns.
     """
-    values = ", ".join(f"concat('{name}=', `{name}`)" for name in sorted(columns))
+    values = ", ".join(f"nvl2(`{name}`, '{name}', NULL), `{name}`" for name in sorted(columns))
     return F.expr(f"xxhash64({values})")

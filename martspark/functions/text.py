@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,25 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def normal_code(text: str) -> Column:
-    """Upper case without outer spaces, each run of inner white space reduced to one space."""
-    return F.expr(rf"upper(regexp_replace(trim({text}), r'\s+', ' '))")
+def sql_list(values: Iterable[str]) -> str:
+    """``values`` as SQL string literals with commas between them."""
+    return ", ".join(map(sql_text, values))
+
+
+def normal_code(text: str, usual: Collection[str] = ()) -> Column:
+    """Upper case without outer spaces, each run of inner white space reduced to one space.
+
+    ``usual`` lists the well-spaced spellings that most rows have. These skip the pattern match.
+    """
+    spaced = rf"regexp_replace(trim({text}), r'\s+', ' ')"
+    if usual:
+        spaced = f"if({text} IN ({sql_list(usual)}), {text}, {spaced})"
+    return F.expr(f"upper({spaced})")
+
+
+def trimmed(text: str) -> Column:
+    """Without outer spaces. Other white space stays."""
+    return F.expr(f"trim({text})")
 
 
 def upper_label(text: str) -> Column:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martspark.functions.text import sql_list
 from martspark.operators.joins import flag_unknown
 
 
@@ -64,7 +65,7 @@ class RuleSet:
 
     def any_in(self, reasons: str) -> Column:
         """True where the array column ``reasons`` names at least one of these rules."""
-        ids = ", ".join(f"'{rule.rule_id}'" for rule in self)
+        ids = sql_list(rule.rule_id for rule in self)
         return F.expr(f"arrays_overlap({reasons}, cast(array({ids}) AS array<string>))")
 
     def judge(self, rows: DataFrame, masters: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -79,13 +80,13 @@ class RuleSet:
                 flag = broken[rule.rule_id] = f"_breaks_{rule.rule_id}"
                 judged = flag_unknown(judged, masters[rule.must_exist], rule.must_exist, flag)
             else:
-                broken[rule.rule_id] = f"coalesce({rule.broken_when}, false)"
+                broken[rule.rule_id] = f"({rule.broken_when})"
         ids = ", ".join(f"if({test}, '{rule_id}', NULL)" for rule_id, test in broken.items())
+        # The verdict is one comparison, not a conjunction of the rules. Spark would push each part
+        # of a conjunction below the step that parsed its column, and parse it again for every rule.
         return judged.selectExpr(
-            *(f"`{name}`" for name in rows.columns),
-            f"concat_ws(',', {ids}) AS error_reason",
-            f"NOT ({' OR '.join(broken.values())}) AS is_valid",
-        )
+            *(f"`{name}`" for name in rows.columns), f"concat_ws(',', {ids}) AS error_reason"
+        ).selectExpr("*", "error_reason = '' AS is_valid")
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

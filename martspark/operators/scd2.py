@@ -7,7 +7,6 @@ bounded by the calendar however often the key occurs in the source.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martspark.functions.money import ratio
-from martspark.operators.dedup import keep_best
 from martspark.operators.joins import END, START, side_by_side
 
 
@@ -35,10 +33,13 @@ class Tracking:
     created: str
     updated: str
 
-    @property
-    def state(self) -> str:
-        """All attributes as one struct. Structs compare field by field, null equal only to null."""
-        return f"struct({', '.join(self.attributes)})"
+    def state(self, record: str = "") -> str:
+        """The attributes of a row, or of its struct column ``record``, as one struct.
+
+        Structs compare field by field, null equal only to null.
+        """
+        prefix = f"{record}." if record else ""
+        return f"struct({', '.join(prefix + name for name in self.attributes)})"
 
 
 def first_versions(snapshot: DataFrame, tracking: Tracking) -> DataFrame:
@@ -61,64 +62,63 @@ def apply_snapshot(
     dated on the start replaces it, and an older one is ignored. Undated changes happen on
     ``as_of``. Keys that the snapshot lacks stay as they are, and a repeated load changes nothing.
     """
-    key, today = tracking.key, f"DATE '{as_of}'"
+    key, attributes = tracking.key, ", ".join(tracking.attributes)
     held = versions.where("is_current").selectExpr(
-        key, f"{tracking.state} AS held", f"{START} AS held_since"
+        key, f"struct({attributes}, {START} AS {tracking.created}) AS before"
     )
     offered = snapshot.selectExpr(
-        key,
-        f"{tracking.state} AS offered",
-        f"coalesce({tracking.updated}, {today}) AS changed_on",
-        f"coalesce({tracking.updated}, {tracking.created}, {today}) AS first_day",
+        key, f"struct({attributes}, {tracking.created}, {tracking.updated}) AS after"
     )
+    loaded = versions_of_pairs(side_by_side(held, offered, by=(key,)), tracking, as_of)
+    return loaded.unionByName(versions.where("NOT is_current").selectExpr(*loaded.columns))
+
 
-    def version(state: str, start: str, end: str = "cast(NULL AS date)") -> str:
-        return f"named_struct('state', {state}, '{START}', {start}, '{END}', {end})"
-
-    outcome = f"""
-        CASE WHEN held IS NULL THEN array({version("offered", "first_day")})
-             WHEN offered IS NULL OR offered = held OR changed_on < held_since
-                  THEN array({version("held", "held_since")})
-             WHEN changed_on = held_since THEN array({version("offered", "changed_on")})
-             ELSE array({version("held", "held_since", "changed_on")},
-                        {version("offered", "changed_on")})
-        END"""
-    loaded = (
-        side_by_side(held, offered, by=(key,))
-        .selectExpr(key, f"inline({outcome})")
-        .selectExpr(key, "state.*", START, END, f"{END} IS NULL AS is_current")
+def versions_of_pairs(pairs: DataFrame, tracking: Tracking, as_of: date) -> DataFrame:
+    """The versions that come of loading the record ``before`` and then the record ``after``.
+
+    ``pairs`` has one row per key with these two structs, of which one may be null.
+    """
+    today = f"DATE '{as_of}'"
+    held, offered = tracking.state("before"), tracking.state("after")
+    since, changed_on = f"before.{tracking.created}", f"coalesce(after.{tracking.updated}, {today})"
+    first_day = f"coalesce(after.{tracking.updated}, after.{tracking.created}, {today})"
+    takes_over = f"""
+        CASE WHEN before IS NULL THEN {first_day}
+             WHEN after IS NULL OR {changed_on} < {since} OR {offered} = {held} THEN NULL
+             ELSE {changed_on} END"""
+    both = f"""
+        stack(2,
+              before IS NOT NULL AND (takes_over = {since}) IS NOT TRUE, {held}, {since}, takes_over,
+              takes_over IS NOT NULL, {offered}, takes_over, NULL)"""
+    return (
+        pairs.selectExpr("*", f"{takes_over} AS takes_over")
+        .selectExpr(tracking.key, f"{both} AS (stands, attributes, {START}, {END})")
+        .where("stands")
+        .selectExpr(tracking.key, "attributes.*", START, END, f"{END} IS NULL AS is_current")
     )
-    return loaded.unionByName(versions.where("NOT is_current").selectExpr(*loaded.columns))
 
 
-def detect_changes(old: DataFrame, new: DataFrame, tracking: Tracking) -> DataFrame:
-    """For each key of the snapshot ``new``: is it new, changed or unchanged, and in what."""
-    before = old.selectExpr(tracking.key, f"{tracking.state} AS _before")
+def detect_changes(pairs: DataFrame, tracking: Tracking) -> DataFrame:
+    """For each key with a record ``after``: is it new, changed or unchanged, and in what."""
     differing = ", ".join(
-        f"if({name} <=> _before.{name}, NULL, '{name}')" for name in sorted(tracking.attributes)
+        f"if(after.{name} <=> before.{name}, NULL, '{name}')" for name in sorted(tracking.attributes)
     )
-    return new.join(before, tracking.key, "left").selectExpr(
+    return pairs.where("after IS NOT NULL").selectExpr(
         f"{tracking.key} AS natural_id",
-        f"""CASE WHEN _before IS NULL THEN 'new'
-                 WHEN _before = {tracking.state} THEN 'unchanged'
+        f"""CASE WHEN before IS NULL THEN 'new'
+                 WHEN {tracking.state("before")} = {tracking.state("after")} THEN 'unchanged'
                  ELSE 'changed' END AS change_type""",
-        f"if(_before IS NULL, '', concat_ws(',', {differing})) AS changed_columns",
-        tracking.updated,
+        f"if(before IS NULL, '', concat_ws(',', {differing})) AS changed_columns",
+        f"after.{tracking.updated}",
     )
 
 
-def daily_records(records: DataFrame, tracking: Tracking, rank: Sequence[str]) -> DataFrame:
-    """The best record by ``rank`` of each key and ``record_day``. Undated records are left out."""
-    dated = records.withColumn("record_day", F.coalesce(tracking.updated, tracking.created))
-    return keep_best(dated.where("record_day IS NOT NULL"), [tracking.key, "record_day"], rank)
-
-
 def replay_history(daily: DataFrame, tracking: Tracking) -> DataFrame:
-    """The versions that loading ``daily_records`` day after day would have recorded."""
+    """The versions that daily loads would have recorded, from one row per key and ``record_day``."""
     by_day = f"OVER (PARTITION BY {tracking.key} ORDER BY record_day)"
     return (
-        daily.selectExpr("*", f"lag({tracking.state}) {by_day} AS _previous")
-        .where(f"NOT _previous <=> {tracking.state}")
+        daily.selectExpr("*", f"lag({tracking.state()}) {by_day} AS _previous")
+        .where(f"NOT _previous <=> {tracking.state()}")
         .selectExpr(
             tracking.key,
             *tracking.attributes,

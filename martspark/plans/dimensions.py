@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from martspark.functions.dates import date_key, fiscal_parts, year_month
 from martspark.functions.parsing import strict_date, surrogate_key
 from martspark.operators import scd2
-from martspark.plans.masters import SAME_DAY_RANK, customer_records
+from martspark.plans.masters import CUSTOMER_MASTER, PRODUCT_MASTER, Master
 from martspark.settings import Settings
-from martspark.sources.datasets import CUSTOMER, PRODUCT, REGION, SALES_REP
+from martspark.sources.datasets import REGION, SALES_REP
 
 
 @dataclass(frozen=True)
@@ -22,29 +22,38 @@ class VersionedDimension:
 
     name: str
     id_prefix: str
-    tracking: scd2.Tracking
+    master: Master
+    created: str
+
+    @property
+    def tracking(self) -> scd2.Tracking:
+        """Every column but the id and the two dates is tracked."""
+        key, *others = self.master.dataset.columns
+        dates = (self.created, "updated_date")
+        return scd2.Tracking(key, tuple(name for name in others if name not in dates), *dates)
 
     def load(self, stored: DataFrame | None, snapshot: DataFrame, as_of: date) -> DataFrame:
         """The dimension after loading ``snapshot`` into ``stored``, which is None at first."""
         if stored is None:
-            versions = scd2.first_versions(snapshot, self.tracking)
-        else:
-            versions = scd2.apply_snapshot(stored, snapshot, self.tracking, as_of)
+            return self._keyed(scd2.first_versions(snapshot, self.tracking))
+        return self._keyed(scd2.apply_snapshot(stored, snapshot, self.tracking, as_of))
+
+    def from_feeds(self, bronze: DataFrame, as_of: date) -> DataFrame:
+        """What a ``load`` of the master and another with its change feed give, in one shuffle."""
+        pairs = self.master.before_and_after_updates(bronze)
+        return self._keyed(scd2.versions_of_pairs(pairs, self.tracking, as_of))
+
+    def pending_changes(self, bronze: DataFrame) -> DataFrame:
+        """What the change feed adds to the master or alters in it."""
+        return scd2.detect_changes(self.master.before_and_after_updates(bronze), self.tracking)
+
+    def _keyed(self, versions: DataFrame) -> DataFrame:
         key = surrogate_key(self.tracking.key, self.id_prefix)
         return versions.select(key.alias(f"{self.name}_key"), "*")
 
 
-# Everything between the id and the two dates is tracked.
-CUSTOMERS = VersionedDimension(
-    "customer",
-    "C",
-    scd2.Tracking(CUSTOMER.key, CUSTOMER.columns[1:-2], "created_date", "updated_date"),
-)
-PRODUCTS = VersionedDimension(
-    "product",
-    "P",
-    scd2.Tracking(PRODUCT.key, PRODUCT.columns[1:-2], "effective_date", "updated_date"),
-)
+CUSTOMERS = VersionedDimension("customer", "C", CUSTOMER_MASTER, "created_date")
+PRODUCTS = VersionedDimension("product", "P", PRODUCT_MASTER, "effective_date")
 
 
 def current(versions: DataFrame, *columns: str) -> DataFrame:
@@ -52,14 +61,11 @@ def current(versions: DataFrame, *columns: str) -> DataFrame:
     return versions.where("is_current").selectExpr(*columns)
 
 
-def customer_days(bronze: DataFrame) -> DataFrame:
-    """The record that held at the end of each day on which a customer was created or updated."""
-    return scd2.daily_records(customer_records(bronze), CUSTOMERS.tracking, SAME_DAY_RANK)
-
-
 def customer_history(bronze: DataFrame) -> DataFrame:
     """Every version that the dated records imply, also those that fell between two loads."""
-    return scd2.replay_history(customer_days(bronze), CUSTOMERS.tracking)
+    day = F.coalesce(strict_date("updated_date"), strict_date("created_date"))
+    dated = bronze.withColumn("record_day", day).where("record_day IS NOT NULL")
+    return scd2.replay_history(CUSTOMER_MASTER.best_of_day(dated), CUSTOMERS.tracking)
 
 
 def dim_region(regions: DataFrame) -> DataFrame:

@@ -2,57 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.money import cents
 from martspark.functions.parsing import decimal_number, strict_date
-from martspark.functions.text import title_label, upper_label
+from martspark.functions.text import title_label, trimmed, upper_label
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import lookup
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, Dataset
 
-# Among records of one day the change feed beats the master; the raw values settle what is left.
-SAME_DAY_RANK = ("_is_update", "_received")
-
-
-def customer_records(bronze: DataFrame) -> DataFrame:
-    """Every customer record with tidy labels and typed dates, and the columns of its rank."""
-    return _with_received(bronze, CUSTOMER).withColumns(
-        {
-            **{name: F.trim(name) for name in ("customer_name", "country", "state", "city")},
-            "customer_type": title_label("customer_type"),
-            "customer_segment": title_label("customer_segment"),
-            "customer_status": upper_label("customer_status"),
-            "created_date": strict_date("created_date"),
-            "updated_date": strict_date("updated_date"),
-        }
-    )
-
-
-def product_records(bronze: DataFrame) -> DataFrame:
-    """Every product record with tidy labels, typed prices and dates, and the columns of its rank."""
-    labels = ("product_name", "product_category", "product_subcategory", "brand")
-    return _with_received(bronze, PRODUCT).withColumns(
-        {
-            **{name: F.trim(name) for name in labels},
-            "unit_price": decimal_number("unit_price"),
-            "cost": decimal_number("cost"),
-            "product_status": upper_label("product_status"),
-            "effective_date": strict_date("effective_date"),
-            "updated_date": strict_date("updated_date"),
-        }
-    )
-
 
-def latest_customers(bronze: DataFrame) -> DataFrame:
-    """The most recently updated clean record of each customer."""
-    return _latest(customer_records(bronze), CUSTOMER)
+@dataclass(frozen=True)
+class Master:
+    """A master list whose records repeat and compete, and how its columns are cleaned.
 
+    The record with the latest ``updated_date`` wins. On a tie the change feed beats the master,
+    and the raw values settle what is left. Winners are picked as the maximum of a struct, which
+    Spark reduces before the shuffle, and only they are cleaned.
+    """
 
-def latest_products(bronze: DataFrame) -> DataFrame:
-    """The most recently updated clean record of each product."""
-    return _latest(product_records(bronze), PRODUCT)
+    dataset: Dataset
+    cleaners: Mapping[str, Callable[[str], Column]]
+
+    def latest(self, bronze: DataFrame) -> DataFrame:
+        """The winning record of each key."""
+        return self._winners(self._ranked(bronze, strict_date("updated_date")), self.dataset.key)
+
+    def best_of_day(self, bronze: DataFrame) -> DataFrame:
+        """The winning record of each key and ``record_day``, a column that ``bronze`` must have."""
+        ranked = self._ranked(bronze, F.col("record_day"))
+        return self._winners(ranked, self.dataset.key, "record_day")
+
+    def before_and_after_updates(self, bronze: DataFrame) -> DataFrame:
+        """Per key the structs ``before``, the master's winner if any, and ``after``, the overall."""
+        key = self.dataset.key
+        winners = (
+            self._ranked(bronze, strict_date("updated_date"))
+            .groupBy(key)
+            .agg(
+                F.expr("max(if(_is_update, NULL, ranked)) AS before"),
+                F.expr("max(if(_is_update, ranked, NULL)) AS update"),
+            )
+            .selectExpr(key, "before", "greatest(before, update) AS after")
+        )
+        return winners.select(
+            key,
+            F.when(F.isnotnull("before"), F.struct(self._cleaned("before"))).alias("before"),
+            F.struct(self._cleaned("after")).alias("after"),
+        )
+
+    def _ranked(self, bronze: DataFrame, day: Column) -> DataFrame:
+        raw = F.expr(f"struct({', '.join(self.dataset.columns[1:])})")
+        rank = F.struct(day.alias("day"), "_is_update", raw.alias("raw"))
+        return bronze.where(f"{self.dataset.key} IS NOT NULL").withColumn("ranked", rank)
+
+    def _winners(self, ranked: DataFrame, *group: str) -> DataFrame:
+        winners = ranked.groupBy(*group).agg(F.expr("max(ranked) AS winner"))
+        return winners.select(*group, *self._cleaned("winner"))
+
+    def _cleaned(self, winner: str) -> list[Column]:
+        return [
+            self.cleaners.get(name, F.expr)(f"{winner}.raw.{name}").alias(name)
+            for name in self.dataset.columns[1:]
+        ]
+
+
+CUSTOMER_MASTER = Master(
+    CUSTOMER,
+    {
+        **dict.fromkeys(("customer_name", "country", "state", "city"), trimmed),
+        **dict.fromkeys(("customer_type", "customer_segment"), title_label),
+        **dict.fromkeys(("created_date", "updated_date"), strict_date),
+        "customer_status": upper_label,
+    },
+)
+PRODUCT_MASTER = Master(
+    PRODUCT,
+    {
+        **dict.fromkeys(("product_name", "product_category", "product_subcategory"), trimmed),
+        **dict.fromkeys(("unit_price", "cost"), decimal_number),
+        **dict.fromkeys(("effective_date", "updated_date"), strict_date),
+        "brand": trimmed,
+        "product_status": upper_label,
+    },
+)
 
 
 def last_delivered(bronze: DataFrame, dataset: Dataset) -> DataFrame:
@@ -84,13 +121,3 @@ def in_usd(rows: DataFrame, rates: DataFrame, **amounts: str) -> DataFrame:
     rated = lookup(rows, known_rates(rates), "currency", "left")
     rated = rated.withColumn("fx_rate", F.expr("coalesce(fx_rate, 1BD)"))
     return rated.withColumns({usd: cents(f"{own} * fx_rate") for usd, own in amounts.items()})
-
-
-def _with_received(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    received = f"struct({', '.join(dataset.columns[1:])}) AS _received"
-    keyed = bronze.where(f"{dataset.key} IS NOT NULL")
-    return keyed.selectExpr(*dataset.columns, "_is_update", received)
-
-
-def _latest(records: DataFrame, dataset: Dataset) -> DataFrame:
-    return keep_best(records, [dataset.key], ["updated_date", *SAME_DAY_RANK]).drop(*SAME_DAY_RANK)

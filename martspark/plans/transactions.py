@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martspark.functions.dates import year_month
 from martspark.functions.parsing import decimal_number, strict_date
-from martspark.functions.text import normal_code, sql_text, translate_code
+from martspark.functions.text import normal_code, sql_list, translate_code
 from martspark.operators.dedup import keep_best
 from martspark.operators.rules import Rule, RuleSet, invalid_rows, valid_rows
 from martspark.plans.bronze import EARLIEST, IDENTITY, STAMPS
@@ -42,7 +42,7 @@ def line_rules(settings: Settings) -> RuleSet:
         return Rule(rule_id, "validity", f"{column} is not negative", f"{column} < 0")
 
     def one_of(rule_id: str, column: str, values: tuple[str, ...]) -> Rule:
-        accepted = ", ".join(map(sql_text, values))
+        accepted = sql_list(values)
         outside = f"({column} IN ({accepted})) IS NOT TRUE"
         return Rule(rule_id, "domain", f"{column} is one of {accepted}", outside)
 
@@ -85,8 +85,8 @@ def normalize(bronze: DataFrame, settings: Settings) -> DataFrame:
         {
             "transaction_date": strict_date("transaction_date"),
             **{name: decimal_number(name) for name in NUMBERS},
-            "currency": normal_code("currency"),
-            status: normal_code(status),
+            "currency": normal_code("currency", settings.currencies),
+            status: normal_code(status, STATUSES.values()),
         }
     ).withColumn(status, translate_code(status, settings.status_synonyms))
 

@@ -47,6 +47,10 @@ class ExportModel:
             return rows.where(f"dt <= DATE '{self.settings.as_of}'")
         return rows
 
+    def records(self, dataset: Dataset) -> DataFrame:
+        """The delivered rows of a master or change feed, with ``_is_update`` to tell which."""
+        return self.received(dataset).selectExpr("*", f"{dataset.is_update} AS _is_update")
+
     def stamped(self, dataset: Dataset) -> DataFrame:
         """Bronze rows with their repeats. A step that keeps one row per key drops those for free."""
         return bronze.stamp(self.received(dataset), dataset, self.batch_id)
@@ -59,37 +63,13 @@ class ExportModel:
     def bronze_lines(self) -> DataFrame:
         return self.bronze(datasets.TRANSACTION)
 
-    @cached_property
-    def customer_master(self) -> DataFrame:
-        return self.stamped(datasets.CUSTOMER)
-
-    @cached_property
-    def product_master(self) -> DataFrame:
-        return self.stamped(datasets.PRODUCT)
-
     @cached_property
     def customer_feeds(self) -> DataFrame:
-        return self.customer_master.unionByName(self.stamped(datasets.CUSTOMER_UPDATE))
+        return self.records(datasets.CUSTOMER).union(self.records(datasets.CUSTOMER_UPDATE))
 
     @cached_property
     def product_feeds(self) -> DataFrame:
-        return self.product_master.unionByName(self.stamped(datasets.PRODUCT_UPDATE))
-
-    @cached_property
-    def first_customers(self) -> DataFrame:
-        return masters.latest_customers(self.customer_master)
-
-    @cached_property
-    def first_products(self) -> DataFrame:
-        return masters.latest_products(self.product_master)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return masters.latest_customers(self.customer_feeds)
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return masters.latest_products(self.product_feeds)
+        return self.records(datasets.PRODUCT).union(self.records(datasets.PRODUCT_UPDATE))
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -113,11 +93,11 @@ class ExportModel:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._after_both_loads(dimensions.CUSTOMERS, self.first_customers, self.customers)
+        return dimensions.CUSTOMERS.from_feeds(self.customer_feeds, self.settings.as_of)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._after_both_loads(dimensions.PRODUCTS, self.first_products, self.products)
+        return dimensions.PRODUCTS.from_feeds(self.product_feeds, self.settings.as_of)
 
     @cached_property
     def dim_region(self) -> DataFrame:
@@ -138,10 +118,3 @@ class ExportModel:
     @cached_property
     def _judged(self) -> DataFrame:
         return self.cleaner.judge(self.stamped(datasets.TRANSACTION))
-
-    def _after_both_loads(
-        self, dimension: dimensions.VersionedDimension, first: DataFrame, second: DataFrame
-    ) -> DataFrame:
-        as_of = self.settings.as_of
-        loaded = dimension.load(None, first, as_of)
-        return loaded if self.first_load_only else dimension.load(loaded, second, as_of)

@@ -11,7 +11,7 @@ from martspark.jobs.warehouse import Warehouse
 from martspark.operators import scd2
 from martspark.operators.joins import END, START, stack
 from martspark.operators.merge import replace_keys
-from martspark.plans.dimensions import CUSTOMERS, PRODUCTS, customer_history
+from martspark.plans.dimensions import CUSTOMERS, PRODUCTS, VersionedDimension, customer_history
 from martspark.plans.fact import unmatched_lines, with_unit_cost
 from martspark.plans.views import ExportModel
 from martspark.queries import DEFAULTS
@@ -20,18 +20,12 @@ from martspark.settings import Settings
 
 def gold_dim_customer(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the customer dimension from the master, then apply the changes with type 2 history."""
-    model, warehouse = ExportModel(spark, folder, settings), Warehouse.scratch(spark)
-    for snapshot in (model.first_customers, model.customers):
-        load_dimension(warehouse, CUSTOMERS, snapshot, settings)
-    return warehouse["gold_dim_customer"].read()
+    return _loaded_twice(CUSTOMERS, ExportModel(spark, folder, settings).customer_feeds, settings)
 
 
 def gold_dim_product(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the product dimension from the master, then apply the changes with type 2 history."""
-    model, warehouse = ExportModel(spark, folder, settings), Warehouse.scratch(spark)
-    for snapshot in (model.first_products, model.products):
-        load_dimension(warehouse, PRODUCTS, snapshot, settings)
-    return warehouse["gold_dim_product"].read()
+    return _loaded_twice(PRODUCTS, ExportModel(spark, folder, settings).product_feeds, settings)
 
 
 def gold_dim_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +44,8 @@ def scd2_change_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Which customers and products the change feeds add or alter, and in which attributes."""
     model = ExportModel(spark, folder, DEFAULTS)
     return _by_dimension(
-        customer=scd2.detect_changes(model.first_customers, model.customers, CUSTOMERS.tracking),
-        product=scd2.detect_changes(model.first_products, model.products, PRODUCTS.tracking),
+        customer=CUSTOMERS.pending_changes(model.customer_feeds),
+        product=PRODUCTS.pending_changes(model.product_feeds),
     )
 
 
@@ -114,5 +108,12 @@ def asof_product_cost(spark: SparkSession, folder: str, settings: Settings = DEF
     return costed.select(*line, "unit_cost", "cost_source", "version_start")
 
 
+def _loaded_twice(dimension: VersionedDimension, feeds: DataFrame, settings: Settings) -> DataFrame:
+    warehouse = Warehouse.scratch(feeds.sparkSession)
+    for records in (feeds.where("NOT _is_update"), feeds):
+        load_dimension(warehouse, dimension, dimension.master.latest(records), settings)
+    return warehouse[f"gold_dim_{dimension.name}"].read()
+
+
 def _by_dimension(**results: DataFrame) -> DataFrame:
     return stack(*(rows.selectExpr(f"'{name}' AS dimension", "*") for name, rows in results.items()))

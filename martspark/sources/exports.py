@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from martspark.functions.text import sql_text
 from martspark.sources.datasets import WHOLE_NUMBER_COLUMNS, Dataset
 
 
 def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The rows of ``<folder>/<export>.parquet`` with ``_source_file``; empty text is null."""
-    rows = spark.read.schema(dataset.schema).parquet(f"{folder}/{dataset.export}.parquet")
-    return _as_received(rows, dataset)
+    path = f"{folder}/{dataset.export}.parquet"
+    return _as_received(spark.read.schema(dataset.schema).parquet(path), dataset, sql_text(path))
 
 
 def stream_export(
@@ -19,7 +20,7 @@ def stream_export(
 ) -> DataFrame:
     """The same columns as a stream over the Parquet files that appear in ``path``."""
     rows = file_stream(spark, files_per_batch).schema(dataset.schema).parquet(path)
-    return _as_received(rows, dataset)
+    return _as_received(rows, dataset, "_metadata.file_path")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -33,10 +34,10 @@ def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/landing_files.parquet")
 
 
-def _as_received(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def _as_received(rows: DataFrame, dataset: Dataset, source: str) -> DataFrame:
     payload = [
         name if name in WHOLE_NUMBER_COLUMNS else f"if({name} = '', NULL, {name}) AS {name}"
         for name in dataset.columns
     ]
     arrival = ["dt"] if dataset.daily else []
-    return rows.selectExpr(*payload, *arrival, "_metadata.file_path AS _source_file")
+    return rows.selectExpr(*payload, *arrival, f"{source} AS _source_file")
