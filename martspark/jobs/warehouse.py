@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martspark.plans.fact import with_customer
+from martspark.plans.marts import customer_months
 from martspark.plans.transactions import LineCleaner
 from martspark.runtime import scratch_folder
 from martspark.settings import Settings
@@ -47,8 +49,8 @@ LAYOUTS = {
     "gold_dim_customer": Layout("gold"),
     "gold_dim_product": Layout("gold"),
     "gold_customer_history": Layout("gold"),
-    # A date filter skips months, and a customer filter skips most files of each month. The unique
-    # key comes last, so that a dominant customer's range is cut into files like any other.
+    # A date filter skips months, and a customer filter skips most of each month. The unique key
+    # comes last, so that a dominant customer's range is cut into files like any other.
     "gold_fact_sales": Layout("gold", "sale_month", ("customer_key", "date_key", "sales_key")),
     "quality_audit": Layout("gold"),
     "mart_revenue_daily": Layout("gold", "sale_month"),
@@ -88,6 +90,12 @@ class Warehouse:
         """The current version of each table, to be stored as marks of a table built from them."""
         return {name: self[name].current.version for name in names}
 
+    def create_views(self) -> None:
+        """Make every stored table, as it is now, a temporary view for SQL under its name."""
+        for name in LAYOUTS:
+            if self[name].exists:
+                self[name].read().createOrReplaceTempView(name)
+
     def refresh(self, name: str, inputs: Marks, build: Callable[[], DataFrame]) -> None:
         """Replace a table by ``build()``, unless it already reflects ``inputs``."""
         if not self[name].reflects(inputs):
@@ -117,6 +125,7 @@ class StoredModel:
     dim_region = _stored("gold_dim_region")
     dim_sales_rep = _stored("gold_dim_sales_rep")
     fact = _stored("gold_fact_sales")
+    customer_totals = _stored("mart_customer_segmentation")
 
     @property
     def spark(self) -> SparkSession:
@@ -126,6 +135,15 @@ class StoredModel:
     def sales(self) -> DataFrame:
         return self.fact
 
+    @cached_property
+    def lines_with_customer(self) -> DataFrame:
+        return with_customer(self.lines, self.dim_customer)
+
+    @cached_property
+    def customer_months(self) -> DataFrame:
+        mart = self.warehouse["mart_customer_monthly"].read()
+        return customer_months(mart, "to_date(year_month || '-01')", "revenue_usd")
+
     @cached_property
     def cleaner(self) -> LineCleaner:
         return LineCleaner(self.customers, self.products, self.rates, self.settings)

@@ -37,7 +37,8 @@ def value_band_refit(model: SalesModel, max_steps: int = 30) -> DataFrame:
     centre = F.lit(None).cast("double")
     for band in bands:
         centre = F.when(F.col("fitted_band") == band.name, band.centre).otherwise(centre)
-    return customers.withColumn("fitted_band", assignment).withColumn("band_centre", centre).drop("score")
+    fitted = customers.withColumn("fitted_band", assignment)
+    return fitted.withColumn("band_centre", centre).drop("score")
 
 
 def _measure(customers: DataFrame, assignment: Column) -> list[Row]:

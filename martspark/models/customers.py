@@ -28,7 +28,7 @@ def churn_prediction(model: SalesModel, cutoff: date | None = None) -> DataFrame
     """
     training, scoring = _snapshots(model, cutoff)
     probability = fit_probability(training, _features(model), "later_days = 0")
-    return _named(scoring, model).select(
+    return scoring.select(
         "customer_id",
         "days_since_purchase",
         F.expr("later_days = 0 AS churned"),
@@ -43,14 +43,14 @@ def customer_value_prediction(model: SalesModel, cutoff: date | None = None) ->
     Without enough history to learn from, the last period's number of days is carried forward.
     """
     training, scoring = _snapshots(model, cutoff)
-    days = fit_count(training, _features(model), "later_days")
-    days = F.col("recent_days") if days is None else F.least(days, F.lit(model.settings.at_risk_days))
+    fitted = fit_count(training, _features(model), "later_days", fallback="recent_days")
+    days = F.least(fitted, F.lit(model.settings.at_risk_days))
     log_basket = "cast(log1p(greatest(revenue, 0) / purchase_days) AS decimal(18, 9))"
     typical = scoring.selectExpr(f"expm1(avg({log_basket}))").scalar()
     basket = (F.expr("greatest(revenue, 0)") + _PRIOR_BASKETS * typical) / (
         F.col("purchase_days") + _PRIOR_BASKETS
     )
-    return _named(scoring, model).select(
+    return scoring.select(
         "customer_id", "prior_revenue", "actual_revenue", (days * basket).alias("predicted_revenue")
     )
 
@@ -62,10 +62,11 @@ def _features(model: SalesModel) -> list[str]:
 
 
 def _snapshots(model: SalesModel, cutoff: date | None) -> tuple[DataFrame, DataFrame]:
-    """One row per customer known one period before the cutoff, and one per customer known at it."""
+    """The customers as they were one period before the cutoff, and as they are at it."""
     period = model.settings.at_risk_days
     cutoff = cutoff or model.settings.as_of - timedelta(days=period)
-    past, recent, later = "age >= 0", f"age BETWEEN 0 AND {period - 1}", f"age BETWEEN -{period} AND -1"
+    past, recent = "age >= 0", f"age BETWEEN 0 AND {period - 1}"
+    later = f"age BETWEEN -{period} AND -1"
     snapshots = materialize(
         model.sales.groupBy("customer_key", "transaction_date")
         .agg(F.sum("net_sales").alias("spent"))
@@ -83,9 +84,6 @@ def _snapshots(model: SalesModel, cutoff: date | None) -> tuple[DataFrame, DataF
             cents(f"sum(if({later}, spent, 0))").alias("actual_revenue"),
         )
         .where("purchase_days > 0")
+        .join(current(model.dim_customer, "customer_key", "customer_id"), "customer_key")
     )
     return snapshots.where("days_back > 0"), snapshots.where("days_back = 0")
-
-
-def _named(customers: DataFrame, model: SalesModel) -> DataFrame:
-    return customers.join(current(model.dim_customer, "customer_key", "customer_id"), "customer_key")

@@ -24,11 +24,11 @@ def fit_probability(training: DataFrame, features: Sequence[str], outcome: str)
     return F.expr(f"1 / (1 + exp(-({_linear_term(training, features, outcome, 'binomial')})))")
 
 
-def fit_count(training: DataFrame, features: Sequence[str], outcome: str) -> Column | None:
-    """Poisson regression of a count; None if there is too little to fit."""
+def fit_count(training: DataFrame, features: Sequence[str], outcome: str, fallback: str) -> Column:
+    """Poisson regression of a count; the column ``fallback`` if there is too little to fit."""
     rows, varies = training.selectExpr("count(*)", f"min({outcome}) < max({outcome})").first()
     if rows < _MIN_ROWS or not varies:
-        return None
+        return F.col(fallback)
     return F.expr(f"exp({_linear_term(training, features, outcome, 'poisson')})")
 
 

@@ -30,22 +30,34 @@ def lookup(
     return rows.join(master.withColumnRenamed(key, "_key"), matches, how).drop("_key")
 
 
-def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, day: str, how: str = "inner"
+def attach(
+    rows: DataFrame, master: DataFrame, key: str, missing: str, where: str = "true"
 ) -> DataFrame:
-    """Join each event to the version of its key that is in force on ``day``.
+    """A left ``lookup`` that adds the flag ``missing``: true where nothing matched."""
+    marked = master.selectExpr("*", f"false AS {missing}")
+    joined = lookup(rows, marked, key, "left", where)
+    return joined.withColumn(missing, F.expr(f"{missing} IS NULL"))
+
+
+def flag_unknown(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true where ``key`` is null or not in ``master``, in which it may repeat."""
+    return attach(rows, master.selectExpr(key).distinct(), key, flag)
+
+
+def in_force(day: str) -> str:
+    """The SQL condition that a version covers ``day``.
 
     A version covers its start and the days before its end. A null end is open, and a null start
     covers nothing.
     """
-    in_force = f"{day} >= {START} AND ({END} IS NULL OR {day} < {END})"
-    return lookup(events, versions, key, how, in_force)
+    return f"{day} >= {START} AND ({END} IS NULL OR {day} < {END})"
 
 
-def flag_unknown(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where ``key`` is null or not in ``master``, in which it may repeat."""
-    known = master.select(key).distinct().selectExpr(key, f"false AS {flag}")
-    return lookup(rows, known, key, "left").withColumn(flag, F.expr(f"{flag} IS NULL"))
+def as_of_join(
+    events: DataFrame, versions: DataFrame, key: str, day: str, how: str = "inner"
+) -> DataFrame:
+    """Join each event to the version of its key that is in force on ``day``."""
+    return lookup(events, versions, key, how, in_force(day))
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """Upserts into stored tables.
 
-Each of them first scans one key column to find the folders that hold an affected key; of several
-keys that is the first, so it should be the most selective. Only such folders are read in full or
-rewritten, and new rows go to new folders. Keys must not be null. Each upsert takes effect at once
-or not at all, and can be repeated without changing the table's rows.
+Each of them first scans the key columns alone to find the folders that hold an affected key. Only
+such folders are read in full or rewritten, and new rows go to new folders. Keys must not be null,
+and the first should be the most selective. Each upsert takes effect at once or not at all, and can
+be repeated without changing the table's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martspark.operators.dedup import keep_best
-from martspark.operators.joins import lookup
+from martspark.operators.joins import lookup, stack
 from martspark.operators.profile import differences
-from martspark.runtime import cached, materialize
+from martspark.runtime import cached, concurrently, materialize, measured
 from martspark.sources.tables import FOLDER, Marks, Table, folders_of
 
 
@@ -28,7 +29,7 @@ def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Append those of ``rows``, one per key, whose key is not stored; return the new folders."""
     if not table.exists:
         return table.append(rows)
-    with cached(rows):
+    with measured(rows):
         stored = table.read(folders_holding(table, rows, keys[0])).select(*keys)
         return table.append(rows.join(stored, list(keys), "left_anti"))
 
@@ -40,23 +41,25 @@ def merge_best(
     rank: Sequence[str],
     marks: Marks | None = None,
 ) -> None:
-    """Store those of ``rows``, one per key, whose key is new or whose ``rank`` beats the stored one.
+    """Store those of ``rows``, one per key, that are new or beat the stored row by ``rank``.
 
-    The table ends up the same however its rows are split into calls, ordered or repeated.
+    The table ends up the same however its rows are split into calls, ordered or repeated. A row
+    that loses on the first term of ``rank`` is turned away without rewriting anything.
     """
     if not table.exists:
         table.replace(rows, marks)
         return
-    standing = f"struct({', '.join(f'{term} AS r{place}' for place, term in enumerate(rank))})"
-    with cached(rows):
-        contested = folders_holding(table, rows, keys[0])
-        if not contested:
-            table.append(rows, marks)
-            return
-        held = table.read(contested, locate=True).selectExpr(*keys, FOLDER, f"{standing} AS _held")
-        better = rows.join(held, list(keys), "left").where(f"_held IS NULL OR {standing} > _held")
-        with cached(better.drop("_held")) as winners:
-            _rewrite(table, folders_of(winners), winners.select(*keys), winners.drop(FOLDER), marks)
+    with measured(rows):
+        held = table.read(locate=True).selectExpr(*keys, FOLDER, f"{rank[0]} AS _held")
+        offered = rows.selectExpr(*keys, f"{rank[0]} AS _offered")
+        lost = "(_held > _offered) IS TRUE"
+        with cached(held.join(offered, list(keys))) as contests:
+            stale = folders_of(contests.where(f"NOT {lost}"))
+            best = rows.join(contests.where(lost), list(keys), "left_anti")
+            if stale:
+                rivals = stack(table.read(stale).selectExpr("*", "true AS _stored"), best)
+                best = keep_best(rivals, keys, [*rank, "_stored"]).drop("_stored")
+            table.swap(stale, best, marks)
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> None:
@@ -71,7 +74,7 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str], rank: Sequence[
         return
     stored = table.columns
     untouched = [name for name in stored if name not in source.columns]
-    with cached(source):
+    with measured(source):
         stale = folders_holding(table, source, keys[0])
         merged = source.join(table.read(stale).select(*keys, *untouched), list(keys), "left")
         _rewrite(table, stale, source.select(*keys), merged.select(*stored), None)
@@ -100,9 +103,14 @@ def rederive(
     ``derive`` must treat each key on its own. It sees all source rows of a changed key, so a late
     row may overturn any earlier result.
     """
-    with cached(changed.select(key).distinct()) as keys:
-        candidates = source.read(folders_holding(source, keys, key))
-        replace_keys(target, keys, key, derive(lookup(candidates, keys, key, "left_semi")), marks)
+    if not target.exists:
+        target.replace(derive(source.read()), marks)
+        return
+    with measured(changed.select(key).distinct()) as keys:
+        searches = (partial(folders_holding, table, keys, key) for table in (source, target))
+        inputs, stale = concurrently(target.spark, *searches)
+        redone = derive(lookup(source.read(inputs), keys, key, "left_semi"))
+        _rewrite(target, stale, keys, redone, marks)
 
 
 def synchronize(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,4 +129,4 @@ def _rewrite(
     table: Table, stale: list[str], keys: DataFrame, rows: DataFrame, marks: Marks | None
 ) -> None:
     survivors = table.read(stale).join(keys, keys.columns, "left_anti")
-    table.swap(stale, rows.unionByName(survivors, allowMissingColumns=True), marks)
+    table.swap(stale, stack(rows, survivors), marks)

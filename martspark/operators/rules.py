@@ -4,34 +4,31 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.text import sql_list
-from martspark.operators.joins import flag_unknown
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One check of a row. Give either ``broken_when`` or ``must_exist``.
+    """One check of a row.
 
     Attributes:
         rule_id: letters, digits and underscores; reported for each row that breaks the rule.
         bucket: the kind of fault, by which rejects are summarized.
         description: what a good row looks like.
         broken_when: SQL condition that is true for a bad row. Null counts as good.
-        must_exist: a column whose value has to occur in the master table of that column.
         curable: a broken row may pass later unchanged, as time goes by or master data arrives.
     """
 
     rule_id: str
     bucket: str
     description: str
-    broken_when: str | None = None
-    must_exist: str | None = None
+    broken_when: str
     curable: bool = False
 
     def __post_init__(self) -> None:
@@ -39,8 +36,8 @@ class Rule:
             raise ValueError(f"rule id {self.rule_id!r} must be letters, digits and underscores")
         if not self.bucket:
             raise ValueError(f"rule {self.rule_id} has no bucket")
-        if (self.broken_when is None) == (self.must_exist is None):
-            raise ValueError(f"rule {self.rule_id} needs either broken_when or must_exist")
+        if not self.broken_when.strip():
+            raise ValueError(f"rule {self.rule_id} has no condition")
 
 
 class RuleSet:
@@ -68,25 +65,13 @@ class RuleSet:
         ids = sql_list(rule.rule_id for rule in self)
         return F.expr(f"arrays_overlap({reasons}, cast(array({ids}) AS array<string>))")
 
-    def judge(self, rows: DataFrame, masters: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """Add ``is_valid`` and ``error_reason``, the broken rules' ids joined by commas.
-
-        ``masters`` maps each ``must_exist`` column to a frame that has a column of that name.
-        No row is lost or doubled.
-        """
-        judged, broken = rows, {}
-        for rule in self:
-            if rule.must_exist:
-                flag = broken[rule.rule_id] = f"_breaks_{rule.rule_id}"
-                judged = flag_unknown(judged, masters[rule.must_exist], rule.must_exist, flag)
-            else:
-                broken[rule.rule_id] = f"({rule.broken_when})"
-        ids = ", ".join(f"if({test}, '{rule_id}', NULL)" for rule_id, test in broken.items())
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_valid`` and ``error_reason``, the broken rules' ids joined by commas."""
+        ids = "".join(f", if({rule.broken_when}, '{rule.rule_id}', NULL)" for rule in self)
         # The verdict is one comparison, not a conjunction of the rules. Spark would push each part
         # of a conjunction below the step that parsed its column, and parse it again for every rule.
-        return judged.selectExpr(
-            *(f"`{name}`" for name in rows.columns), f"concat_ws(',', {ids}) AS error_reason"
-        ).selectExpr("*", "error_reason = '' AS is_valid")
+        judged = rows.selectExpr("*", f"concat_ws(','{ids}) AS error_reason")
+        return judged.selectExpr("*", "error_reason = '' AS is_valid")
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

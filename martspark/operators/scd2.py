@@ -86,9 +86,10 @@ def versions_of_pairs(pairs: DataFrame, tracking: Tracking, as_of: date) -> Data
         CASE WHEN before IS NULL THEN {first_day}
              WHEN after IS NULL OR {changed_on} < {since} OR {offered} = {held} THEN NULL
              ELSE {changed_on} END"""
+    held_stays = f"before IS NOT NULL AND (takes_over = {since}) IS NOT TRUE"
     both = f"""
         stack(2,
-              before IS NOT NULL AND (takes_over = {since}) IS NOT TRUE, {held}, {since}, takes_over,
+              {held_stays}, {held}, {since}, takes_over,
               takes_over IS NOT NULL, {offered}, takes_over, NULL)"""
     return (
         pairs.selectExpr("*", f"{takes_over} AS takes_over")
@@ -100,9 +101,8 @@ def versions_of_pairs(pairs: DataFrame, tracking: Tracking, as_of: date) -> Data
 
 def detect_changes(pairs: DataFrame, tracking: Tracking) -> DataFrame:
     """For each key with a record ``after``: is it new, changed or unchanged, and in what."""
-    differing = ", ".join(
-        f"if(after.{name} <=> before.{name}, NULL, '{name}')" for name in sorted(tracking.attributes)
-    )
+    names = sorted(tracking.attributes)
+    differing = ", ".join(f"if(after.{name} <=> before.{name}, NULL, '{name}')" for name in names)
     return pairs.where("after IS NOT NULL").selectExpr(
         f"{tracking.key} AS natural_id",
         f"""CASE WHEN before IS NULL THEN 'new'
@@ -114,7 +114,7 @@ def detect_changes(pairs: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def replay_history(daily: DataFrame, tracking: Tracking) -> DataFrame:
-    """The versions that daily loads would have recorded, from one row per key and ``record_day``."""
+    """The versions that daily loads would have made of one row per key and ``record_day``."""
     by_day = f"OVER (PARTITION BY {tracking.key} ORDER BY record_day)"
     return (
         daily.selectExpr("*", f"lag({tracking.state()}) {by_day} AS _previous")
@@ -131,18 +131,42 @@ def replay_history(daily: DataFrame, tracking: Tracking) -> DataFrame:
 
 def summarize_load(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """One row: the versions a load closed and opened, and the size of the dimension after it."""
-    old = before.selectExpr("count(*) AS old_total", "count_if(NOT is_current) AS old_closed")
-    new = after.selectExpr(
-        "count(*) AS total_versions",
-        "count_if(is_current) AS current_rows",
-        f"count(DISTINCT {key}) AS distinct_ids",
+    signed = after.selectExpr(key, "is_current", "1L AS sign").union(
+        before.selectExpr("NULL", "is_current", "-1L")
     )
-    return side_by_side(old, new).select(
-        F.expr("total_versions - current_rows - old_closed AS closed"),
-        F.expr("total_versions - old_total AS opened"),
-        *new.columns,
-        ratio("current_rows", "total_versions", places=4).cast("double").alias("current_share"),
+    return signed.selectExpr(
+        "coalesce(sum(sign) FILTER (WHERE NOT is_current), 0) AS closed",
+        "coalesce(sum(sign), 0) AS opened",
+        "count_if(sign > 0) AS total_versions",
+        "count_if(sign > 0 AND is_current) AS current_rows",
+        f"count(DISTINCT {key}) AS distinct_ids",
+    ).withColumn("current_share", ratio("current_rows", "total_versions", places=4).cast("double"))
+
+
+def check_history(versions: DataFrame, key: str, surrogate: str) -> DataFrame:
+    """One row that counts the faults which make a join by date lose or double rows."""
+    following = f"lead(struct({START})) OVER (PARTITION BY {key} ORDER BY {START} NULLS FIRST)"
+    per_key = (
+        versions.selectExpr("*", f"{following} AS _next")
+        .groupBy(key)
+        .agg(
+            F.expr(f"max({surrogate}) AS surrogate"),
+            F.expr("count(*) AS versions"),
+            F.expr("count_if(is_current) AS current_versions"),
+            F.expr(f"count_if(_next IS NOT NULL AND NOT _next.{START} <=> {END}) AS breaks"),
+            F.expr(f"count_if({END} <= {START}) AS empty"),
+            F.expr(f"count_if({START} IS NULL) AS undated"),
+        )
     )
+    return per_key.selectExpr(
+        "count(*) AS ids",
+        "sum(versions) AS versions",
+        "count_if(current_versions != 1) AS ids_without_one_current",
+        "count(*) - count(DISTINCT surrogate) AS ids_without_own_key",
+        "sum(breaks) AS gaps_or_overlaps",
+        "sum(empty) AS empty_versions",
+        "sum(undated) AS undated_versions",
+    ).fillna(0)
 
 
 def changed_histories(versions: DataFrame, key: str) -> DataFrame:

@@ -1 +1 @@
-"""The sales model as lazy DataFrame plans, from bronze to the marts. Nothing here writes a table."""
+"""The sales model as DataFrame plans, from bronze to the marts. Nothing here writes a table."""

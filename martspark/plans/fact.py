@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_key
 from martspark.functions.money import cents
-from martspark.operators.joins import END, START, as_of_join, lookup
+from martspark.operators.joins import END, START, attach, in_force
 from martspark.plans.model import Dimensions
+from martspark.plans.transactions import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 
 GAPS = ("no_calendar_day", "no_customer_version", "no_region", "no_sales_rep")
 
@@ -85,31 +86,44 @@ def cost_periods(dim_product: DataFrame) -> DataFrame:
     )
 
 
+def customer_spans(dim_customer: DataFrame) -> DataFrame:
+    """Per customer the key and ``customer_since``, the first day that one of its versions covers.
+
+    Versions follow each other without gaps and share the key. So a line needs to meet only this
+    one row, however many versions its customer has.
+    """
+    since = F.expr(f"min({START}) AS customer_since")
+    return dim_customer.groupBy("customer_id", "customer_key").agg(since)
+
+
+def with_customer(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Add the customer's span, and the flag for a customer that the dimension does not have."""
+    return attach(lines, customer_spans(dim_customer), "customer_id", UNKNOWN_CUSTOMER)
+
+
 def with_unit_cost(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Add ``product_key`` and the cost columns of the period that each sale falls in."""
-    periods = cost_periods(dim_product)
-    return as_of_join(lines, periods, "product_id", "transaction_date", "left").drop(START, END)
+    """Add the key and cost of the period that each sale falls in, and the flag for having none."""
+    periods, covers = cost_periods(dim_product), in_force("transaction_date")
+    return attach(lines, periods, "product_id", UNKNOWN_PRODUCT, covers).drop(START, END)
 
 
-def matched_lines(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The lines that belong in the fact, with all their keys but the product's, and no cost yet."""
-    matched = _match(silver, dimensions).where(f"NOT ({' OR '.join(GAPS)})")
-    return matched.withColumnRenamed("net_sales_usd", "net_sales").drop(
-        *GAPS, "customer_id", "region_id", "sales_rep_id"
-    )
+def matched_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Of clean lines ``with_customer`` those that belong in the fact, with their other keys."""
+    matched = _with_gaps(lines, dimensions).where(f"NOT ({' OR '.join(GAPS)})")
+    replaced = ", ".join((*GAPS, "customer_id", "region_id", "sales_rep_id", "net_sales_usd"))
+    return matched.selectExpr(f"* EXCEPT ({replaced})", "net_sales_usd AS net_sales")
 
 
-def unmatched_lines(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """All other lines, with a flag for each dimension that they miss."""
+def unmatched_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """All other such lines, with a flag for each dimension that they miss."""
     columns = ("transaction_id", "transaction_date", "customer_id", "region_id", "sales_rep_id")
-    unmatched = _match(silver, dimensions).where(" OR ".join(GAPS))
+    unmatched = _with_gaps(lines, dimensions).where(" OR ".join(GAPS))
     return unmatched.selectExpr(*columns, "net_sales_usd", *GAPS)
 
 
-def fact_sales(silver: DataFrame, dimensions: Dimensions, also: Sequence[str] = ()) -> DataFrame:
-    """One row per matched line, with its columns ``also``. Profit comes from the unrounded cost."""
-    costed = with_unit_cost(matched_lines(silver, dimensions), dimensions.dim_product)
-    return costed.withColumns(
+def fact_rows(matched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns of matched lines ``with_unit_cost``. Profit takes the unrounded cost."""
+    return matched.withColumns(
         {
             "date_key": date_key("transaction_date"),
             "cost_amount": cents("quantity * unit_cost"),
@@ -118,21 +132,21 @@ def fact_sales(silver: DataFrame, dimensions: Dimensions, also: Sequence[str] =
     ).selectExpr(*FACT_COLUMNS, *also)
 
 
-def _match(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
-    settings = dimensions.settings
-    customers = dimensions.dim_customer.selectExpr(
-        "customer_id", "customer_key", START, END, "true AS _customer"
-    )
-    regions = dimensions.dim_region.selectExpr("region_id", "region_key", "true AS _region")
-    reps = dimensions.dim_sales_rep.selectExpr("sales_rep_id", "sales_rep_key", "true AS _rep")
+def fact_sales(silver: DataFrame, dimensions: Dimensions, also: Sequence[str] = ()) -> DataFrame:
+    """One fact row for each silver line that matches the dimensions, with its columns ``also``."""
+    matched = matched_lines(with_customer(silver, dimensions.dim_customer), dimensions)
+    return fact_rows(with_unit_cost(matched, dimensions.dim_product), also)
+
 
-    lines = as_of_join(silver, customers, "customer_id", "transaction_date", "left")
-    lines = lookup(lookup(lines, regions, "region_id", "left"), reps, "sales_rep_id", "left")
+def _with_gaps(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    regions = dimensions.dim_region.selectExpr("region_id", "region_key")
+    reps = dimensions.dim_sales_rep.selectExpr("sales_rep_id", "sales_rep_key")
+    lines = attach(lines, regions, "region_id", "no_region")
+    lines = attach(lines, reps, "sales_rep_id", "no_sales_rep")
+    settings = dimensions.settings
     calendar = f"DATE '{settings.calendar_start}' AND DATE '{settings.calendar_end}'"
     return lines.selectExpr(
-        f"* EXCEPT ({START}, {END}, _customer, _region, _rep)",
+        "*",
         f"transaction_date NOT BETWEEN {calendar} AS no_calendar_day",
-        "_customer IS NULL AS no_customer_version",
-        "_region IS NULL AS no_region",
-        "_rep IS NULL AS no_sales_rep",
+        "(transaction_date >= customer_since) IS NOT TRUE AS no_customer_version",
     )

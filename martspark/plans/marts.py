@@ -72,12 +72,23 @@ def customer_monthly(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def lifetime_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Per ``customer_key`` the ``lifetime_revenue`` and its band, ``customer_segment_value``."""
+def customer_months(rows: DataFrame, day: str, amount: str) -> DataFrame:
+    """The ``revenue`` per ``customer_key`` and ``month``, from lines or from finer totals."""
+    month = month_start(day).alias("month")
+    return rows.groupBy("customer_key", month).agg(F.expr(f"sum({amount}) AS revenue"))
+
+
+def value_band(revenue: str, settings: Settings) -> Column:
+    """The band of a customer with this lifetime revenue."""
     low, medium, high = VALUE_BANDS
     above = {settings.medium_value_above: medium, settings.high_value_above: high}
+    return band(revenue, above, otherwise=low)
+
+
+def lifetime_revenue(sales: DataFrame, settings: Settings) -> DataFrame:
+    """Per ``customer_key`` the ``lifetime_revenue`` and its band, ``customer_segment_value``."""
     totals = sales.groupBy("customer_key").agg(cents("sum(net_sales)").alias("lifetime_revenue"))
-    return totals.withColumn("customer_segment_value", band("lifetime_revenue", above, low))
+    return totals.withColumn("customer_segment_value", value_band("lifetime_revenue", settings))
 
 
 def customer_segmentation(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -38,7 +38,7 @@ class Master:
         return self._winners(ranked, self.dataset.key, "record_day")
 
     def before_and_after_updates(self, bronze: DataFrame) -> DataFrame:
-        """Per key the structs ``before``, the master's winner if any, and ``after``, the overall."""
+        """Per key two structs: ``before``, the master's winner, and ``after``, that of all."""
         key = self.dataset.key
         winners = (
             self._ranked(bronze, strict_date("updated_date"))

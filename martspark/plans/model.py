@@ -1,7 +1,7 @@
 """What marts, reports and checks read.
 
 They are written against these two interfaces, so the same code runs on the stored tables of a
-warehouse (``jobs.warehouse.StoredModel``) and straight on raw exports (``plans.views.ExportModel``).
+warehouse (``jobs.warehouse.StoredModel``) and on raw exports (``plans.views.ExportModel``).
 """
 
 from __future__ import annotations
@@ -27,9 +27,14 @@ class Dimensions(Protocol):
 class SalesModel(Dimensions, Protocol):
     """All layers of the sales model.
 
+    ``lines_with_customer`` are the clean ``lines`` as ``fact.with_customer`` extends them.
+
     ``sales`` has the rows of ``fact``, but promises only ``order_id``, ``transaction_date``,
     ``transaction_status``, ``net_sales`` and the keys of customer, region and representative. Use
     it where that is enough: on raw exports it saves the join to the product costs.
+
+    ``customer_months`` has the ``revenue`` per ``customer_key`` and ``month``, and
+    ``customer_totals`` the ``lifetime_revenue`` and its band. A warehouse serves both from marts.
     """
 
     spark: SparkSession
@@ -38,6 +43,9 @@ class SalesModel(Dimensions, Protocol):
     rates: DataFrame
     orders: DataFrame
     lines: DataFrame
+    lines_with_customer: DataFrame
     quarantine: DataFrame
     sales: DataFrame
     fact: DataFrame
+    customer_months: DataFrame
+    customer_totals: DataFrame

@@ -5,31 +5,34 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martspark.functions.dates import year_month
 from martspark.functions.parsing import decimal_number, strict_date
 from martspark.functions.text import normal_code, sql_list, translate_code
 from martspark.operators.dedup import keep_best
+from martspark.operators.joins import flag_unknown
 from martspark.operators.rules import Rule, RuleSet, invalid_rows, valid_rows
 from martspark.plans.bronze import EARLIEST, IDENTITY, STAMPS
 from martspark.plans.masters import in_usd
 from martspark.settings import Settings
 from martspark.sources.datasets import TRANSACTION
+from martspark.sources.fields import RESCUED
 
 NUMBERS = ("quantity", "unit_price", "discount", "tax", "gross_amount", "net_amount")
 
 # The accepted statuses in normal form, and how silver spells them.
 STATUSES = {"COMPLETED": "Completed", "RETURNED": "Returned"}
 
-# Normalizing alters these fields, so a line keeps their raw text in the struct ``_received``.
+# Besides a line's own columns, the rules see these flags from its joins to the master data.
+UNKNOWN_CUSTOMER = "unknown_customer"
+UNKNOWN_PRODUCT = "unknown_product"
+
+# Normalizing alters these fields, so a line keeps their text as received in a second column.
 _ALTERED = ("transaction_date", *NUMBERS, "currency", "transaction_status")
-_AS_RECEIVED = tuple(
-    f"_received.{name}" if name in _ALTERED else name for name in TRANSACTION.columns
-)
+_AS_RECEIVED = {name: f"_raw_{name}" if name in _ALTERED else name for name in TRANSACTION.columns}
 
 # Of several valid lines with one id the first delivered counts; the raw values settle ties.
-LINE_RANK = (EARLIEST, *_AS_RECEIVED[1:])
+LINE_RANK = (EARLIEST, *(_AS_RECEIVED[name] for name in TRANSACTION.columns[1:]))
 
 
 def line_rules(settings: Settings) -> RuleSet:
@@ -46,9 +49,9 @@ def line_rules(settings: Settings) -> RuleSet:
         outside = f"({column} IN ({accepted})) IS NOT TRUE"
         return Rule(rule_id, "domain", f"{column} is one of {accepted}", outside)
 
-    def known(rule_id: str, column: str) -> Rule:
+    def known(rule_id: str, column: str, unknown: str) -> Rule:
         purpose = f"{column} is in the master data"
-        return Rule(rule_id, "referential_integrity", purpose, must_exist=column, curable=True)
+        return Rule(rule_id, "referential_integrity", purpose, unknown, curable=True)
 
     too_late = f"transaction_date > DATE '{settings.as_of}'"
     return RuleSet(
@@ -63,8 +66,8 @@ def line_rules(settings: Settings) -> RuleSet:
             Rule("DQ_008", "validity", "the sale is not in the future", too_late, curable=True),
             one_of("DQ_009", "currency", settings.currencies),
             one_of("DQ_010", "transaction_status", tuple(STATUSES)),
-            known("DQ_011", "product_id"),
-            known("DQ_012", "customer_id"),
+            known("DQ_011", "product_id", UNKNOWN_PRODUCT),
+            known("DQ_012", "customer_id", UNKNOWN_CUSTOMER),
             *settings.extra_rules,
         ]
     )
@@ -72,13 +75,13 @@ def line_rules(settings: Settings) -> RuleSet:
 
 def normalize(bronze: DataFrame, settings: Settings) -> DataFrame:
     """Type dates and numbers and bring codes into normal form. Unreadable values become null."""
-    rescued = "_rescued_data" if "_rescued_data" in bronze.columns else "cast(NULL AS string)"
+    rescued = RESCUED if RESCUED in bronze.columns else "cast(NULL AS string)"
     kept = bronze.selectExpr(
         *TRANSACTION.columns,
         "dt",
         *STAMPS,
-        f"{rescued} AS _rescued_data",
-        f"struct({', '.join(_ALTERED)}) AS _received",
+        f"{rescued} AS {RESCUED}",
+        *(f"{name} AS {_AS_RECEIVED[name]}" for name in _ALTERED),
     )
     status = "transaction_status"
     return kept.withColumns(
@@ -102,14 +105,16 @@ class LineCleaner:
 
     def judge(self, bronze: DataFrame) -> DataFrame:
         """Every line normalized, with ``is_valid`` and ``error_reason``."""
-        masters = {"customer_id": self.customers, "product_id": self.products}
-        return line_rules(self.settings).judge(normalize(bronze, self.settings), masters)
+        lines = normalize(bronze, self.settings)
+        lines = flag_unknown(lines, self.products, "product_id", UNKNOWN_PRODUCT)
+        lines = flag_unknown(lines, self.customers, "customer_id", UNKNOWN_CUSTOMER)
+        return line_rules(self.settings).judge(lines)
 
     def accepted(self, judged: DataFrame) -> DataFrame:
         """Silver rows: the best valid line of each id, in USD, labelled with its ``sale_month``."""
-        best = keep_best(valid_rows(judged), [TRANSACTION.key], LINE_RANK)
+        valid = valid_rows(judged).drop(UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)
         converted = in_usd(
-            best,
+            keep_best(valid, [TRANSACTION.key], LINE_RANK),
             self.rates,
             net_sales_usd="net_amount",
             gross_amount_usd="gross_amount",
@@ -129,12 +134,13 @@ class LineCleaner:
         ``provisional`` marks the rows whose verdict can change with later days or master data.
         """
         distinct = keep_best(invalid_rows(judged), IDENTITY, [EARLIEST, "_source_file"])
+        record = ", ".join(f"{raw} AS {name}" for name, raw in _AS_RECEIVED.items())
         return distinct.selectExpr(
             "transaction_id",
             "dt",
             *IDENTITY,
             "error_reason",
-            f"to_json(struct({', '.join(_AS_RECEIVED)}, _rescued_data)) AS record_data",
+            f"to_json(struct({record}, {RESCUED})) AS record_data",
             "_source_system AS source_system",
             "_source_file AS source_file",
             "_batch_id AS batch_id",
@@ -144,9 +150,9 @@ class LineCleaner:
 
 def restore(quarantine: DataFrame) -> DataFrame:
     """The bronze rows that quarantine rows were made from."""
-    record = f"from_json(record_data, '{TRANSACTION.schema}, _rescued_data string') AS record"
+    record = f"from_json(record_data, '{TRANSACTION.schema}, {RESCUED} string') AS record"
     return quarantine.selectExpr("*", record).selectExpr(
-        *(f"record.{name}" for name in (*TRANSACTION.columns, "_rescued_data")),
+        *(f"record.{name}" for name in (*TRANSACTION.columns, RESCUED)),
         "dt",
         *IDENTITY,
         "source_system AS _source_system",

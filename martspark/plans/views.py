@@ -8,12 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martspark.plans import bronze, dimensions, fact, masters, orders
-from martspark.plans.transactions import LineCleaner
+from martspark.operators.joins import flag_unknown
+from martspark.plans import bronze, dimensions, fact, marts, masters, orders
+from martspark.plans.transactions import UNKNOWN_PRODUCT, LineCleaner, line_rules, normalize
 from martspark.settings import Settings
 from martspark.sources import datasets
 from martspark.sources.datasets import Dataset
-from martspark.sources.exports import read_export
+from martspark.sources.exports import read_export, read_for_grouping
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class ExportModel:
 
     def received(self, dataset: Dataset) -> DataFrame:
         """All delivered rows of a dataset, repeats included."""
-        rows = read_export(self.spark, self.folder, dataset)
+        read = read_for_grouping if dataset.daily else read_export
+        rows = read(self.spark, self.folder, dataset)
         if self.first_load_only and dataset.is_update:
             return rows.where("false")
         if self.first_load_only and dataset.daily:
@@ -52,7 +54,7 @@ class ExportModel:
         return self.received(dataset).selectExpr("*", f"{dataset.is_update} AS _is_update")
 
     def stamped(self, dataset: Dataset) -> DataFrame:
-        """Bronze rows with their repeats. A step that keeps one row per key drops those for free."""
+        """Bronze rows with their repeats, which a step that keeps one row per key drops anyway."""
         return bronze.stamp(self.received(dataset), dataset, self.batch_id)
 
     def bronze(self, dataset: Dataset) -> DataFrame:
@@ -107,14 +109,41 @@ class ExportModel:
     def dim_sales_rep(self) -> DataFrame:
         return dimensions.dim_sales_rep(self.received(datasets.SALES_REP))
 
+    @cached_property
+    def lines_with_customer(self) -> DataFrame:
+        lines = flag_unknown(self._normalized, self.product_feeds, "product_id", UNKNOWN_PRODUCT)
+        return self._cleaned(lines)
+
     @cached_property
     def sales(self) -> DataFrame:
-        return fact.matched_lines(self.lines, self)
+        return fact.matched_lines(self.lines_with_customer, self)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.fact_sales(self.lines, self)
+        lines = self._cleaned(fact.with_unit_cost(self._normalized, self.dim_product))
+        return fact.fact_rows(fact.matched_lines(lines, self))
+
+    @cached_property
+    def customer_months(self) -> DataFrame:
+        return marts.customer_months(self.sales, "transaction_date", "net_sales")
+
+    @cached_property
+    def customer_totals(self) -> DataFrame:
+        return marts.lifetime_revenue(self.sales, self.settings)
+
+    @cached_property
+    def _normalized(self) -> DataFrame:
+        return normalize(self.stamped(datasets.TRANSACTION), self.settings)
 
     @cached_property
     def _judged(self) -> DataFrame:
         return self.cleaner.judge(self.stamped(datasets.TRANSACTION))
+
+    def _cleaned(self, with_product: DataFrame) -> DataFrame:
+        """Clean lines that met their dimensions before they were judged, not afterwards.
+
+        A dimension has every id of its master, so the join that fetches a key also tells whether
+        the id is known. Where masters are too large to broadcast, that saves a shuffle for each.
+        """
+        lines = fact.with_customer(with_product, self.dim_customer)
+        return self.cleaner.accepted(line_rules(self.settings).judge(lines))

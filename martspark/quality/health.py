@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martspark.functions.money import cents, percent
 from martspark.functions.parsing import decimal_number, strict_date
+from martspark.operators.joins import stack
+from martspark.operators.scd2 import check_history
+from martspark.plans.fact import unmatched_lines
 from martspark.plans.model import SalesModel
 
 # Raw values that are known signs of trouble in the sending system.
@@ -57,8 +60,25 @@ def fact_health(model: SalesModel) -> DataFrame:
     )
 
 
+def dimension_health(model: SalesModel) -> DataFrame:
+    """Per dimension with history: whether each id has one unbroken chain of versions and a key."""
+    return stack(
+        *(
+            check_history(versions, f"{name}_id", f"{name}_key").selectExpr(
+                f"'{name}' AS dimension", "*"
+            )
+            for name, versions in (("customer", model.dim_customer), ("product", model.dim_product))
+        )
+    )
+
+
+def fact_unmatched_lines(model: SalesModel) -> DataFrame:
+    """The clean lines that do not reach the fact, and the dimension that each one misses."""
+    return unmatched_lines(model.lines_with_customer, model)
+
+
 def delivery_volume_alerts(received: DataFrame) -> DataFrame:
-    """Each day from the first delivery to the last, against the same weekday of four weeks before."""
+    """Each day from the first delivery to the last, against that weekday in the weeks before."""
     delivered = received.groupBy("dt").agg(
         F.count("*").alias("lines"),
         F.count_if(strict_date("transaction_date") < F.col("dt")).alias("late"),

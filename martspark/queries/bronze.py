@@ -9,6 +9,8 @@ from martspark.jobs.warehouse import Warehouse
 from martspark.operators.joins import stack
 from martspark.operators.profile import column_profile, duplicate_stats
 from martspark.plans.bronze import delivery_history
+from martspark.plans.views import ExportModel
+from martspark.queries import DEFAULTS
 from martspark.sources.datasets import (
     CUSTOMER,
     CUSTOMER_UPDATE,
@@ -23,19 +25,17 @@ from martspark.sources.exports import read_export
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and distinct values of every column of every bronze table."""
-    return _by_dataset(
-        {source: column_profile(_payloads(spark, folder, source).distinct()) for source in SOURCES}
-    )
+    return column_profile({d.name: _payloads(spark, folder, d).distinct() for d in SOURCES})
 
 
 def duplicate_key_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeats and conflicting versions of the natural key in the four large exports."""
-    return _by_dataset(
-        {
-            source: duplicate_stats(_payloads(spark, folder, source), source.key)
-            for source in (TRANSACTION, ORDER, CUSTOMER, PRODUCT)
-        }
-    )
+
+    def stats(dataset: Dataset) -> DataFrame:
+        counts = duplicate_stats(_payloads(spark, folder, dataset), dataset.key)
+        return counts.selectExpr(f"'{dataset.name}' AS dataset", "*")
+
+    return stack(*map(stats, (TRANSACTION, ORDER, CUSTOMER, PRODUCT)))
 
 
 def ingest_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +54,4 @@ def fold_customer_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _payloads(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    return read_export(spark, folder, dataset).drop("dt", "_source_file")
-
-
-def _by_dataset(results: dict[Dataset, DataFrame]) -> DataFrame:
-    return stack(*(rows.selectExpr(f"'{d.name}' AS dataset", "*") for d, rows in results.items()))
+    return ExportModel(spark, folder, DEFAULTS).received(dataset).drop("dt", "_source_file")

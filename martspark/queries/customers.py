@@ -27,6 +27,11 @@ def new_vs_existing_revenue(
     return customers.new_vs_existing_revenue(ExportModel(spark, folder, settings))
 
 
+def revenue_bridge(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each month's change in revenue, split into customers won, grown, shrunk and lost."""
+    return customers.revenue_bridge(ExportModel(spark, folder, settings))
+
+
 def cohort_retention(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each acquisition cohort through the months after its first purchase."""
     return customers.cohort_retention(ExportModel(spark, folder, settings))
@@ -63,6 +68,13 @@ def at_risk_customers(spark: SparkSession, folder: str, settings: Settings = DEF
     return customers.at_risk_customers(ExportModel(spark, folder, settings))
 
 
+def at_risk_customer_list(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The customers who have stopped buying, as a call list for their representatives."""
+    return customers.at_risk_customer_list(ExportModel(spark, folder, settings))
+
+
 def revenue_before_after_move(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from martspark.operators import scd2
 from martspark.operators.joins import END, START, stack
 from martspark.operators.merge import replace_keys
 from martspark.plans.dimensions import CUSTOMERS, PRODUCTS, VersionedDimension, customer_history
-from martspark.plans.fact import unmatched_lines, with_unit_cost
+from martspark.plans.fact import with_unit_cost
 from martspark.plans.views import ExportModel
 from martspark.queries import DEFAULTS
 from martspark.settings import Settings
@@ -63,7 +63,8 @@ def scd2_version_history(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All versions of the customers who have more than one."""
-    versions = scd2.changed_histories(ExportModel(spark, folder, settings).dim_customer, "customer_id")
+    customers = ExportModel(spark, folder, settings).dim_customer
+    versions = scd2.changed_histories(customers, "customer_id")
     shown = ("customer_name", "region", "state", "customer_status")
     return versions.select("customer_id", "version_number", *shown, START, END, "is_current")
 
@@ -86,20 +87,12 @@ def fact_clustered_layout(
 ) -> DataFrame:
     """Write the whole fact clustered by date and customer, and return its control totals."""
     table = Warehouse.scratch(spark)["gold_fact_sales"]
-    stored = table.replace(ExportModel(spark, folder, settings).fact).read()
+    stored = table.replace(ExportModel(spark, folder, settings).fact, ranged=True).read()
     return stored.groupBy("date_key", "customer_key").agg(
         F.count("*").alias("line_items"), cents("sum(net_sales)").alias("revenue_usd")
     )
 
 
-def fact_unmatched_lines(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The clean lines that do not reach the fact, and the dimension that each one misses."""
-    model = ExportModel(spark, folder, settings)
-    return unmatched_lines(model.lines, model)
-
-
 def asof_product_cost(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The unit cost in force for every clean line, and the product version that supplied it."""
     model = ExportModel(spark, folder, settings)
@@ -116,4 +109,5 @@ def _loaded_twice(dimension: VersionedDimension, feeds: DataFrame, settings: Set
 
 
 def _by_dimension(**results: DataFrame) -> DataFrame:
-    return stack(*(rows.selectExpr(f"'{name}' AS dimension", "*") for name, rows in results.items()))
+    labelled = (rows.selectExpr(f"'{name}' AS dimension", "*") for name, rows in results.items())
+    return stack(*labelled)

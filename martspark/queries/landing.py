@@ -48,7 +48,8 @@ def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Load transaction files with differing headers by column name, rescuing malformed lines."""
     warehouse = Warehouse.scratch(spark)
     load_branch_lines(warehouse, read_dropped_files(spark, folder), BRANCH_LINE_COLUMNS)
-    return _shown(warehouse["bronze_branch_lines"].read(), TRANSACTION.columns + BRANCH_LINE_COLUMNS)
+    stored = warehouse["bronze_branch_lines"].read()
+    return _shown(stored, TRANSACTION.columns + BRANCH_LINE_COLUMNS)
 
 
 def json_lines_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,18 @@ def actual_vs_budget(spark: SparkSession, folder: str, settings: Settings = DEFA
     return revenue.actual_vs_budget(ExportModel(spark, folder, settings))
 
 
+def daily_sales_calendar(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The date dimension with each day's sales and the month to date against its budget."""
+    return revenue.daily_sales_calendar(ExportModel(spark, folder, settings))
+
+
+def margin_waterfall(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Gross sales, discount, tax, cost and profit per month and category."""
+    return revenue.margin_waterfall(ExportModel(spark, folder, settings))
+
+
 def fiscal_revenue_net_of_returns(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str, folder: Path = _HERE) -> str:
-    """The file ``name`` in ``folder`` as one statement, with all it uses as common table expressions."""
+    """The file ``name`` in ``folder`` as one statement, with all that it uses in front of it."""
     parts: dict[str, str] = {}
 
     def add(part: str, source: Path) -> None:

@@ -17,16 +17,15 @@ from martspark.functions.money import cents, dollars, percent, ratio
 from martspark.operators.joins import END, START, as_of_join, lookup
 from martspark.operators.ranking import top_slice
 from martspark.plans.dimensions import current
-from martspark.plans.marts import lifetime_revenue
+from martspark.plans.marts import value_band
 from martspark.plans.model import SalesModel
 
 
 def customer_kpis(model: SalesModel) -> DataFrame:
     """One row on the buyers of the latest complete month with sales."""
-    complete = model.sales.where(f"transaction_date < DATE '{model.settings.running_month}'")
     # Whoever bought in the latest month has it as their own last month.
     last_months = (
-        _customer_months(complete)
+        model.customer_months.where(f"month < DATE '{model.settings.running_month}'")
         .groupBy("customer_key")
         .agg(
             F.expr("max(month) AS month"),
@@ -57,7 +56,7 @@ def customer_kpis(model: SalesModel) -> DataFrame:
 def acquisition_trend(model: SalesModel) -> DataFrame:
     """Per month the customers who bought, and those who did so for the first time."""
     return (
-        _with_cohort(model.sales)
+        _with_cohort(model)
         .groupBy(year_month("month").alias("year_month"))
         .agg(
             F.expr("count_if(month = cohort) AS new_customers"),
@@ -70,16 +69,46 @@ def new_vs_existing_revenue(model: SalesModel) -> DataFrame:
     """Each month's revenue from customers in their first month, and from all others."""
     label = F.expr("if(month = cohort, 'New', 'Existing') AS cohort")
     return (
-        _with_cohort(model.sales)
+        _with_cohort(model)
         .groupBy(year_month("month").alias("year_month"), label)
         .agg(dollars("sum(revenue)").alias("revenue"))
     )
 
 
+def revenue_bridge(model: SalesModel) -> DataFrame:
+    """Why revenue changed from one month to the next, customer by customer.
+
+    The prior month's revenue plus the five movements gives the month's: customers who are new, who
+    are back after a pause, who bought more, who bought less and who bought nothing.
+    """
+    movements = {
+        "new_usd": "month = cohort",
+        "reactivated_usd": "month > cohort AND prior IS NULL",
+        "expansion_usd": "revenue > prior",
+        "contraction_usd": "revenue < prior",
+        "lapsed_usd": "revenue IS NULL",
+    }
+    this_and_next = "stack(2, month, revenue, NULL, add_months(month, 1), NULL, revenue)"
+    change = "coalesce(revenue, 0) - coalesce(prior, 0)"
+    return (
+        _with_cohort(model)
+        .selectExpr("customer_key", "cohort", f"{this_and_next} AS (month, revenue, prior)")
+        .where(f"month <= DATE '{model.settings.running_month}'")
+        .groupBy("customer_key", "cohort", "month")
+        .agg(cents("max(revenue)").alias("revenue"), cents("max(prior)").alias("prior"))
+        .groupBy(year_month("month").alias("year_month"))
+        .agg(
+            cents("coalesce(sum(prior), 0)").alias("prior_revenue_usd"),
+            *(cents(f"sum(if({who}, {change}, 0))").alias(name) for name, who in movements.items()),
+            cents("coalesce(sum(revenue), 0)").alias("revenue_usd"),
+        )
+    )
+
+
 def cohort_retention(model: SalesModel) -> DataFrame:
-    """For the customers won in each month, how many bought, and for how much, in each later one."""
+    """Of the customers won in each month, how many bought in each later one, and for how much."""
     cells = (
-        _with_cohort(model.sales)
+        _with_cohort(model)
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), cents("sum(revenue)").alias("revenue_usd"))
         .selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort) AS cohort_size")
@@ -98,8 +127,7 @@ def customer_retention(model: SalesModel) -> DataFrame:
     """Customers with revenue in two months running, as a share of either month's buyers."""
     before = "lag(month) OVER (PARTITION BY customer_key ORDER BY month)"
     months = (
-        _customer_months(model.sales)
-        .where("revenue > 0")
+        model.customer_months.where("revenue > 0")
         .selectExpr("month", f"{before} = add_months(month, -1) AS came_back")
         .groupBy("month")
         .agg(F.count("*").alias("buyers"), F.count_if("came_back").alias("retained"))
@@ -131,8 +159,7 @@ def purchase_frequency(model: SalesModel) -> DataFrame:
 def value_segment_mix(model: SalesModel) -> DataFrame:
     """How customers and lifetime revenue divide among the value bands."""
     bands = (
-        lifetime_revenue(model.sales, model.settings)
-        .groupBy("customer_segment_value")
+        model.customer_totals.groupBy("customer_segment_value")
         .agg(F.count("*").alias("customers"), F.sum("lifetime_revenue").alias("amount"))
         .selectExpr("*", "sum(amount) OVER () AS total")
     )
@@ -146,8 +173,7 @@ def value_segment_mix(model: SalesModel) -> DataFrame:
 
 def pareto_top20_share(model: SalesModel) -> DataFrame:
     """The exact share of revenue that the best fifth of the customers brought."""
-    customers = lifetime_revenue(model.sales, model.settings)
-    return top_slice(customers, "lifetime_revenue", top_percent=20).select(
+    return top_slice(model.customer_totals, "lifetime_revenue", top_percent=20).select(
         F.col("members").alias("customers"),
         F.col("top_members").alias("top_customers"),
         cents("top_amount").alias("top_revenue"),
@@ -158,15 +184,22 @@ def pareto_top20_share(model: SalesModel) -> DataFrame:
 
 def at_risk_customers(model: SalesModel) -> DataFrame:
     """How many customers have been quiet for the at-risk period, and their lifetime revenue."""
-    quiet_since = model.settings.as_of - timedelta(days=model.settings.at_risk_days)
-    return (
-        model.sales.groupBy("customer_key")
-        .agg(F.max("transaction_date").alias("last_day"), F.sum("net_sales").alias("revenue"))
-        .where(f"last_day <= DATE '{quiet_since}'")
-        .agg(
-            F.count("*").alias("at_risk_customers"),
-            dollars("sum(revenue)").alias("revenue_at_risk"),
-        )
+    return _quiet_customers(model).agg(
+        F.count("*").alias("at_risk_customers"),
+        dollars("sum(lifetime_revenue)").alias("revenue_at_risk"),
+    )
+
+
+def at_risk_customer_list(model: SalesModel) -> DataFrame:
+    """Those customers one by one, with their value band and the representative to call them."""
+    labels = ("customer_id", "customer_name", "customer_status", "sales_rep_id")
+    customers = current(model.dim_customer, "customer_key", *labels)
+    return customers.join(_quiet_customers(model), "customer_key").select(
+        *labels,
+        "last_purchase_date",
+        F.expr(f"datediff(DATE '{model.settings.as_of}', last_purchase_date) AS days_quiet"),
+        "lifetime_revenue",
+        value_band("lifetime_revenue", model.settings).alias("customer_segment_value"),
     )
 
 
@@ -215,11 +248,15 @@ def asof_customer_attribution(model: SalesModel) -> DataFrame:
     )
 
 
-def _customer_months(sales: DataFrame) -> DataFrame:
-    month = month_start("transaction_date").alias("month")
-    return sales.groupBy("customer_key", month).agg(F.sum("net_sales").alias("revenue"))
+def _quiet_customers(model: SalesModel) -> DataFrame:
+    quiet_since = model.settings.as_of - timedelta(days=model.settings.at_risk_days)
+    customers = model.sales.groupBy("customer_key").agg(
+        F.max("transaction_date").alias("last_purchase_date"),
+        cents("sum(net_sales)").alias("lifetime_revenue"),
+    )
+    return customers.where(f"last_purchase_date <= DATE '{quiet_since}'")
 
 
-def _with_cohort(sales: DataFrame) -> DataFrame:
+def _with_cohort(model: SalesModel) -> DataFrame:
     cohort = "min(month) OVER (PARTITION BY customer_key) AS cohort"
-    return _customer_months(sales).selectExpr("*", cohort)
+    return model.customer_months.selectExpr("*", cohort)

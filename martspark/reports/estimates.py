@@ -1,4 +1,4 @@
-"""Distinct counts and percentiles from mergeable sketches, where exact answers cost a wide shuffle."""
+"""Distinct counts and percentiles from mergeable sketches, which spare a wide shuffle."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from martspark.functions.dates import month_start, year_month
 from martspark.functions.money import cents
 from martspark.plans.dimensions import current
-from martspark.plans.marts import lifetime_revenue
 from martspark.plans.model import SalesModel
 
 # 2^14 registers take 8 KB and have a standard error of 0.8%, so 5% is six deviations away.
@@ -65,13 +64,13 @@ def approx_revenue_percentiles(
     shares = [percentile / 100 for percentile in percentiles]
     segments = current(model.dim_customer, "customer_key", "customer_segment")
     return (
-        lifetime_revenue(model.sales, model.settings)
-        .join(segments, "customer_key")
+        model.customer_totals.join(segments, "customer_key")
         .groupBy("customer_segment")
         .agg(
             F.count("*").alias("customers"),
             F.percentile_approx("lifetime_revenue", shares, _PERCENTILE_ACCURACY).alias("found"),
         )
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
-        .selectExpr("customer_segment", "percentile", "customers", "found[place] AS revenue_estimate")
+        .withColumn("revenue_estimate", F.expr("found[place]"))
+        .select("customer_segment", "percentile", "customers", "revenue_estimate")
     )

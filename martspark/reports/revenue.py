@@ -9,7 +9,7 @@ from martspark.functions.dates import fiscal_parts, month_start, year_month
 from martspark.functions.money import cents, dollars, percent, ratio
 from martspark.operators.joins import flag_unknown, lookup
 from martspark.operators.ranking import top_rows
-from martspark.plans.dimensions import current
+from martspark.plans.dimensions import current, dim_date
 from martspark.plans.marts import budget_monthly
 from martspark.plans.masters import known_rates
 from martspark.plans.model import SalesModel
@@ -134,6 +134,50 @@ def actual_vs_budget(model: SalesModel) -> DataFrame:
     )
 
 
+def daily_sales_calendar(model: SalesModel) -> DataFrame:
+    """Every day of the date dimension so far, with its sales and the month's pace on budget."""
+    settings = model.settings
+    sales = model.sales.groupBy(F.col("transaction_date").alias("calendar_date")).agg(
+        F.count("*").alias("lines"), F.sum("net_sales").alias("amount")
+    )
+    days = dim_date(model.spark, settings).where(f"calendar_date <= DATE '{settings.as_of}'")
+    to_date = "OVER (PARTITION BY year_month ORDER BY calendar_date)"
+    return days.join(sales, "calendar_date", "left").select(
+        *days.columns,
+        F.expr("coalesce(lines, 0) AS line_items"),
+        cents("coalesce(amount, 0)").alias("revenue_usd"),
+        cents(f"sum(coalesce(amount, 0)) {to_date}").alias("month_to_date_usd"),
+        cents(f"{settings.daily_budget}BD * count(*) {to_date}").alias("budget_to_date_usd"),
+    )
+
+
+def margin_waterfall(model: SalesModel) -> DataFrame:
+    """From gross sales down to profit, per month and current product category.
+
+    The margin relates profit to the revenue of the lines whose cost is known, so that
+    ``uncosted_lines`` do not pull it down.
+    """
+    amounts = {
+        "gross_usd": "gross_amount_usd",
+        "discount_usd": "discount_usd",
+        "tax_usd": "tax_usd",
+        "net_usd": "net_sales",
+        "cost_usd": "cost_amount",
+        "profit_usd": "profit_amount",
+    }
+    costed = "sum(net_sales) FILTER (WHERE profit_amount IS NOT NULL)"
+    returned = "sum(if(transaction_status = 'Returned', net_sales, 0))"
+    categories = current(model.dim_product, "product_key", "product_category")
+    totals = _by_month(lookup(model.fact, categories, "product_key"), "product_category").agg(
+        *(cents(f"sum({amount})").alias(name) for name, amount in amounts.items()),
+        F.expr("count_if(profit_amount IS NULL) AS uncosted_lines"),
+        percent("sum(discount_usd)", "sum(gross_amount_usd)").alias("discount_pct"),
+        percent("sum(profit_amount)", costed).alias("margin_pct"),
+        percent(returned, "sum(net_sales)").alias("returned_pct"),
+    )
+    return totals.select(year_month("month").alias("year_month"), *totals.columns[1:])
+
+
 def fiscal_revenue_net_of_returns(model: SalesModel) -> DataFrame:
     """Completed less returned sales by fiscal quarter and territory, with the year to date."""
     parts = fiscal_parts("month", model.settings.fiscal_start_month)
@@ -175,7 +219,7 @@ def sales_rep_performance(model: SalesModel) -> DataFrame:
 
 
 def currency_exposure(model: SalesModel) -> DataFrame:
-    """Clean lines by month and original currency, flagging those converted at 1 for want of a rate."""
+    """Clean lines by month and currency, flagging those converted at 1 for want of a rate."""
     totals = _by_month(model.lines, "currency").agg(
         F.count("*").alias("line_items"),
         cents("sum(net_amount)").alias("net_local"),

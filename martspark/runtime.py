@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates several hundred classes, and by default only a hundred are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -34,14 +33,19 @@ def build_session(
     return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List folders with one task per core, not one per folder, unless the session says otherwise.
+def expect_many_folders(spark: SparkSession) -> None:
+    """Suit two options to tables with a folder per day, unless the session has set them.
 
-    Landing zones and bronze tables have a folder per day, and starting a task for each of them
-    takes ten times as long as the listing itself.
+    By default Spark starts a task for each folder that it lists, which takes ten times as long as
+    the listing, and leaves the writing of hundreds of small folders to a single task.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 8)))
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    for option, value in (
+        ("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores)),
+        ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"),
+    ):
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,6 +85,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but computed at once, so that Spark plans joins by their true size.
+
+    If they are few, they are broadcast and the large side of the join is never shuffled. Adaptive
+    execution would find that out too, but only after it has begun that shuffle.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

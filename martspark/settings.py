@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -55,6 +56,18 @@ class Settings:
         if not self.currencies:
             raise ValueError("at least one currency must be accepted")
 
+    @classmethod
+    def from_toml(cls, path: str, as_of: date) -> Settings:
+        """The settings of a TOML file whose keys are the attributes above. Any may be left out."""
+        with open(path, "rb") as file:
+            values = tomllib.load(file, parse_float=Decimal)
+        if "currencies" in values:
+            values["currencies"] = tuple(values["currencies"])
+        if "status_synonyms" in values:
+            values["status_synonyms"] = tuple(values["status_synonyms"].items())
+        values["extra_rules"] = tuple(Rule(**rule) for rule in values.get("extra_rules", ()))
+        return cls(as_of, **values)
+
     @property
     def running_month(self) -> date:
         """First day of the month that is not complete yet."""

@@ -7,6 +7,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from martspark.functions.text import sql_text
 from martspark.sources.datasets import WHOLE_NUMBER_COLUMNS, Dataset
+from martspark.sources.folders import Folder
+
+# A quarter of what Spark gives a single task to read, so no key of such an export can swamp one.
+SMALL_EXPORT_BYTES = 32 * 2**20
+_SMALL_EXPORT_TASKS = 32
 
 
 def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
@@ -15,6 +20,20 @@ def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame
     return _as_received(spark.read.schema(dataset.schema).parquet(path), dataset, sql_text(path))
 
 
+def read_for_grouping(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    """Like ``read_export``, for a plan that goes on to group the rows by their natural key.
+
+    A small file has too few row groups to occupy all cores, so it takes the shuffle of that
+    grouping first and is cleaned afterwards. A large export is cleaned where it is read, and each
+    task reduces its hot keys before the shuffle.
+    """
+    rows = read_export(spark, folder, dataset)
+    if not Folder(spark, folder).is_smaller(f"{dataset.export}.parquet", SMALL_EXPORT_BYTES):
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_EXPORT_TASKS)
+    return rows.repartition(tasks, dataset.key)
+
+
 def stream_export(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int
 ) -> DataFrame:

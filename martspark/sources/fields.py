@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martspark.functions.text import sql_list, sql_text
+
 RESCUED = "_rescued_data"
 UNPLACED = "_unplaced_fields"
 
-# A file without a header would turn its first record into columns; this keeps a table usable.
+# A file without a header would turn its first record into columns. These two limits keep a table
+# usable; the fields that they keep from becoming columns are stored as JSON instead.
 MAX_COLUMNS = 500
 _COLUMN_NAME = r"^\p{L}[\p{L}\p{N}_ -]{0,127}\z"
 
@@ -75,17 +78,26 @@ def added_columns(records: DataFrame, taken: Sequence[str]) -> list[str]:
     return [row.name for row in fresh.orderBy("name").limit(room).collect()]
 
 
+def locate(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Note where each of ``columns`` stands in ``names``, for ``spread``.
+
+    Where many records share a header, call this on the headers, before they meet their records.
+    """
+    places = ", ".join(f"int(array_position(names, {sql_text(name)})) - 1" for name in columns)
+    surplus = f"array_size(array_except(names, array({sql_list(columns)}))) > 0"
+    return headers.selectExpr("*", f"array({places}) AS _places", f"{surplus} AS _surplus")
+
+
 def spread(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Put each value under the column that bears its exact name; of two values the first.
+    """Put each located value under the column that bears its exact name; of two values the first.
 
     Fields with any other name are not lost: ``_unplaced_fields`` holds them as JSON.
     """
-    listed = ", ".join(f"'{name}'" for name in columns)
-    others = f"filter(arrays_zip(names, values), f -> f.names NOT IN ({listed}))"
+    others = f"filter(arrays_zip(names, values), f -> f.names NOT IN ({sql_list(columns)}))"
     return records.selectExpr(
-        "* EXCEPT (names, values)",
-        *(f"get(values, int(array_position(names, '{name}')) - 1) AS `{name}`" for name in columns),
-        f"if(exists(names, n -> n NOT IN ({listed})), to_json({others}), NULL) AS {UNPLACED}",
+        "* EXCEPT (names, values, _places, _surplus)",
+        *(f"get(values, _places[{place}]) AS `{name}`" for place, name in enumerate(columns)),
+        f"if(_surplus, to_json({others}), NULL) AS {UNPLACED}",
     )
 
 

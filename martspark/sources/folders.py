@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -25,13 +27,11 @@ class Folder:
 
     def has_data(self, folder: str = "") -> bool:
         """Whether there is a non-empty file, at any depth, that Spark's readers would not skip."""
-        for status in self._list(folder):
-            name = status.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if self.has_data(f"{folder}/{name}") if status.isDirectory() else status.getLen() > 0:
-                return True
-        return False
+        return any(self._file_sizes(folder))
+
+    def is_smaller(self, name: str, size: int) -> bool:
+        """Whether a file, or all data in a folder, is under ``size`` bytes. Lists no further."""
+        return all(total < size for total in accumulate(self._file_sizes(name)))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -52,6 +52,16 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def _file_sizes(self, folder: str) -> Iterator[int]:
+        for status in self._list(folder):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from self._file_sizes(f"{folder}/{name}")
+            else:
+                yield status.getLen()
+
     def _list(self, folder: str):
         return self._files.listStatus(self._at(folder)) if self.exists(folder) else ()
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martspark.runtime import limit_listing_tasks
+from martspark.runtime import expect_many_folders
 from martspark.sources.folders import Folder
 
 FOLDER = "_folder"
@@ -56,7 +56,8 @@ class Table:
 
     Args:
         partition_by: a column of dates, booleans or plain labels that gets a folder per value.
-        cluster_by: columns by whose ranges each partition is split into files and sorted.
+        cluster_by: columns by which each file is sorted, so that Parquet's minimum and maximum
+            values let a filter on them skip most of it.
     """
 
     def __init__(
@@ -66,7 +67,7 @@ class Table:
         partition_by: str | None = None,
         cluster_by: Sequence[str] = (),
     ) -> None:
-        limit_listing_tasks(spark)
+        expect_many_folders(spark)
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition = partition_by or _UNPARTITIONED
@@ -127,22 +128,37 @@ class Table:
         old, new = set(self._pointer(version).folders), set(self.current.folders)
         return sorted(new - old), sorted(old - new)
 
+    def count(self, folders: Collection[str]) -> int:
+        """The number of rows in ``folders``."""
+        return self.read(folders).count() if folders else 0
+
     def folders_for(self, values: Collection[str]) -> list[str]:
         """The current folders of the given partition values."""
         return [name for name in self.current.folders if partition_value(name) in values]
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> Table:
-        """Make ``rows`` the whole table and ``marks`` its only marks."""
+    def replace(self, rows: DataFrame, marks: Marks | None = None, ranged: bool = False) -> Table:
+        """Make ``rows`` the whole table and ``marks`` its only marks.
+
+        With ``ranged`` each file gets a range of the cluster columns to itself. Filters then skip
+        whole files, but Spark has to sample the rows before it can write them.
+        """
         version = self.current.version + 1
         fields = rows.schema.jsonValue()["fields"]
-        self._publish(Pointer(version, version, fields, self._write(rows), dict(marks or {})))
+        written = self._write(rows, ranged)
+        self._publish(Pointer(version, version, fields, written, dict(marks or {})))
         return self
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> list[str]:
         """Add ``rows`` and return their folders. The table gains the columns it does not have."""
         return self.swap((), rows, marks)
 
-    def swap(self, stale: Collection[str], rows: DataFrame, marks: Marks | None = None) -> list[str]:
+    def swap(
+        self,
+        stale: Collection[str],
+        rows: DataFrame,
+        marks: Marks | None = None,
+        ranged: bool = False,
+    ) -> list[str]:
         """Like ``append``, but the folders ``stale`` leave the table in the same step.
 
         A write that changes nothing publishes nothing, so that later stages see no new version.
@@ -152,13 +168,17 @@ class Table:
             raise ValueError(f"not part of {self.path}: {sorted(unknown)}")
         known = {column["name"] for column in old.fields}
         fields = old.fields + [new.jsonValue() for new in rows.schema if new.name not in known]
-        written = self._write(rows)
+        written = self._write(rows, ranged)
         folders = sorted(set(old.folders) - set(stale)) + written
         marks = {**old.marks, **(marks or {})}
         if written or stale or marks != old.marks or not old.version:
             self._publish(Pointer(old.version + 1, old.generation or 1, fields, folders, marks))
         return written
 
+    def compact(self) -> None:
+        """Rewrite the same rows into one folder per partition, in ranges of the cluster columns."""
+        self.swap(self.current.folders, self.read(), ranged=bool(self._cluster_by))
+
     def leftovers(self, keep_versions: int) -> list[str]:
         """Paths that none of the newest versions uses: superseded data and stopped writes."""
         newest = self.current.version
@@ -171,14 +191,17 @@ class Table:
             if name not in used
         ]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, ranged: bool) -> list[str]:
+        order = (self._partition, *self._cluster_by)
         if self._partition == _UNPARTITIONED:
             rows = rows.withColumn(_UNPARTITIONED, F.lit("all"))
-        elif not self._cluster_by:
+        if ranged:
+            rows = rows.repartitionByRange(*order)
+        elif self._partition != _UNPARTITIONED:
+            # Unlike a repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", self._partition)
         if self._cluster_by:
-            order = (self._partition, *self._cluster_by)
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order)
         load = f"_load={uuid.uuid4().hex[:16]}"
         rows.write.partitionBy(self._partition).parquet(f"{self.path}/data/{load}")
         return self._partitions_of(load)

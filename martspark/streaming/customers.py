@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators.merge import rederive
-from martspark.plans.bronze import first_copies, new_batch_id, stamp
+from martspark.plans.bronze import new_batch_id, stamp
 from martspark.plans.dimensions import customer_history
 from martspark.sources.datasets import CUSTOMER, CUSTOMER_UPDATE
 from martspark.streaming.batches import drain
@@ -21,12 +21,12 @@ def stream_customer_history(warehouse: Warehouse, master: DataFrame, updates: Da
     """
     seen, history = warehouse["bronze_customer_log"], warehouse["gold_customer_history"]
     if not seen.exists:
-        seen.replace(stamp(first_copies(master), CUSTOMER, new_batch_id()))
+        seen.replace(stamp(master, CUSTOMER, new_batch_id()))
     if not history.exists:
         history.replace(customer_history(seen.read()))
 
     def apply(batch: DataFrame) -> None:
-        logged = seen.read(seen.append(stamp(first_copies(batch), CUSTOMER_UPDATE, new_batch_id())))
+        logged = seen.read(seen.append(stamp(batch, CUSTOMER_UPDATE, new_batch_id())))
         rederive(history, seen, logged, CUSTOMER.key, customer_history)
 
     drain(updates, warehouse.checkpoint("customer_history"), apply)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators.dedup import keep_best
 from martspark.operators.merge import rederive
-from martspark.plans.bronze import EARLIEST, IDENTITY, first_copies, new_batch_id, stamp
+from martspark.plans.bronze import EARLIEST, IDENTITY, new_batch_id, stamp
 from martspark.plans.orders import newest_headers
 from martspark.sources.datasets import ORDER
 from martspark.streaming.batches import drain
@@ -26,7 +26,7 @@ def stream_orders(warehouse: Warehouse, received: DataFrame, rates: DataFrame) -
         return newest_headers(keep_best(headers, IDENTITY, [EARLIEST, "_batch_id"]), rates)
 
     def apply(batch: DataFrame) -> None:
-        logged = seen.read(seen.append(stamp(first_copies(batch), ORDER, new_batch_id())))
+        logged = seen.read(seen.append(stamp(batch, ORDER, new_batch_id())))
         rederive(warehouse["silver_orders"], seen, logged, ORDER.key, newest)
 
     drain(received, warehouse.checkpoint("orders"), apply)
