@@ -11,21 +11,25 @@ _HERE = Path(__file__).parent
 _USES = "-- uses:"
 
 
-def has_statement(name: str) -> bool:
-    """Whether there is SQL for the query ``name``."""
-    return (_HERE / f"{name}.sql").exists()
+def has_statement(name: str, folder: Path = _HERE) -> bool:
+    """Whether ``folder`` has SQL for the query ``name``."""
+    return (folder / f"{name}.sql").exists()
 
 
 def statement(name: str, folder: Path = _HERE) -> str:
-    """The file ``name`` in ``folder`` as one statement, with all that it uses in front of it."""
+    """The file ``name`` as one statement, with all that it uses in front of it.
+
+    Files are looked for in ``folder`` first, then here.
+    """
     parts: dict[str, str] = {}
 
-    def add(part: str, source: Path) -> None:
-        text = (source / f"{part}.sql").read_text(encoding="utf-8")
+    def add(part: str) -> None:
+        own = folder / f"{part}.sql"
+        text = (own if own.exists() else _HERE / own.name).read_text(encoding="utf-8")
         if text.startswith(_USES):
             for used in text.partition("\n")[0].removeprefix(_USES).split(","):
-                add(used.strip(), _HERE)
+                add(used.strip())
         parts.setdefault(part, f"{part} AS MATERIALIZED (\n{text})")
 
-    add(name, folder)
+    add(name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
