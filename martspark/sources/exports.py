@@ -9,8 +9,8 @@ from martspark.functions.text import sql_text
 from martspark.sources.datasets import WHOLE_NUMBER_COLUMNS, Dataset
 from martspark.sources.folders import Folder
 
-# A quarter of what Spark gives a single task to read, so no key of such an export can swamp one.
-SMALL_EXPORT_BYTES = 32 * 2**20
+# An eighth of what Spark gives a single task to read, so no key of such an export can swamp one.
+SMALL_EXPORT_BYTES = 16 * 2**20
 _SMALL_EXPORT_TASKS = 32
 
 
