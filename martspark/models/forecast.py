@@ -53,8 +53,9 @@ def revenue_forecast(model: SalesModel, month: date | None = None) -> DataFrame:
         return f"if(age BETWEEN 0 AND {days - 1}, revenue, NULL)"
 
     def weighted(value: str) -> str:
-        term = f"cast(if(age >= 0, {value} * pow(0.5, age / {_HALF_LIFE_DAYS}), 0) AS decimal(28, 8))"
-        return f"double(sum({term}) OVER (PARTITION BY region_key))"
+        """Summed as decimals, so that the order of the days cannot change the last digits."""
+        term = f"if(age >= 0, {value} * pow(0.5, age / {_HALF_LIFE_DAYS}), 0)"
+        return f"double(sum(cast({term} AS decimal(28, 8))) OVER (PARTITION BY region_key))"
 
     same_weekday = f"sum({latest(7 * _BASELINE_WEEKS)}) OVER (PARTITION BY region_key, weekday)"
     forecast = every_day.selectExpr(

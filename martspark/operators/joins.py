@@ -24,19 +24,18 @@ def lookup(
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step counts on the join's partitioning. A master that was just grouped by the key, or a
     grouping by the key afterwards, silently turns the splitting off. Joining on the key's hash as
-    well gives the join a partitioning of its own, which rules out both.
+    well gives the join a partitioning of its own, which rules out both. For the hashes to agree,
+    ``key`` must have the same type on both sides.
     """
-    matches = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key AND ({where})")
-    return rows.join(master.withColumnRenamed(key, "_key"), matches, how).drop("_key")
+    return _join(rows, master, key, how, where).drop("_key")
 
 
 def attach(
     rows: DataFrame, master: DataFrame, key: str, missing: str, where: str = "true"
 ) -> DataFrame:
     """A left ``lookup`` that adds the flag ``missing``: true where nothing matched."""
-    marked = master.selectExpr("*", f"false AS {missing}")
-    joined = lookup(rows, marked, key, "left", where)
-    return joined.withColumn(missing, F.expr(f"{missing} IS NULL"))
+    joined = _join(rows, master, key, "left", where)
+    return joined.selectExpr("* EXCEPT (_key)", f"_key IS NULL AS {missing}")
 
 
 def flag_unknown(rows: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
@@ -74,3 +73,8 @@ def side_by_side(*frames: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     stacked = stack(*frames)
     values = [name for name in stacked.columns if name not in by]
     return stacked.groupBy(*by).agg(*(F.expr(f"first({name}, true) AS {name}") for name in values))
+
+
+def _join(rows: DataFrame, master: DataFrame, key: str, how: str, where: str) -> DataFrame:
+    matches = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key AND ({where})")
+    return rows.join(master.withColumnRenamed(key, "_key"), matches, how)

@@ -13,6 +13,9 @@ from martspark.plans.bronze import STAMPS
 from martspark.plans.masters import in_usd
 from martspark.sources.datasets import ORDER
 
+# Files outside a day's folder have no delivery day, so among them the time of ingest decides.
+_NEWEST = ("dt", "if(dt IS NULL, _ingestion_timestamp, NULL)", *ORDER.columns[1:])
+
 
 def newest_headers(bronze: DataFrame, rates: DataFrame) -> DataFrame:
     """The last delivered header of each order that has a readable, non-negative total.
@@ -21,8 +24,8 @@ def newest_headers(bronze: DataFrame, rates: DataFrame) -> DataFrame:
     header that is sent again would displace a newer one. ``order_month`` is the partition label.
     """
     total = decimal_number("total_amount")
-    usable = bronze.selectExpr(*ORDER.columns, "dt", *STAMPS).where(total >= 0)
-    newest = keep_best(usable, [ORDER.key], ["dt", *ORDER.columns[1:]])
+    headers = bronze.selectExpr(*ORDER.columns, "dt", *STAMPS).where(f"{ORDER.key} IS NOT NULL")
+    newest = keep_best(headers.where(total >= 0), [ORDER.key], _NEWEST)
     typed = newest.withColumns(
         {
             "order_date": strict_date("order_date"),

@@ -96,7 +96,8 @@ def delivery_volume_alerts(received: DataFrame) -> DataFrame:
         f"lag(rows_received, {7 * week}) OVER (ORDER BY dt)"
         for week in range(1, _WEEKS_COMPARED + 1)
     )
-    return every_day.selectExpr("*", f"({earlier}) / {_WEEKS_COMPARED} AS expected_rows").selectExpr(
+    compared = every_day.selectExpr("*", f"({earlier}) / {_WEEKS_COMPARED} AS expected_rows")
+    return compared.selectExpr(
         "*",
         """CASE WHEN rows_received = 0 THEN 'MISSING'
                 WHEN rows_received < expected_rows / 2 THEN 'LOW'

@@ -30,7 +30,10 @@ def build_session(
     builder = SparkSession.builder.appName("martspark")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
+    if _is_local(spark):
+        _set_default(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def expect_many_folders(spark: SparkSession) -> None:
@@ -40,12 +43,8 @@ def expect_many_folders(spark: SparkSession) -> None:
     the listing, and leaves the writing of hundreds of small folders to a single task.
     """
     cores = max(spark.sparkContext.defaultParallelism, 8)
-    for option, value in (
-        ("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores)),
-        ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k"),
-    ):
-        if spark.conf.get(option, None) is None:
-            spark.conf.set(option, value)
+    _set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    _set_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="martspark-")
     if context.getCheckpointDir() is None:
@@ -105,3 +104,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _set_default(spark: SparkSession, option: str, value: int | str) -> None:
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, value)

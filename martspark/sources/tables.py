@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,8 @@ class Table:
         self._cluster_by = tuple(cluster_by)
         self._folder = Folder(spark, path)
         self._latest: Pointer | None = None
+        # Published folders never change, so their listing can be used again.
+        self._scan = lru_cache(maxsize=4)(self._list_files)
 
     @property
     def current(self) -> Pointer:
@@ -105,19 +108,12 @@ class Table:
         pointer = self.current
         if not pointer.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        folders = pointer.folders if folders is None else folders
-        schema = StructType.fromJson({"fields": pointer.fields})
-        wanted = [f"`{name}`" for name in schema.names]
+        wanted = [f"`{column['name']}`" for column in pointer.fields]
         if locate:
             value = f"coalesce(cast({self._partition} AS string), '{_NULL_PARTITION}')"
             wanted.append(f"concat('_load=', _load, '/{self._partition}=', {value}) AS {FOLDER}")
-        for name in ("_load", self._partition):
-            if name not in schema.names:
-                schema.add(name, "string")
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0).selectExpr(*wanted)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).selectExpr(*wanted)
+        chosen = sorted(pointer.folders if folders is None else folders)
+        return self._scan(json.dumps(pointer.fields), tuple(chosen)).selectExpr(*wanted)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of an earlier state."""
@@ -191,6 +187,16 @@ class Table:
             if name not in used
         ]
 
+    def _list_files(self, fields: str, folders: tuple[str, ...]) -> DataFrame:
+        schema = StructType.fromJson({"fields": json.loads(fields)})
+        for name in ("_load", self._partition):
+            if name not in schema.names:
+                schema.add(name, "string")
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
+
     def _write(self, rows: DataFrame, ranged: bool) -> list[str]:
         order = (self._partition, *self._cluster_by)
         if self._partition == _UNPARTITIONED:

@@ -142,7 +142,8 @@ def test_types_are_remembered_widened_and_extended(spark, warehouse):
 
 def test_types_of_the_sample_files(spark, data_folder):
     types = landing.bronze_type_inference(spark, str(data_folder / "sf0.01"))
-    found = dict(types.where("dataset = 'transaction'").select("column_name", "data_type").collect())
+    of_lines = types.where("dataset = 'transaction'")
+    found = dict(of_lines.select("column_name", "data_type").collect())
     expected = {"order_id": "bigint", "transaction_date": "date", "net_amount": "decimal"}
     assert (expected | {"currency": "string"}).items() <= found.items()
 

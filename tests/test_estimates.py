@@ -110,7 +110,8 @@ def test_churn_ranks_like_recency_and_beats_the_base_rate(model_where, sales):
     result = churn_prediction(model_where()).toPandas().set_index("customer_id").sort_index()
     past = sales.transaction_date <= CUTOFF
     last_days = sales[past].groupby("customer_id").transaction_date.max()
-    assert result.days_since_purchase.to_dict() == {c: (CUTOFF - d).days for c, d in last_days.items()}
+    quiet_days = {customer: (CUTOFF - day).days for customer, day in last_days.items()}
+    assert result.days_since_purchase.to_dict() == quiet_days
     assert (result.churned != result.index.isin(sales[~past].customer_id)).all()
 
     churned, probability = result.churned, result.churn_probability

@@ -82,7 +82,8 @@ def test_histories_are_numbered_with_a_null_start_first(second):
 
 def test_replay_skips_repeats_and_reopens_earlier_values(spark):
     days = [("x", FEB), ("x", MAR), (None, APR), ("x", TODAY)]
-    daily = frame(spark, f"{RECORD}, record_day date", *(("k", a, None, JAN, d, d) for a, d in days))
+    records = [("k", value, None, JAN, day, day) for value, day in days]
+    daily = frame(spark, f"{RECORD}, record_day date", *records)
     assert_rows(
         scd2.replay_history(daily, TRACKING).drop("k", "b"),
         ("x", JAN, APR, False),

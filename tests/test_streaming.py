@@ -91,11 +91,13 @@ def test_a_header_loses_again_once_it_turns_out_to_be_a_repeat(warehouse, model,
 
 def test_a_late_change_revives_a_record_that_had_changed_nothing(warehouse, model, send):
     def run(*batches):
-        stream_customer_history(warehouse, model.received(CUSTOMER), send(CUSTOMER_UPDATE, *batches))
+        updates = send(CUSTOMER_UPDATE, *batches)
+        stream_customer_history(warehouse, model.received(CUSTOMER), updates)
         versions = warehouse["gold_customer_history"].read().where("customer_id = 'C5'")
         return versions.selectExpr("city", "string(effective_start_date)", "is_current")
 
-    assert_rows(run([shop.customer("C5", updated_date="2026-05-01")]), ("Lantern", "2025-01-01", True))
+    unchanged = shop.customer("C5", updated_date="2026-05-01")
+    assert_rows(run([unchanged]), ("Lantern", "2025-01-01", True))
     with stop_before_publishing(warehouse["gold_customer_history"]):
         run([shop.customer("C5", city="Harbour", updated_date="2026-02-01")])
     assert_rows(
