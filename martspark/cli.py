@@ -47,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         case "compact":
             for name in options.tables:
                 warehouse[name].compact()
+        case "invalidate":
+            for name in options.tables:
+                warehouse[name].invalidate()
         case "leftovers":
             for name in LAYOUTS:
                 for path in warehouse[name].leftovers(options.keep_versions):
@@ -95,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
         question.add_argument("--to", help="write all rows as Parquet to this new folder instead")
 
     compact = command("compact", "merge the folders that loads have added to tables")
-    compact.add_argument("tables", nargs="+", choices=LAYOUTS, metavar="table")
+    invalidate = command("invalidate", "have the next load build tables afresh from their inputs")
+    for upkeep in (compact, invalidate):
+        upkeep.add_argument("tables", nargs="+", choices=LAYOUTS, metavar="table")
 
     leftovers = command("leftovers", "list the folders that a retention job may delete")
     leftovers.add_argument("--keep-versions", type=int, default=30)

@@ -43,23 +43,27 @@ def merge_best(
 ) -> None:
     """Store those of ``rows``, one per key, that are new or beat the stored row by ``rank``.
 
-    The table ends up the same however its rows are split into calls, ordered or repeated. A row
-    that loses on the first term of ``rank`` is turned away without rewriting anything.
+    The table ends up the same however its rows are split into calls, ordered or repeated. Only
+    folders with a beaten row are rewritten, and the later terms of ``rank`` are read only from
+    folders in which the first term leaves that open.
     """
     if not table.exists:
         table.replace(rows, marks)
         return
-    with measured(rows):
-        held = table.read(locate=True).selectExpr(*keys, FOLDER, f"{rank[0]} AS _held")
-        offered = rows.selectExpr(*keys, f"{rank[0]} AS _offered")
-        lost = "(_held > _offered) IS TRUE"
-        with cached(held.join(offered, list(keys))) as contests:
-            stale = folders_of(contests.where(f"NOT {lost}"))
-            best = rows.join(contests.where(lost), list(keys), "left_anti")
-            if stale:
-                rivals = stack(table.read(stale).selectExpr("*", "true AS _stored"), best)
-                best = keep_best(rivals, keys, [*rank, "_stored"]).drop("_stored")
-            table.swap(stale, best, marks)
+
+    def contests(folders: list[str] | None, terms: Sequence[str]) -> DataFrame:
+        standing = f"struct({', '.join(terms)})"
+        held = table.read(folders, locate=True).selectExpr(*keys, FOLDER, f"{standing} AS _held")
+        return held.join(rows.selectExpr(*keys, f"{standing} AS _offered"), list(keys))
+
+    with measured(rows), cached(contests(None, rank[:1])) as known:
+        undecided = folders_of(known.where("_offered >= _held"))
+        won = contests(undecided, rank).where("_offered > _held")
+        with cached(won.select(*keys, FOLDER)) as beaten:
+            stale = folders_of(beaten)
+            losers = known.join(beaten, list(keys), "left_anti")
+            winners = rows.join(losers, list(keys), "left_anti")
+            _rewrite(table, stale, beaten.select(*keys), winners, marks)
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> None:

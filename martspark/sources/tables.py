@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,6 +175,11 @@ class Table:
         """Rewrite the same rows into one folder per partition, in ranges of the cluster columns."""
         self.swap(self.current.folders, self.read(), ranged=bool(self._cluster_by))
 
+    def invalidate(self) -> None:
+        """Keep the rows but drop the marks, so that the table's writer builds it afresh."""
+        if self.exists:
+            self._publish(replace(self.current, version=self.current.version + 1, marks={}))
+
     def leftovers(self, keep_versions: int) -> list[str]:
         """Paths that none of the newest versions uses: superseded data and stopped writes."""
         newest = self.current.version

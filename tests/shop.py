@@ -192,10 +192,11 @@ def as_table(dataset, rows):
     return pa.Table.from_pylist(rows, pa.schema([(n, types.get(n, pa.string())) for n in names]))
 
 
-def write_exports(folder: Path) -> str:
-    """Write both deliveries as a folder of Parquet exports."""
+def write_exports(folder: Path, more=None) -> str:
+    """Write both deliveries, and the rows in ``more``, as a folder of Parquet exports."""
     for dataset in (*datasets.SOURCES, *datasets.UPDATE_FEEDS):
-        pq.write_table(as_table(dataset, all_rows(dataset)), folder / f"{dataset.export}.parquet")
+        rows = all_rows(dataset) + (more or {}).get(dataset, [])
+        pq.write_table(as_table(dataset, rows), folder / f"{dataset.export}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,6 @@
 """Sketches against exact answers, and predictions against what happened after their cutoff."""
 
+import random
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -15,13 +16,40 @@ from martspark.plans.views import ExportModel
 from martspark.queries import DEFAULTS, sql
 from martspark.reports import estimates
 from martspark.runtime import materialize
+from martspark.sources.datasets import CUSTOMER, TRANSACTION
+from tests import shop
 from tests.support import assert_rows, bag, duck
 
 CUTOFF = DEFAULTS.as_of - timedelta(days=180)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def folder(data_folder, request):
+def trading_history():
+    """Made-up customers who buy at their own pace until they leave. One of them never rests."""
+    draw, customers, lines = random.Random(3), [], []
+    for number in range(100, 900):
+        customer_id, segment = f"C{number}", draw.choice(["Small", "Large", None])
+        customers.append(shop.customer(customer_id, customer_segment=segment))
+        start, stay, pace = draw.randint(0, 500), draw.randint(1, 700), draw.uniform(0.005, 0.08)
+        if number == 100:
+            start, stay, pace = 0, 560, 1
+        for age in range(start, min(start + stay, 560)):
+            day = date(2025, 2, 1) + timedelta(days=age)
+            if age == start or draw.random() < pace / (3 if day.weekday() > 4 else 1):
+                sale = {
+                    "customer_id": customer_id,
+                    "transaction_date": str(day),
+                    "order_id": draw.choice([None, age, len(lines)]),
+                    "region_id": f"R{901 + number % 2}",
+                    "net_amount": str(number % 7 * draw.randint(0, 4000)),
+                }
+                lines.append(shop.line(f"sale {len(lines)}", **sale))
+    return {CUSTOMER: customers, TRANSACTION: lines}
+
+
+@pytest.fixture(scope="module", params=["built", "sf0.01", "sf0.1"])
+def folder(data_folder, tmp_path_factory, request):
+    if request.param == "built":
+        return shop.write_exports(tmp_path_factory.mktemp("exports"), trading_history())
     return str(data_folder / request.param)
 
 

@@ -78,7 +78,7 @@ def test_merge_best_ignores_order_and_replays(table, rows, order):
 def test_merge_best_rewrites_only_the_folders_of_beaten_rows(table, rows):
     table.replace(rows(("a", "x", 5), ("b", "y", 5), ("c", "z", 5)))
     untouched = table.folders_for({"y", "z"})
-    merge.merge_best(table, rows(("a", "x", 6), ("b", "y", 4)), ["k"], ["n"])
+    merge.merge_best(table, rows(("a", "x", 6), ("b", "y", 4), ("c", "z", 5)), ["k"], ["n", "p"])
     assert table.folders_for({"y", "z"}) == untouched
     assert_rows(table.read(), ("a", "x", 6), ("b", "y", 5), ("c", "z", 5))
 
