@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.hashing import content_key, record_hash
-from martspark.operators.dedup import keep_best
 from martspark.operators.joins import side_by_side
 from martspark.sources.datasets import Dataset
 
@@ -34,9 +33,18 @@ def payload_columns(received: DataFrame) -> list[str]:
 
 
 def first_copies(received: DataFrame) -> DataFrame:
-    """One row per distinct payload: the copy that was delivered first."""
-    rank = [EARLIEST, "_source_file"] if "dt" in received.columns else ["_source_file"]
-    return keep_best(received, payload_columns(received), rank)
+    """One row per distinct payload: the copy that was delivered first.
+
+    As an aggregation it lets Spark move a later join with a few keys ahead of the shuffle. The
+    hash in front speeds up the sort that Spark needs if the source file is asked for.
+    """
+    payload = payload_columns(received)
+    origin = ["max(_source_file) AS _source_file"]
+    if "dt" in received.columns:
+        first_file = f"max_by(_source_file, struct({EARLIEST}, _source_file)) AS _source_file"
+        origin = ["min(dt) AS dt", first_file]
+    copies = received.groupBy(F.xxhash64(*payload).alias("_hash"), *payload)
+    return copies.agg(*map(F.expr, origin)).drop("_hash")
 
 
 def stamp(received: DataFrame, dataset: Dataset, batch_id: str) -> DataFrame:

@@ -9,7 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martspark.operators.joins import flag_unknown
-from martspark.plans import bronze, dimensions, fact, marts, masters, orders
+from martspark.plans import dimensions, marts
+from martspark.plans.bronze import first_copies, new_batch_id, stamp
+from martspark.plans.fact import fact_rows, matched_lines, with_customer, with_unit_cost
+from martspark.plans.masters import exchange_rates
+from martspark.plans.orders import newest_headers
 from martspark.plans.transactions import UNKNOWN_PRODUCT, LineCleaner, line_rules, normalize
 from martspark.settings import Settings
 from martspark.sources import datasets
@@ -33,7 +37,7 @@ class ExportModel:
     folder: str
     settings: Settings
     first_load_only: bool = False
-    batch_id: str = field(default_factory=bronze.new_batch_id)
+    batch_id: str = field(default_factory=new_batch_id)
 
     def at_first_load(self, day: date) -> ExportModel:
         """The model as it stood on ``day``, before any change feed had arrived."""
@@ -55,11 +59,11 @@ class ExportModel:
 
     def stamped(self, dataset: Dataset) -> DataFrame:
         """Bronze rows with their repeats, which a step that keeps one row per key drops anyway."""
-        return bronze.stamp(self.received(dataset), dataset, self.batch_id)
+        return stamp(self.received(dataset), dataset, self.batch_id)
 
     def bronze(self, dataset: Dataset) -> DataFrame:
         """The bronze rows of a dataset."""
-        return bronze.stamp(bronze.first_copies(self.received(dataset)), dataset, self.batch_id)
+        return stamp(first_copies(self.received(dataset)), dataset, self.batch_id)
 
     @cached_property
     def bronze_lines(self) -> DataFrame:
@@ -75,11 +79,11 @@ class ExportModel:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return masters.exchange_rates(self.received(datasets.CURRENCY))
+        return exchange_rates(self.received(datasets.CURRENCY))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return orders.newest_headers(self.bronze(datasets.ORDER), self.rates)
+        return newest_headers(self.bronze(datasets.ORDER), self.rates)
 
     @cached_property
     def cleaner(self) -> LineCleaner:
@@ -116,12 +120,12 @@ class ExportModel:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return fact.matched_lines(self.lines_with_customer, self)
+        return matched_lines(self.lines_with_customer, self)
 
     @cached_property
     def fact(self) -> DataFrame:
-        lines = self._cleaned(fact.with_unit_cost(self._normalized, self.dim_product))
-        return fact.fact_rows(fact.matched_lines(lines, self))
+        lines = self._cleaned(with_unit_cost(self._normalized, self.dim_product))
+        return fact_rows(matched_lines(lines, self))
 
     @cached_property
     def customer_months(self) -> DataFrame:
@@ -145,5 +149,5 @@ class ExportModel:
         A dimension has every id of its master, so the join that fetches a key also tells whether
         the id is known. Where masters are too large to broadcast, that saves a shuffle for each.
         """
-        lines = fact.with_customer(with_product, self.dim_customer)
+        lines = with_customer(with_product, self.dim_customer)
         return self.cleaner.accepted(line_rules(self.settings).judge(lines))

@@ -13,7 +13,7 @@ from martspark.queries import PREVIOUS_LOAD
 from martspark.runtime import scratch_folder
 from martspark.sources import dropped, landing
 from martspark.sources.datasets import CUSTOMER, ORDER, PRODUCT, REGION, TRANSACTION
-from martspark.sources.exports import read_dropped_files, read_export
+from martspark.sources.exports import read_dropped_files, read_export, read_for_parsing
 from martspark.sources.fields import RESCUED
 
 # The columns that branch offices are known to add. They are returned even if no file has them.
@@ -47,7 +47,7 @@ def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def csv_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Load transaction files with differing headers by column name, rescuing malformed lines."""
     warehouse = Warehouse.scratch(spark)
-    load_branch_lines(warehouse, read_dropped_files(spark, folder), BRANCH_LINE_COLUMNS)
+    load_branch_lines(warehouse, read_for_parsing(spark, folder), BRANCH_LINE_COLUMNS)
     stored = warehouse["bronze_branch_lines"].read()
     return _shown(stored, TRANSACTION.columns + BRANCH_LINE_COLUMNS)
 
@@ -62,7 +62,7 @@ def bronze_type_inference(
     spark: SparkSession, folder: str, first_ingest: date = PREVIOUS_LOAD
 ) -> DataFrame:
     """The column types inferred from the files landed by ``first_ingest``, extended by the rest."""
-    warehouse, files = Warehouse.scratch(spark), read_dropped_files(spark, folder)
+    warehouse, files = Warehouse.scratch(spark), read_for_parsing(spark, folder)
     infer_types(warehouse, files.where(f"cast(landed_at AS date) <= DATE '{first_ingest}'"))
     infer_types(warehouse, files)
     return warehouse["bronze_column_types"].read()

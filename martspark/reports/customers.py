@@ -1,7 +1,7 @@
 """Customer reports: acquisition, retention, concentration, risk and moves.
 
-Most start from one row per customer and month. From there on no customer has more rows than the
-calendar has months, however many lines they bought.
+They first sum the lines per customer and month, or day. From there on the calendar bounds the rows
+of a customer, however many lines they bought.
 """
 
 from __future__ import annotations
@@ -216,8 +216,9 @@ def revenue_before_after_move(model: SalesModel) -> DataFrame:
         .where("moved_on IS NOT NULL")
     )
     regions = model.dim_region.select("region_key", "region_name")
+    days = _daily_totals(model.sales, "net_sales", "customer_key", "region_key")
     return (
-        lookup(lookup(model.sales, movers, "customer_key"), regions, "region_key")
+        lookup(days.join(movers, "customer_key"), regions, "region_key")
         .groupBy(
             "customer_id",
             "customer_name",
@@ -226,7 +227,7 @@ def revenue_before_after_move(model: SalesModel) -> DataFrame:
             "region_name",
             F.expr("if(transaction_date < moved_on, 'BEFORE move', 'AFTER move') AS period"),
         )
-        .agg(cents("sum(net_sales)").alias("revenue"))
+        .agg(cents("sum(amount)").alias("revenue"))
     )
 
 
@@ -236,18 +237,24 @@ def asof_customer_attribution(model: SalesModel) -> DataFrame:
         "customer_id", "region AS customer_region", "customer_segment", START, END
     )
     month = month_start("transaction_date").alias("year_month")
+    days = _daily_totals(model.lines, "net_sales_usd", "customer_id")
     return (
-        as_of_join(model.lines, versions, "customer_id", "transaction_date")
+        as_of_join(days, versions, "customer_id", "transaction_date")
         .groupBy(month, "customer_region", "customer_segment")
         .agg(
-            cents("sum(net_sales_usd)").alias("revenue_usd"),
-            F.count("*").alias("line_items"),
+            cents("sum(amount)").alias("revenue_usd"),
+            F.sum("lines").alias("line_items"),
             F.count_distinct("customer_id").alias("customers"),
         )
         .withColumn("year_month", year_month("year_month"))
     )
 
 
+def _daily_totals(lines: DataFrame, amount: str, *keys: str) -> DataFrame:
+    days = lines.groupBy(*keys, "transaction_date")
+    return days.agg(F.sum(amount).alias("amount"), F.count("*").alias("lines"))
+
+
 def _quiet_customers(model: SalesModel) -> DataFrame:
     quiet_since = model.settings.as_of - timedelta(days=model.settings.at_risk_days)
     customers = model.sales.groupBy("customer_key").agg(

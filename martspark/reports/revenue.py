@@ -165,17 +165,25 @@ def margin_waterfall(model: SalesModel) -> DataFrame:
         "cost_usd": "cost_amount",
         "profit_usd": "profit_amount",
     }
-    costed = "sum(net_sales) FILTER (WHERE profit_amount IS NOT NULL)"
-    returned = "sum(if(transaction_status = 'Returned', net_sales, 0))"
-    categories = current(model.dim_product, "product_key", "product_category")
-    totals = _by_month(lookup(model.fact, categories, "product_key"), "product_category").agg(
-        *(cents(f"sum({amount})").alias(name) for name, amount in amounts.items()),
-        F.expr("count_if(profit_amount IS NULL) AS uncosted_lines"),
-        percent("sum(discount_usd)", "sum(gross_amount_usd)").alias("discount_pct"),
-        percent("sum(profit_amount)", costed).alias("margin_pct"),
-        percent(returned, "sum(net_sales)").alias("returned_pct"),
-    )
-    return totals.select(year_month("month").alias("year_month"), *totals.columns[1:])
+    bases = {
+        "costed": "if(profit_amount IS NULL, NULL, net_sales)",
+        "returned": "if(transaction_status = 'Returned', net_sales, 0)",
+    }
+    products = _by_month(model.fact, "product_key").agg(
+        *(F.expr(f"sum({amount}) AS {name}") for name, amount in (amounts | bases).items()),
+        F.expr("count_if(profit_amount IS NULL) AS uncosted"),
+    )
+    return (
+        products.join(current(model.dim_product, "product_key", "product_category"), "product_key")
+        .groupBy(year_month("month").alias("year_month"), "product_category")
+        .agg(
+            *(cents(f"sum({name})").alias(name) for name in amounts),
+            F.sum("uncosted").alias("uncosted_lines"),
+            percent("sum(discount_usd)", "sum(gross_usd)").alias("discount_pct"),
+            percent("sum(profit_usd)", "sum(costed)").alias("margin_pct"),
+            percent("sum(returned)", "sum(net_usd)").alias("returned_pct"),
+        )
+    )
 
 
 def fiscal_revenue_net_of_returns(model: SalesModel) -> DataFrame:

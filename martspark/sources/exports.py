@@ -13,6 +13,8 @@ from martspark.sources.folders import Folder
 SMALL_EXPORT_BYTES = 16 * 2**20
 _SMALL_EXPORT_TASKS = 32
 
+_DROPPED_FILES = "landing_files"
+
 
 def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     """The rows of ``<folder>/<export>.parquet`` with ``_source_file``; empty text is null."""
@@ -27,11 +29,7 @@ def read_for_grouping(spark: SparkSession, folder: str, dataset: Dataset) -> Dat
     grouping first and is cleaned afterwards. A large export is cleaned where it is read, and each
     task reduces its hot keys before the shuffle.
     """
-    rows = read_export(spark, folder, dataset)
-    if not Folder(spark, folder).is_smaller(f"{dataset.export}.parquet", SMALL_EXPORT_BYTES):
-        return rows
-    tasks = min(spark.sparkContext.defaultParallelism, _SMALL_EXPORT_TASKS)
-    return rows.repartition(tasks, dataset.key)
+    return _spread_if_small(read_export(spark, folder, dataset), folder, dataset.export)
 
 
 def stream_export(
@@ -50,7 +48,19 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
     """Unparsed files that branch offices dropped, one row per file."""
     schema = "file_path string, landed_at timestamp_ntz, content string"
-    return spark.read.schema(schema).parquet(f"{folder}/landing_files.parquet")
+    return spark.read.schema(schema).parquet(f"{folder}/{_DROPPED_FILES}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_dropped_files``, but on all cores even if the table is small."""
+    return _spread_if_small(read_dropped_files(spark, folder), folder, _DROPPED_FILES)
+
+
+def _spread_if_small(rows: DataFrame, folder: str, export: str) -> DataFrame:
+    spark, key = rows.sparkSession, rows.columns[0]
+    if not Folder(spark, folder).is_smaller(f"{export}.parquet", SMALL_EXPORT_BYTES):
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_EXPORT_TASKS), key)
 
 
 def _as_received(rows: DataFrame, dataset: Dataset, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,8 +177,9 @@ class Table:
 
     def invalidate(self) -> None:
         """Keep the rows but drop the marks, so that the table's writer builds it afresh."""
-        if self.exists:
-            self._publish(replace(self.current, version=self.current.version + 1, marks={}))
+        old = self.current
+        if old.version:
+            self._publish(Pointer(old.version + 1, old.generation, old.fields, old.folders))
 
     def leftovers(self, keep_versions: int) -> list[str]:
         """Paths that none of the newest versions uses: superseded data and stopped writes."""
