@@ -65,6 +65,12 @@ def test_the_fact_forces_no_broadcast_and_stays_in_the_jvm(large_model):
     assert re.search(r"WindowGroupLimit.*transaction_id.*Partial", plan)
 
 
+def test_the_early_shuffle_of_a_small_export_replaces_the_later_one(spark, tmp_path):
+    model = ExportModel(spark, shop.write_exports(tmp_path), Settings(shop.SECOND_LOAD))
+    shuffles = re.findall(r"Exchange hashpartitioning.*transaction_id", final_plan(model.fact))
+    assert len(shuffles) == 1
+
+
 def test_a_report_reads_the_lines_once_and_joins_each_master_once(large_model):
     plan = final_plan(revenue_trend(large_model))
     assert len(re.findall(r"FileScan parquet \[transaction_id", plan)) == 1
