@@ -41,6 +41,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
