@@ -40,7 +40,7 @@ def customer_value_prediction(model: SalesModel, cutoff: date | None = None) ->
     """Each customer's expected revenue in the period after ``cutoff``.
 
     It is the expected number of days with a purchase times the expected basket of such a day.
-    Without enough history to learn from, the last period's number of days is carried forward.
+    If all earlier customers behaved alike, the last period's number of days is carried forward.
     """
     training, scoring = _snapshots(model, cutoff)
     fitted = fit_count(training, _features(model), "later_days", fallback="recent_days")

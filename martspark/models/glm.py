@@ -9,7 +9,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_ROWS = 30
 _RIDGE = 1e-3
 
 # Sums of doubles depend on the order of the rows in their last digits. Rounded weights do not.
@@ -17,17 +16,16 @@ _WEIGHT_PLACES = 6
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], outcome: str) -> Column:
-    """Logistic regression of a boolean; the smoothed base rate if there is too little to fit."""
+    """Logistic regression of a boolean; the smoothed base rate if the outcome never varies."""
     rows, hits = training.selectExpr("count(*)", f"count_if({outcome})").first()
-    if rows < _MIN_ROWS or hits in (0, rows):
+    if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
     return F.expr(f"1 / (1 + exp(-({_linear_term(training, features, outcome, 'binomial')})))")
 
 
 def fit_count(training: DataFrame, features: Sequence[str], outcome: str, fallback: str) -> Column:
-    """Poisson regression of a count; the column ``fallback`` if there is too little to fit."""
-    rows, varies = training.selectExpr("count(*)", f"min({outcome}) < max({outcome})").first()
-    if rows < _MIN_ROWS or not varies:
+    """Poisson regression of a count; the column ``fallback`` if the outcome never varies."""
+    if not training.selectExpr(f"min({outcome}) < max({outcome})").first()[0]:
         return F.col(fallback)
     return F.expr(f"exp({_linear_term(training, features, outcome, 'poisson')})")
 

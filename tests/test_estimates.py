@@ -11,6 +11,7 @@ import pytest
 from martspark.models.bands import value_band_refit
 from martspark.models.customers import churn_prediction, customer_value_prediction
 from martspark.models.forecast import revenue_forecast
+from martspark.models.glm import fit_count, fit_probability
 from martspark.plans.marts import lifetime_revenue
 from martspark.plans.views import ExportModel
 from martspark.queries import DEFAULTS, sql
@@ -201,3 +202,10 @@ def test_without_sales_there_is_nothing_to_estimate(model_where):
         revenue_forecast,
     ):
         assert_rows(estimate(model_where("net_sales < 0")))
+
+
+def test_twenty_labelled_rows_are_enough_to_fit_a_model(spark):
+    rows = spark.range(20).selectExpr("double(id) AS x", "id % 7 != 0 AND id > 8 AS hit", "id AS n")
+    fitted = fit_probability(rows, ["x"], "hit"), fit_count(rows, ["x"], "n", fallback="hit")
+    low, high = rows.where("x IN (0, 19)").orderBy("x").select(*fitted).collect()
+    assert low[0] < 0.2 and high[0] > 0.8 and high[1] > 3 * low[1]
