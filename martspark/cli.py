@@ -1,4 +1,4 @@
-"""The command line: load a warehouse, ask it questions and keep it tidy."""
+"""The command line: load a warehouse, publish it and ask it questions."""
 
 from __future__ import annotations
 
@@ -6,15 +6,22 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from martspark.jobs.bronze import reload_bronze
+from martspark.jobs.catalog import publish_tables
+from martspark.jobs.dashboards import DASHBOARDS, publish_dashboard
+from martspark.jobs.revaluation import revalue
 from martspark.jobs.warehouse import LAYOUTS, StoredModel, Warehouse
 from martspark.jobs.workflow import STAGES, run_workflow
 from martspark.reports.catalog import REPORTS
 from martspark.runtime import build_session
 from martspark.settings import Settings
+from martspark.sources.datasets import RATE_CORRECTION
+from martspark.sources.landing import read_files
+from martspark.streaming.drop_folder import ingest_drop_folder
 from martspark.streaming.ingest import ingest_all
 
 
@@ -28,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         settings = Settings(options.as_of)
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, read_only=options.command in ("report", "sql"))
 
     match options.command:
         case "load":
@@ -36,27 +43,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return int(report.audit.reconciliation != "RECONCILED")
         case "ingest":
             (reload_bronze if options.reload else ingest_all)(warehouse, options.landing)
+        case "ingest-drops":
+            ingest_drop_folder(spark, options.landing, options.warehouse)
         case "stage":
             for name in options.names:
                 STAGES[name](warehouse, settings)
+        case "revalue":
+            corrections = read_files(spark, options.corrections, RATE_CORRECTION).rows
+            _deliver(revalue(warehouse, corrections, settings).orderBy("year_month"), options)
+        case "publish":
+            for name in options.names:
+                if name == "tables":
+                    publish_tables(warehouse)
+                else:
+                    publish_dashboard(warehouse, settings, name)
         case "report":
-            _deliver(REPORTS[options.name](StoredModel(warehouse, settings)), options)
+            _deliver(_in_display_order(options.name, StoredModel(warehouse, settings)), options)
         case "sql":
             warehouse.create_views()
             _deliver(spark.sql(options.statement), options)
-        case "compact":
-            for name in options.tables:
-                warehouse[name].compact()
         case "invalidate":
             for name in options.tables:
-                warehouse[name].invalidate()
-        case "leftovers":
-            for name in LAYOUTS:
-                for path in warehouse[name].leftovers(options.keep_versions):
-                    print(path)
+                warehouse[name].set_marks({})
     return 0
 
 
+def _in_display_order(name: str, model: StoredModel) -> DataFrame:
+    """A report sorted as its dashboard shows it, or else by its columns from left to right."""
+    rows = REPORTS[name](model)
+    panels = {panel.name: panel for panel in chain(*DASHBOARDS.values())}
+    return rows.orderBy(*(panels[name].order() if name in panels else rows.columns))
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.to:
         rows.write.parquet(options.to)
@@ -83,25 +101,26 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", "take what is new in the landing zone through to the marts")
     ingest = command("ingest", "take what is new in the landing zone into bronze only")
     ingest.add_argument("--reload", action="store_true", help="replace bronze, without streaming")
-    for reader in (load, ingest):
+    drops = command("ingest-drops", "take files without declared schemas into typed bronze tables")
+    for reader in (load, ingest, drops):
         reader.add_argument("--landing", required=True, help="folder that the exports land in")
 
     stage = command("stage", "run single stages from the stored tables")
     stage.add_argument("names", nargs="+", choices=STAGES)
 
+    publish = command("publish", "name the tables in Spark's catalog, or write a dashboard")
+    publish.add_argument("names", nargs="+", choices=["tables", *DASHBOARDS])
+
+    rates = command("revalue", "apply corrected exchange rates and show the change per month")
+    rates.add_argument("--corrections", required=True, help="folder of currency exports in CSV")
     report = command("report", "run a report or check on the stored tables")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     sql = command("sql", "run a SQL query in which every stored table is a view")
     sql.add_argument("statement")
-    for question in (report, sql):
+    for question in (rates, report, sql):
         question.add_argument("--rows", type=int, default=50, help="how many rows to print")
         question.add_argument("--to", help="write all rows as Parquet to this new folder instead")
 
-    compact = command("compact", "merge the folders that loads have added to tables")
     invalidate = command("invalidate", "have the next load build tables afresh from their inputs")
-    for upkeep in (compact, invalidate):
-        upkeep.add_argument("tables", nargs="+", choices=LAYOUTS, metavar="table")
-
-    leftovers = command("leftovers", "list the folders that a retention job may delete")
-    leftovers.add_argument("--keep-versions", type=int, default=30)
+    invalidate.add_argument("tables", nargs="+", choices=LAYOUTS, metavar="table")
     return parser

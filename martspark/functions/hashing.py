@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martspark.functions.text import quoted, sql_text
+
 
 def record_hash(columns: Iterable[str]) -> Column:
     """Hex SHA-256 of the non-null values joined by ``|``.
@@ -14,7 +16,7 @@ def record_hash(columns: Iterable[str]) -> Column:
     It is the published fingerprint, but it cannot tell which column a value stands in:
     ``(a, null)`` and ``(null, a)`` hash alike. ``content_key`` tells those apart.
     """
-    values = ", ".join(f"cast(`{name}` AS string)" for name in columns)
+    values = ", ".join(f"cast({quoted(name)} AS string)" for name in columns)
     return F.expr(f"sha2(concat_ws('|', {values}), 256)")
 
 
@@ -24,5 +26,7 @@ def content_key(columns: Iterable[str]) -> Column:
     Neither the order of the columns nor an additional null column changes it, so a record keeps
     its key when its table gains columns.
     """
-    values = ", ".join(f"nvl2(`{name}`, '{name}', NULL), `{name}`" for name in sorted(columns))
+    values = ", ".join(
+        f"nvl2({quoted(name)}, {sql_text(name)}, NULL), {quoted(name)}" for name in sorted(columns)
+    )
     return F.expr(f"xxhash64({values})")

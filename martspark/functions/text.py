@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 
 def sql_text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a SQL string literal, in which Spark substitutes no variables."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return "'" + escaped.replace("${", "$\\{") + "'"
+
+
+def quoted(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def sql_list(values: Iterable[str]) -> str:

@@ -4,70 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martspark.functions.text import sql_list
 from martspark.plans.fact import with_customer
 from martspark.plans.marts import customer_months
+from martspark.plans.orders import BUCKET
 from martspark.plans.transactions import LineCleaner
 from martspark.runtime import scratch_folder
 from martspark.settings import Settings
-from martspark.sources.tables import Marks, Table
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where and how a table is stored."""
-
-    area: str
-    partition_by: str | None = None
-    cluster_by: tuple[str, ...] = ()
+from martspark.sources.datasets import SOURCES, UPDATE_FEEDS
+from martspark.sources.tables import BATCH_NUMBER, FOLDER, Layout, Marks, Table, folders_of
 
+_PLAIN, _NUMBERED = Layout(), Layout(numbered=True)
 
 LAYOUTS = {
-    "bronze_customers": Layout("bronze"),
-    "bronze_products": Layout("bronze"),
-    "bronze_regions": Layout("bronze"),
-    "bronze_sales_reps": Layout("bronze"),
-    "bronze_currencies": Layout("bronze"),
-    "bronze_orders": Layout("bronze"),
-    "bronze_transactions": Layout("bronze", "dt"),
-    "bronze_order_log": Layout("bronze"),
-    "bronze_customer_log": Layout("bronze"),
-    "bronze_branch_lines": Layout("bronze"),
-    "bronze_column_types": Layout("bronze"),
-    "silver_customers": Layout("silver"),
-    "silver_products": Layout("silver"),
-    "silver_exchange_rates": Layout("silver"),
-    "silver_orders": Layout("silver", "order_month"),
-    "silver_transactions": Layout("silver", "sale_month"),
-    "silver_quarantine": Layout("silver", "provisional"),
-    "gold_dim_date": Layout("gold"),
-    "gold_dim_region": Layout("gold"),
-    "gold_dim_sales_rep": Layout("gold"),
-    "gold_dim_customer": Layout("gold"),
-    "gold_dim_product": Layout("gold"),
-    "gold_customer_history": Layout("gold"),
-    # A date filter skips months, and a customer filter skips most of each month. The unique key
-    # comes last, so that a dominant customer's range is cut into files like any other.
-    "gold_fact_sales": Layout("gold", "sale_month", ("customer_key", "date_key", "sales_key")),
-    "quality_audit": Layout("gold"),
-    "mart_revenue_daily": Layout("gold", "sale_month"),
-    "mart_customer_monthly": Layout("gold"),
-    "mart_customer_segmentation": Layout("gold"),
-    "mart_product": Layout("gold"),
-    "mart_budget_monthly": Layout("gold"),
-    "mart_live_revenue": Layout("gold"),
+    "bronze_customers": _NUMBERED,
+    "bronze_products": _NUMBERED,
+    "bronze_regions": _NUMBERED,
+    "bronze_sales_reps": _NUMBERED,
+    "bronze_currencies": _NUMBERED,
+    "bronze_orders": Layout((), ("order_id",), numbered=True),
+    "bronze_transactions": Layout(("dt",), ("transaction_id",), numbered=True),
+    "bronze_order_log": Layout((), ("order_id",), numbered=True),
+    "bronze_customer_log": Layout((), ("customer_id",), numbered=True),
+    "bronze_branch_lines": _PLAIN,
+    "bronze_type_evidence": _NUMBERED,
+    "bronze_column_types": _PLAIN,
+    "silver_customers": _PLAIN,
+    "silver_products": _PLAIN,
+    "silver_exchange_rates": _PLAIN,
+    "silver_rate_corrections": _PLAIN,
+    "silver_orders": Layout(("order_month", BUCKET), ("order_id",)),
+    "silver_transactions": Layout(("transaction_date",), ("transaction_id",), numbered=True),
+    "silver_changed_days": _PLAIN,
+    "silver_quarantine": Layout(("provisional",)),
+    "gold_dim_date": _PLAIN,
+    "gold_dim_region": _PLAIN,
+    "gold_dim_sales_rep": _PLAIN,
+    "gold_dim_customer": _PLAIN,
+    "gold_dim_product": _PLAIN,
+    "gold_changed_customers": _PLAIN,
+    "gold_changed_products": _PLAIN,
+    "gold_customer_history": _PLAIN,
+    # A date filter skips days, and a customer filter skips most of each day. The unique key comes
+    # last, so that a dominant customer's range is cut into files like any other.
+    "gold_fact_sales": Layout(("date_key",), ("customer_key", "sales_key")),
+    "gold_changed_days": _PLAIN,
+    "quality_audit": _PLAIN,
+    "quality_rival_lines": _PLAIN,
+    "mart_revenue_daily": Layout(("date_key",)),
+    "mart_customer_monthly": _PLAIN,
+    "mart_customer_segmentation": _PLAIN,
+    "mart_product": _PLAIN,
+    "mart_budget_monthly": _PLAIN,
+    "mart_live_revenue": _PLAIN,
+    **{f"staging_{dataset.name}": _PLAIN for dataset in (*SOURCES, *UPDATE_FEEDS)},
+    **{f"bronze_typed_{dataset.name}": _PLAIN for dataset in SOURCES},
+    **{f"bronze_{dataset.name}_deliveries": _PLAIN for dataset in SOURCES if dataset.undated},
+}
+
+# The tables that later stages follow by day, and where the days that an update touches are noted.
+_CHANGED_DAYS = {
+    "silver_transactions": "silver_changed_days",
+    "gold_fact_sales": "gold_changed_days",
 }
 
 
 class Warehouse:
-    """The bronze, silver and gold areas under one path. They come into being on first write."""
+    """The bronze, silver and gold areas under one path. They come into being on first write.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Open it ``read_only`` wherever another process may be loading it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, read_only: bool = False) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._read_only = read_only
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -77,9 +92,11 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            layout = LAYOUTS[name]
-            path = f"{self.path}/{layout.area}/{name.removeprefix(f'{layout.area}_')}"
-            self._tables[name] = Table(self.spark, path, layout.partition_by, layout.cluster_by)
+            in_gold = name.startswith(("mart_", "quality_"))
+            path = f"{self.path}/{f'gold/{name}' if in_gold else name.replace('_', '/', 1)}"
+            announce = partial(self._note_days, name) if name in _CHANGED_DAYS else None
+            table = Table(self.spark, path, LAYOUTS[name], announce, self._read_only)
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
     def checkpoint(self, stream: str) -> str:
@@ -88,7 +105,12 @@ class Warehouse:
 
     def versions(self, *names: str) -> dict[str, int]:
         """The current version of each table, to be stored as marks of a table built from them."""
-        return {name: self[name].current.version for name in names}
+        return {name: self[name].state.version for name in names}
+
+    def changed_days(self, name: str, since: int) -> list[str]:
+        """The day folders of silver's lines or of the fact that updates after ``since`` touched."""
+        days = self[_CHANGED_DAYS[name]].read()
+        return folders_of(days.where(f"{BATCH_NUMBER} > {since}"))
 
     def create_views(self) -> None:
         """Make every stored table, as it is now, a temporary view for SQL under its name."""
@@ -101,14 +123,34 @@ class Warehouse:
         if not self[name].reflects(inputs):
             self[name].replace(build(), inputs)
 
+    def refresh_list(self, name: str, inputs: Marks, build: Callable[[], DataFrame]) -> None:
+        """Like ``refresh`` for a list of distinct rows, which keeps its version if none differs.
+
+        Much is built anew when such a list changes, so a repeated delivery must not count as that.
+        """
+        table = self[name]
+        if table.reflects(inputs):
+            return
+        rows = build()
+        if table.exists:
+            sides = rows.unionByName(table.read()).groupBy(*rows.columns).count()
+            if sides.where("count = 1").isEmpty():
+                table.set_marks(inputs)
+                return
+        table.replace(rows, inputs)
+
+    def _note_days(self, name: str, version: int, folders: list[str]) -> None:
+        days = f"explode(array({sql_list(folders)})) AS {FOLDER}"
+        self[_CHANGED_DAYS[name]].append(self.spark.sql(f"SELECT {version} {BATCH_NUMBER}, {days}"))
+
 
-def _stored(name: str) -> cached_property:
-    return cached_property(lambda model: model.warehouse[name].read())
+def _stored(name: str) -> property:
+    return property(lambda model: model.warehouse[name].read())
 
 
 @dataclass(frozen=True)
 class StoredModel:
-    """The ``SalesModel`` of a warehouse. Each table is pinned to its state at first use."""
+    """The ``SalesModel`` of a warehouse. Make a new one after a load."""
 
     warehouse: Warehouse
     settings: Settings

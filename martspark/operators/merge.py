@@ -1,37 +1,55 @@
 """Upserts into stored tables.
 
-Each of them first scans the key columns alone to find the folders that hold an affected key. Only
-such folders are read in full or rewritten, and new rows go to new folders. Keys must not be null,
-and the first should be the most selective. Each upsert takes effect at once or not at all, and can
-be repeated without changing the table's rows.
+Each of them first looks for the partitions that hold an affected key, reading only key columns and
+only where Parquet's statistics overlap the range of those keys. Only such partitions are rewritten,
+and new rows are added as new files. Keys must not be null, and the first should be the most
+selective. Each upsert can be repeated without changing the table's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import lookup, stack
-from martspark.operators.profile import differences
-from martspark.runtime import cached, concurrently, materialize, measured
+from martspark.runtime import cached, measured
 from martspark.sources.tables import FOLDER, Marks, Table, folders_of
 
 
+def key_range(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``key`` of ``rows`` and that a Parquet scan can skip by."""
+    low, high, has_null = rows.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    return F.col(key).between(F.lit(low), F.lit(high)) | (F.isnull(key) & F.lit(bool(has_null)))
+
+
 def folders_holding(table: Table, rows: DataFrame, key: str) -> list[str]:
-    """The folders of ``table`` in which a ``key`` of ``rows`` occurs."""
-    return folders_of(lookup(table.read(locate=True), rows.select(key), key, "left_semi"))
+    """The partition folders of ``table`` in which a ``key`` of ``rows`` occurs."""
+    near = table.read(locate=True).where(key_range(rows, key))
+    return folders_of(lookup(near, rows.select(key), key, "left_semi"))
 
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Append those of ``rows``, one per key, whose key is not stored; return the new folders."""
+def append_new(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    marks: Marks | None = None,
+    near: str | None = None,
+) -> None:
+    """Append those of ``rows``, one per key, whose key is not stored.
+
+    Where the keys are hashes, ``near`` names a column that equal keys share and by which the search
+    can skip files.
+    """
     if not table.exists:
-        return table.append(rows)
+        table.replace(rows, marks)
+        return
     with measured(rows):
-        stored = table.read(folders_holding(table, rows, keys[0])).select(*keys)
-        return table.append(rows.join(stored, list(keys), "left_anti"))
+        stored = table.read().where(key_range(rows, near or keys[0])).select(*keys)
+        held = lookup(stored, rows.select(keys[0]), keys[0], "left_semi")
+        table.append(rows.join(held, list(keys), "left_anti"), marks)
 
 
 def merge_best(
@@ -51,14 +69,18 @@ def merge_best(
         table.replace(rows, marks)
         return
 
-    def contests(folders: list[str] | None, terms: Sequence[str]) -> DataFrame:
+    def contests(stored: DataFrame, terms: Sequence[str]) -> DataFrame:
         standing = f"struct({', '.join(terms)})"
-        held = table.read(folders, locate=True).selectExpr(*keys, FOLDER, f"{standing} AS _held")
+        held = stored.selectExpr(*keys, FOLDER, f"{standing} AS _held")
         return held.join(rows.selectExpr(*keys, f"{standing} AS _offered"), list(keys))
 
-    with measured(rows), cached(contests(None, rank[:1])) as known:
+    located = table.read(locate=True)
+    with (
+        measured(rows),
+        cached(contests(located.where(key_range(rows, keys[0])), rank[:1])) as known,
+    ):
         undecided = folders_of(known.where("_offered >= _held"))
-        won = contests(undecided, rank).where("_offered > _held")
+        won = contests(table.read(undecided, locate=True), rank).where("_offered > _held")
         with cached(won.select(*keys, FOLDER)) as beaten:
             stale = folders_of(beaten)
             losers = known.join(beaten, list(keys), "left_anti")
@@ -105,28 +127,25 @@ def rederive(
     """Keep ``target`` equal to ``derive(source)`` by redoing only the keys in ``changed``.
 
     ``derive`` must treat each key on its own. It sees all source rows of a changed key, so a late
-    row may overturn any earlier result.
+    row may overturn any earlier result. Keys whose result is the same as before are not written.
     """
     if not target.exists:
         target.replace(derive(source.read()), marks)
         return
     with measured(changed.select(key).distinct()) as keys:
-        searches = (partial(folders_holding, table, keys, key) for table in (source, target))
-        inputs, stale = concurrently(target.spark, *searches)
-        redone = derive(lookup(source.read(inputs), keys, key, "left_semi"))
-        _rewrite(target, stale, keys, redone, marks)
-
-
-def synchronize(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make the table equal to ``wanted``, and return the ``differences`` that this took.
-
-    Only the first key must not be null. ``wanted`` is read twice, so it should be stored data.
-    """
-    measures = [name for name in wanted.columns if name not in keys]
-    changes = materialize(differences(table.read(), wanted, keys, measures))
-    touched = changes.select(keys[0]).distinct()
-    replace_keys(table, touched, keys[0], lookup(wanted, touched, keys[0], "left_semi"))
-    return changes
+        near = key_range(keys, key)
+        related = lookup(source.read().where(near), keys, key, "left_semi")
+        held = lookup(target.read(locate=True).where(near), keys, key, "left_semi")
+        with cached(derive(related)) as redone, cached(_differing(held, redone, key)) as differing:
+            rows = lookup(redone, differing.select(key), key, "left_semi")
+            _rewrite(target, folders_of(differing), differing.select(key), rows, marks)
+
+
+def _differing(held: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The keys of the rows that only one side has, with the ``_folder`` of those that are held."""
+    sides = stack(held.select(FOLDER, *wanted.columns), wanted).groupBy(*wanted.columns)
+    unmatched = sides.count().where("count = 1").select(key).distinct()
+    return unmatched.join(held.select(key, FOLDER), key, "left")
 
 
 def _rewrite(

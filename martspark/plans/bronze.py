@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.hashing import content_key, record_hash
+from martspark.functions.text import quoted
 from martspark.operators.joins import side_by_side
 from martspark.sources.datasets import Dataset
 
@@ -29,7 +31,8 @@ def new_batch_id() -> str:
 
 def payload_columns(received: DataFrame) -> list[str]:
     """What the files said, as opposed to where they lay. Added columns are part of it."""
-    return [name for name in received.columns if name not in ("dt", "_source_file")]
+    origin = ("dt", "_source_file", "_delivered_at")
+    return [name for name in received.columns if name not in origin]
 
 
 def first_copies(received: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def first_copies(received: DataFrame) -> DataFrame:
     As an aggregation it lets Spark move a later join with a few keys ahead of the shuffle. The
     hash in front speeds up the sort that Spark needs if the source file is asked for.
     """
-    payload = payload_columns(received)
+    payload = list(map(quoted, payload_columns(received)))
     origin = ["max(_source_file) AS _source_file"]
     if "dt" in received.columns:
         first_file = f"max_by(_source_file, struct({EARLIEST}, _source_file)) AS _source_file"
@@ -47,11 +50,16 @@ def first_copies(received: DataFrame) -> DataFrame:
     return copies.agg(*map(F.expr, origin)).drop("_hash")
 
 
-def stamp(received: DataFrame, dataset: Dataset, batch_id: str) -> DataFrame:
-    """Add the fingerprints and the lineage that every bronze row carries."""
+def stamp(
+    received: DataFrame, dataset: Dataset, batch_id: str, hashed: Sequence[str] = ()
+) -> DataFrame:
+    """Add the fingerprints and the lineage that every bronze row carries.
+
+    The record hash covers the columns ``hashed``, by default the dataset's own.
+    """
     return received.withColumns(
         {
-            "_record_hash": record_hash(dataset.columns),
+            "_record_hash": record_hash(hashed or dataset.columns),
             "_content_key": content_key(payload_columns(received)),
             "_is_update": F.lit(dataset.is_update),
             "_source_system": F.lit(SOURCE_SYSTEM),

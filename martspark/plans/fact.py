@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_key
 from martspark.functions.money import cents
-from martspark.operators.joins import END, START, attach, in_force
+from martspark.operators.joins import END, START, attach, in_force, stack
+from martspark.plans.dimensions import current
 from martspark.plans.model import Dimensions
 from martspark.plans.transactions import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
 
@@ -37,7 +36,6 @@ FACT_COLUMNS = (
     "transaction_date",
     "_ingestion_timestamp AS created_timestamp",
     "_ingestion_timestamp AS updated_timestamp",
-    "sale_month",
 )
 
 _ALWAYS = "DATE '0001-01-01'"
@@ -96,6 +94,37 @@ def customer_spans(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.groupBy("customer_id", "customer_key").agg(since)
 
 
+def customer_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The known customers whose span differs between two states of the dimension, and from when.
+
+    The fact stores no attribute of a customer, so nothing else about them matters to it.
+    """
+    before = customer_spans(old).selectExpr("customer_id", "customer_since AS before")
+    both = customer_spans(new).join(before, "customer_id").where("NOT customer_since <=> before")
+    return both.selectExpr("customer_id", f"least(customer_since, before) AS {START}")
+
+
+def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The periods in which a known product's cost differs, and the products ``recategorized``."""
+    before = cost_periods(old).selectExpr("product_id", f"struct({START}, {END}, unit_cost) AS was")
+    recosted = (
+        cost_periods(new)
+        .join(before, "product_id")
+        .where("NOT unit_cost <=> was.unit_cost")
+        .selectExpr(
+            "product_id",
+            f"greatest({START}, was.{START}) AS {START}",
+            f"least({END}, was.{END}) AS {END}",
+            "false AS recategorized",
+        )
+        .where(f"{END} IS NULL OR {START} < {END}")
+    )
+    category = ("product_key", "product_category")
+    moved = current(new, *category).subtract(current(old, *category))
+    known = moved.join(old, "product_key", "left_semi")
+    return stack(recosted, known.selectExpr("product_key", "true AS recategorized"))
+
+
 def with_customer(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Add the customer's span, and the flag for a customer that the dimension does not have."""
     return attach(lines, customer_spans(dim_customer), "customer_id", UNKNOWN_CUSTOMER)
@@ -121,7 +150,7 @@ def unmatched_lines(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     return unmatched.selectExpr(*columns, "net_sales_usd", *GAPS)
 
 
-def fact_rows(matched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def fact_rows(matched: DataFrame) -> DataFrame:
     """The fact's columns of matched lines ``with_unit_cost``. Profit takes the unrounded cost."""
     return matched.withColumns(
         {
@@ -129,13 +158,13 @@ def fact_rows(matched: DataFrame, also: Sequence[str] = ()) -> DataFrame:
             "cost_amount": cents("quantity * unit_cost"),
             "profit_amount": cents("net_sales - quantity * unit_cost"),
         }
-    ).selectExpr(*FACT_COLUMNS, *also)
+    ).selectExpr(*FACT_COLUMNS)
 
 
-def fact_sales(silver: DataFrame, dimensions: Dimensions, also: Sequence[str] = ()) -> DataFrame:
-    """One fact row for each silver line that matches the dimensions, with its columns ``also``."""
+def fact_sales(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """One fact row for each silver line that matches the dimensions."""
     matched = matched_lines(with_customer(silver, dimensions.dim_customer), dimensions)
-    return fact_rows(with_unit_cost(matched, dimensions.dim_product), also)
+    return fact_rows(with_unit_cost(matched, dimensions.dim_product))
 
 
 def _with_gaps(lines: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -40,7 +40,6 @@ def revenue_daily(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         "product_category",
         "transaction_status",
         *MEASURES,
-        year_month("transaction_date").alias("sale_month"),
     )
 
 

@@ -92,10 +92,10 @@ PRODUCT_MASTER = Master(
 )
 
 
-def last_delivered(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """For lists without a change date: the most recently ingested record of each key."""
-    keyed = bronze.where(f"{dataset.key} IS NOT NULL")
-    return keep_best(keyed, [dataset.key], ["_ingestion_timestamp", *dataset.columns[1:]])
+def last_delivered(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
+    """For lists without a change date: the record of each key whose file was modified last."""
+    keyed = deliveries.where(f"{dataset.key} IS NOT NULL").select(*dataset.columns, "_delivered_at")
+    return keep_best(keyed, [dataset.key], ["_delivered_at", *dataset.columns[1:]])
 
 
 def exchange_rates(currencies: DataFrame) -> DataFrame:
@@ -107,6 +107,18 @@ def exchange_rates(currencies: DataFrame) -> DataFrame:
     )
 
 
+def rate_corrections(export: DataFrame) -> DataFrame:
+    """Per currency of a later export the positive rate with the latest date, then the greatest."""
+    usable = exchange_rates(export).where("currency_code IS NOT NULL AND exchange_rate_to_usd > 0")
+    rank = ["effective_date", "exchange_rate_to_usd", "currency_name"]
+    return keep_best(usable, [CURRENCY.key], rank)
+
+
+def corrected_rates(rates: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections, whatever their dates, and the rates of all other currencies."""
+    return rates.join(corrections, CURRENCY.key, "left_anti").unionByName(corrections)
+
+
 def known_rates(rates: DataFrame) -> DataFrame:
     """``currency`` and ``fx_rate`` of the currencies that have a rate."""
     listed = rates.selectExpr("currency_code AS currency", "exchange_rate_to_usd AS fx_rate")

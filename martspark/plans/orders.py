@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import year_month
@@ -13,15 +13,23 @@ from martspark.plans.bronze import STAMPS
 from martspark.plans.masters import in_usd
 from martspark.sources.datasets import ORDER
 
+BUCKET = "_order_bucket"
+_IDS_PER_BUCKET, _BUCKETS = 2**20, 1024
+
 # Files outside a day's folder have no delivery day, so among them the time of ingest decides.
 _NEWEST = ("dt", "if(dt IS NULL, _ingestion_timestamp, NULL)", *ORDER.columns[1:])
 
 
+def order_bucket() -> Column:
+    """The folder of an order in its month. Neighbouring ids share one, so a load touches few."""
+    return F.expr(f"int(pmod({ORDER.key} DIV {_IDS_PER_BUCKET}, {_BUCKETS}))")
+
+
 def newest_headers(bronze: DataFrame, rates: DataFrame) -> DataFrame:
     """The last delivered header of each order that has a readable, non-negative total.
 
     ``bronze`` must hold each payload once, under the day of its first delivery; otherwise an old
-    header that is sent again would displace a newer one. ``order_month`` is the partition label.
+    header that is sent again would displace a newer one. Month and bucket are its partition.
     """
     total = decimal_number("total_amount")
     headers = bronze.selectExpr(*ORDER.columns, "dt", *STAMPS).where(f"{ORDER.key} IS NOT NULL")
@@ -37,4 +45,5 @@ def newest_headers(bronze: DataFrame, rates: DataFrame) -> DataFrame:
         in_usd(typed, rates, total_amount_usd="total_amount")
         .drop("fx_rate")
         .withColumn("order_month", F.coalesce(year_month("order_date"), F.lit("unknown")))
+        .withColumn(BUCKET, order_bucket())
     )

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martspark.functions.dates import year_month
 from martspark.functions.parsing import decimal_number, strict_date
 from martspark.functions.text import normal_code, sql_list, translate_code
 from martspark.operators.dedup import keep_best
@@ -20,6 +19,14 @@ from martspark.sources.fields import RESCUED
 
 NUMBERS = ("quantity", "unit_price", "discount", "tax", "gross_amount", "net_amount")
 
+# The converted amounts of a silver line, and the amounts in its own currency that they come from.
+USD_AMOUNTS = {
+    "net_sales_usd": "net_amount",
+    "gross_amount_usd": "gross_amount",
+    "discount_usd": "discount",
+    "tax_usd": "tax",
+}
+
 # The accepted statuses in normal form, and how silver spells them.
 STATUSES = {"COMPLETED": "Completed", "RETURNED": "Returned"}
 
@@ -111,22 +118,11 @@ class LineCleaner:
         return line_rules(self.settings).judge(lines)
 
     def accepted(self, judged: DataFrame) -> DataFrame:
-        """Silver rows: the best valid line of each id, in USD, labelled with its ``sale_month``."""
+        """Silver rows: the best valid line of each id, in USD."""
         valid = valid_rows(judged).drop(UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)
-        converted = in_usd(
-            keep_best(valid, [TRANSACTION.key], LINE_RANK),
-            self.rates,
-            net_sales_usd="net_amount",
-            gross_amount_usd="gross_amount",
-            discount_usd="discount",
-            tax_usd="tax",
-        )
-        return converted.withColumns(
-            {
-                "transaction_status": translate_code("transaction_status", STATUSES.items()),
-                "sale_month": year_month("transaction_date"),
-            }
-        )
+        best = keep_best(valid, [TRANSACTION.key], LINE_RANK)
+        status = translate_code("transaction_status", STATUSES.items())
+        return in_usd(best, self.rates, **USD_AMOUNTS).withColumn("transaction_status", status)
 
     def rejected(self, judged: DataFrame) -> DataFrame:
         """Quarantine rows: each invalid payload once, as JSON, with its reasons and lineage.

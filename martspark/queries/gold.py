@@ -79,7 +79,7 @@ def gold_fact_sales(spark: SparkSession, folder: str, settings: Settings = DEFAU
     """Upsert the sales fact: clean lines with their dimension keys, cost and profit."""
     model, table = ExportModel(spark, folder, settings), Warehouse.scratch(spark)["gold_fact_sales"]
     replace_keys(table, model.lines, "transaction_id", model.fact)
-    return table.read().drop("created_timestamp", "updated_timestamp", "sale_month")
+    return table.read().drop("created_timestamp", "updated_timestamp")
 
 
 def fact_clustered_layout(

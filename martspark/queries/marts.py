@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martspark.jobs.bronze import ingest_exports
+from martspark.jobs.gold import run_fact
+from martspark.jobs.marts import refresh_revenue_daily
+from martspark.jobs.silver import clean_masters, update_lines
 from martspark.jobs.warehouse import Warehouse
-from martspark.operators.merge import synchronize
 from martspark.plans import marts
 from martspark.plans.views import ExportModel
 from martspark.queries import DEFAULTS, PREVIOUS_LOAD
-from martspark.runtime import concurrently, materialize
 from martspark.settings import Settings
+from martspark.sources.datasets import (
+    CURRENCY,
+    CUSTOMER,
+    PRODUCT,
+    REGION,
+    SALES_REP,
+    TRANSACTION,
+    Dataset,
+)
 
 
 def mart_revenue_daily(
@@ -21,7 +31,7 @@ def mart_revenue_daily(
 ) -> DataFrame:
     """Store revenue per day, region, product category and status."""
     model = ExportModel(spark, folder, settings)
-    return _stored("mart_revenue_daily", marts.revenue_daily(model.fact, model)).drop("sale_month")
+    return _stored("mart_revenue_daily", marts.revenue_daily(model.fact, model))
 
 
 def mart_customer_monthly(
@@ -53,15 +63,17 @@ def mart_incremental_refresh(
     previous_load: date = PREVIOUS_LOAD,
 ) -> DataFrame:
     """Bring the daily revenue mart of ``previous_load`` up to date; list the rows that change."""
-    now = ExportModel(spark, folder, settings)
-    then = now.at_first_load(previous_load)
-    mart = Warehouse.scratch(spark)["mart_revenue_daily"]
-    _, wanted = concurrently(
-        spark,
-        partial(mart.replace, marts.revenue_daily(then.fact, then)),
-        partial(materialize, marts.revenue_daily(now.fact, now)),
-    )
-    changes = synchronize(mart, wanted, marts.DAILY_GRAIN)
+    warehouse, now = Warehouse.scratch(spark), ExportModel(spark, folder, settings)
+
+    def load(model: ExportModel, after: date | None, *sources: Dataset) -> DataFrame:
+        ingest_exports(warehouse, model, after, (TRANSACTION, CUSTOMER, PRODUCT, *sources))
+        clean_masters(warehouse)
+        update_lines(warehouse, model.settings)
+        run_fact(warehouse, model.settings)
+        return refresh_revenue_daily(warehouse, model.settings)
+
+    load(now.at_first_load(previous_load), None, REGION, SALES_REP, CURRENCY)
+    changes = load(now, previous_load)
     shown = [
         f"{side}.{measure} AS {side}_{measure}"
         for measure in ("revenue_usd", "profit_usd", "line_items")

@@ -17,6 +17,14 @@ from martspark.reports import customers, estimates, revenue
 from martspark.sources.datasets import SOURCES
 
 
+def revenue_reconciliation(model: StoredModel) -> DataFrame:
+    """Bronze revenue against silver and the quarantine, all measured anew."""
+    lines = model.bronze_lines
+    rivals = audit.sharing_an_id(lines, audit.repeated_ids(lines))
+    figures = audit.stored_figures(model, audit.source_totals(lines, model), rivals)
+    return audit.reconciliation(figures)
+
+
 def latest_runs(model: StoredModel) -> DataFrame:
     """The most recent records of the audit trail."""
     return trail.latest_runs(model.warehouse)
@@ -81,7 +89,7 @@ REPORTS: dict[str, Callable[[StoredModel], DataFrame]] = {
         rejects.missing_master_records,
         orders.order_integrity_check,
         orders.order_line_reconciliation,
-        audit.revenue_reconciliation,
+        revenue_reconciliation,
         latest_runs,
         batch_history,
         bronze_profile,

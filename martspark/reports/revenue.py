@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -17,19 +19,19 @@ from martspark.plans.model import SalesModel
 
 def revenue_kpi_cards(model: SalesModel) -> DataFrame:
     """Headline figures of the latest complete month with sales, and growth on the month before."""
-    complete = model.fact.where(f"transaction_date < DATE '{model.settings.running_month}'")
-    months = _by_month(complete).agg(
+    running = model.settings.running_month
+    complete = model.sales.where(f"transaction_date < DATE '{running}'")
+    month = (complete.agg(F.max("transaction_date")).first()[0] or running).replace(day=1)
+    since = (month - timedelta(days=1)).replace(day=1)
+    days = f"date_key >= {since:%Y%m%d} AND date_key < {running:%Y%m%d}"
+    months = _by_month(model.fact.where(days)).agg(
         F.sum("net_sales").alias("revenue"),
         dollars("sum(profit_amount)").alias("profit"),
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_key").alias("total_customers"),
     )
-    latest = (
-        months.selectExpr("*", "lag(struct(month, revenue)) OVER (ORDER BY month) AS prior")
-        .selectExpr("*", "if(prior.month = add_months(month, -1), prior.revenue, NULL) AS before")
-        .orderBy(F.desc("month"))
-        .limit(1)
-    )
+    both = months.selectExpr("*", "lag(revenue) OVER (ORDER BY month) AS before")
+    latest = both.where(f"month = DATE '{month}'")
     return latest.select(
         year_month("month").alias("year_month"),
         dollars("revenue").alias("total_revenue"),

@@ -33,18 +33,12 @@ def build_session(
     spark = builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
     if _is_local(spark):
         _set_default(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return spark
-
-
-def expect_many_folders(spark: SparkSession) -> None:
-    """Suit two options to tables with a folder per day, unless the session has set them.
-
-    By default Spark starts a task for each folder that it lists, which takes ten times as long as
-    the listing, and leaves the writing of hundreds of small folders to a single task.
-    """
+    # Tables have a folder per day. By default Spark starts a task for each folder that it lists,
+    # and leaves the writing of hundreds of small folders to a single task.
     cores = max(spark.sparkContext.defaultParallelism, 8)
     _set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-    _set_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
+    _set_default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -21,6 +21,7 @@ class Dataset:
         file_format: ``csv`` with a header line, or ``json`` with one object per line.
         daily: files arrive in ``dt=yyyy-MM-dd`` folders, and rows carry that day as ``dt``.
         is_update: a change feed, which may be absent and is folded into its master's table.
+        undated: a short list without change dates, in which the last delivered record counts.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Dataset:
     file_format: str = "csv"
     daily: bool = False
     is_update: bool = False
+    undated: bool = False
 
     @property
     def key(self) -> str:
@@ -93,6 +95,7 @@ REGION = Dataset(
     table="bronze_regions",
     columns=("region_id", "region_name", "country", "state", "territory"),
     file_format="json",
+    undated=True,
 )
 SALES_REP = Dataset(
     name="sales_rep",
@@ -107,6 +110,7 @@ SALES_REP = Dataset(
         "hire_date",
         "status",
     ),
+    undated=True,
 )
 CURRENCY = Dataset(
     name="currency",
@@ -114,6 +118,7 @@ CURRENCY = Dataset(
     export="erp_currencies",
     table="bronze_currencies",
     columns=("currency_code", "currency_name", "exchange_rate_to_usd", "effective_date"),
+    undated=True,
 )
 ORDER = Dataset(
     name="order",
@@ -172,6 +177,7 @@ PRODUCT_UPDATE = replace(
     export="erp_product_updates",
     is_update=True,
 )
+RATE_CORRECTION = replace(CURRENCY, name="rate_correction", export="erp_rate_corrections")
 
 SOURCES = (CUSTOMER, PRODUCT, REGION, SALES_REP, CURRENCY, ORDER, TRANSACTION)
 UPDATE_FEEDS = (CUSTOMER_UPDATE, PRODUCT_UPDATE)

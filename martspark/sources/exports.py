@@ -7,11 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from martspark.functions.text import sql_text
 from martspark.sources.datasets import WHOLE_NUMBER_COLUMNS, Dataset
-from martspark.sources.folders import Folder
-
-# An eighth of what Spark gives a single task to read, so no key of such an export can swamp one.
-SMALL_EXPORT_BYTES = 16 * 2**20
-_SMALL_EXPORT_TASKS = 32
 
 _DROPPED_FILES = "landing_files"
 
@@ -22,16 +17,6 @@ def read_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame
     return _as_received(spark.read.schema(dataset.schema).parquet(path), dataset, sql_text(path))
 
 
-def read_for_grouping(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """Like ``read_export``, for a plan that goes on to group the rows by their natural key.
-
-    A small file has too few row groups to occupy all cores, so it takes the shuffle of that
-    grouping first and is cleaned afterwards. A large export is cleaned where it is read, and each
-    task reduces its hot keys before the shuffle.
-    """
-    return _spread_if_small(read_export(spark, folder, dataset), folder, dataset.export)
-
-
 def stream_export(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int
 ) -> DataFrame:
@@ -40,9 +25,10 @@ def stream_export(
     return _as_received(rows, dataset, "_metadata.file_path")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every unseen file. By default Spark skips those over a week old."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,18 +37,6 @@ def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{_DROPPED_FILES}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_dropped_files``, but on all cores even if the table is small."""
-    return _spread_if_small(read_dropped_files(spark, folder), folder, _DROPPED_FILES)
-
-
-def _spread_if_small(rows: DataFrame, folder: str, export: str) -> DataFrame:
-    spark, key = rows.sparkSession, rows.columns[0]
-    if not Folder(spark, folder).is_smaller(f"{export}.parquet", SMALL_EXPORT_BYTES):
-        return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, _SMALL_EXPORT_TASKS), key)
-
-
 def _as_received(rows: DataFrame, dataset: Dataset, source: str) -> DataFrame:
     payload = [
         name if name in WHOLE_NUMBER_COLUMNS else f"if({name} = '', NULL, {name}) AS {name}"

@@ -6,76 +6,112 @@ has null values and its whole text in ``_rescued_data``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.functions.text import sql_list, sql_text
+from martspark.functions.text import quoted, sql_list, sql_text
 
 RESCUED = "_rescued_data"
+MISFITS = "_rescued_values"
 UNPLACED = "_unplaced_fields"
 
-# A file without a header would turn its first record into columns. These two limits keep a table
-# usable; the fields that they keep from becoming columns are stored as JSON instead.
-MAX_COLUMNS = 500
-_COLUMN_NAME = r"^\p{L}[\p{L}\p{N}_ -]{0,127}\z"
+# The columns that the library itself puts next to a record's fields.
+RESERVED = (
+    *(RESCUED, MISFITS, UNPLACED, "dt", "_source_file", "_source_system", "_delivered_at"),
+    *("_batch_id", "_batch_number", "_ingestion_timestamp", "_record_hash", "_content_key"),
+    *("_is_update", "_hash", "_key", "_line_id"),
+)
 
 # Possessive repeats keep the regex engine from recursing once per character of a long field.
-_CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+CSV_FIELD = f'(?:"{QUOTED_TEXT}"|[^",]*+)'
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++|.'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def csv_fields(line: str) -> Column:
-    """The fields of one CSV line with quotes doubled, or null if it is badly quoted.
+def csv_fields(record: str) -> Column:
+    """The fields of one CSV record with quotes doubled, or null if it is badly quoted."""
+    split = f"regexp_extract_all(concat({record}, ','), r'({CSV_FIELD}),')"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    return F.expr(
+        rf"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+                  WHEN {record} RLIKE r'^{CSV_FIELD}(?:,{CSV_FIELD})*+\z'
+                  THEN transform({split}, field -> if(startswith(field, '"'), {unquoted}, field))
+             END"""
+    )
+
 
-    Well-formed quoting is undone without a parser. Line feeds, which a line cannot hold, replace
-    the commas between fields; then the quotes next to them go, and doubled ones are halved.
+def csv_records(headed: DataFrame, text: str) -> DataFrame:
+    """Replace the column ``text`` by the record of its fields, in rows that have their ``names``.
+
+    A text that is badly quoted, or has another number of fields than there are names, is rescued.
     """
-    separated = rf"""regexp_replace(concat({line}, ','), r'({_CSV_FIELD}),', '$1\n')"""
-    unquoted = rf"""replace(regexp_replace({separated}, r'(?dm)^"(.*)"$', '$1'), '""', '"')"""
-    return F.expr(
-        rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                  WHEN {line} RLIKE r'^{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z'
-                  THEN regexp_extract_all({unquoted}, r'([^\n]*+)\n') END"""
+    fits = "(array_size(values) = array_size(names)) IS TRUE"
+    return headed.withColumn("values", csv_fields(text)).selectExpr(
+        f"* EXCEPT ({text}, values)",
+        f"if({fits}, values, NULL) AS values",
+        f"if({fits}, NULL, {text}) AS {RESCUED}",
     )
 
 
 def json_records(lines: DataFrame, line: str) -> DataFrame:
     """Replace the column ``line`` by the record of the JSON object in it. Blank lines are skipped.
 
-    Spark stops reading after the first value, so the line is parsed as the head of an array, where
-    trailing text is an error. Keys are listed last to first: of a repeated key the last counts.
+    Strings are unescaped, and other values stay as written. Spark's parser would pass numbers
+    through a double and ignore text after the object, so it only vouches for the syntax. Keys are
+    listed last to first: of a repeated key the last counts.
     """
-    array = f"from_json(concat('[', {line}, ',null]'), 'array<map<string,string>>', {_STRICT_JSON})"
-    whole = "if(size(_json) = 2 AND get(_json, 1) IS NULL, get(_json, 0), NULL)"
+    parsed = f"from_json({line}, 'map<string,string>', {_STRICT_JSON})"
+    valid = rf"{line} RLIKE r'^\s*\{{' AND {parsed} IS NOT NULL"
+    text = """CASE WHEN startswith(part, '"') THEN from_json('[' || part || ']', 'array<string>')[0]
+                   WHEN part != 'null' THEN part END"""
+    parts = f"if({valid}, reverse(transform({_json_members(line)}, part -> {text})), NULL)"
     return (
         lines.where(f"trim({line}) != ''")
-        .selectExpr("*", f"{array} AS _json")
+        .selectExpr("*", f"{parts} AS _parts")
         .selectExpr(
-            f"* EXCEPT ({line}, _json)",
-            f"reverse(map_keys({whole})) AS names",
-            f"reverse(map_values({whole})) AS values",
-            f"if({whole} IS NULL, {line}, NULL) AS {RESCUED}",
+            f"* EXCEPT ({line}, _parts)",
+            "filter(_parts, (part, place) -> place % 2 = 1) AS names",
+            "filter(_parts, (part, place) -> place % 2 = 0) AS values",
+            f"if(_parts IS NULL, {line}, NULL) AS {RESCUED}",
         )
     )
 
 
-def added_columns(records: DataFrame, taken: Sequence[str]) -> list[str]:
-    """The ``names`` that can become columns of a table next to ``taken``, in sorted order.
+def _json_members(line: str) -> str:
+    """The keys and values of an object in turn, as written; null if anything follows the object."""
+    blank = r"' \t\r\n'"
+    change = "CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END"
+    ends_part = "seen.depth = 0 OR seen.depth = 1 AND token IN (',', ':', '}')"
+    return f"""aggregate(
+        regexp_extract_all(btrim({line}, {blank}), r'{_JSON_TOKEN}', 0),
+        struct(0 AS depth, 0 AS outside, '' AS part, array('') AS parts),
+        (seen, token) -> struct(
+            seen.depth + {change} AS depth,
+            seen.outside + int(seen.depth <= 0) AS outside,
+            if({ends_part}, '', seen.part || token) AS part,
+            if({ends_part}, seen.parts || array(btrim(seen.part, {blank})), seen.parts) AS parts),
+        seen -> if(seen.outside = 1, array_remove(seen.parts, ''), NULL))"""
 
-    Column names ignore case, so of names that differ only in case the first is chosen.
+
+def usable_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Those of ``names`` that can become columns of a table next to ``taken``.
+
+    Any text will do that is not empty and clashes with no other column. Column names ignore case,
+    so of names that differ only in case the first is chosen.
     """
-    fresh = (
-        records.selectExpr("explode(names) AS name")
-        .distinct()
-        .where(f"name RLIKE r'{_COLUMN_NAME}'")
-        .where(~F.lower("name").isin([name.lower() for name in taken]))
-        .groupBy(F.lower("name"))
-        .agg(F.min("name").alias("name"))
-    )
-    room = max(MAX_COLUMNS - len(taken), 0)
-    return [row.name for row in fresh.orderBy("name").limit(room).collect()]
+    chosen = dict.fromkeys(name.lower() for name in ("", *RESERVED, *taken))
+    for name in names:
+        chosen.setdefault(name.lower(), name)
+    return [name for name in chosen.values() if name]
+
+
+def added_columns(records: DataFrame, taken: Sequence[str]) -> list[str]:
+    """The ``usable_names`` among all ``names`` of the records, in sorted order."""
+    names = records.selectExpr("explode(names)").distinct().collect()
+    return usable_names(sorted(row[0] for row in names), taken)
 
 
 def locate(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,11 +132,11 @@ def spread(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     others = f"filter(arrays_zip(names, values), f -> f.names NOT IN ({sql_list(columns)}))"
     return records.selectExpr(
         "* EXCEPT (names, values, _places, _surplus)",
-        *(f"get(values, _places[{place}]) AS `{name}`" for place, name in enumerate(columns)),
+        *(f"get(values, _places[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)),
         f"if(_surplus, to_json({others}), NULL) AS {UNPLACED}",
     )
 
 
 def blanks_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make empty text null in ``columns``."""
-    return rows.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in columns})
+    return rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in columns})

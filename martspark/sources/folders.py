@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder itself, or ``name`` in it, exists."""
         return self._files.exists(self._at(name))
@@ -29,9 +32,11 @@ class Folder:
         """Whether there is a non-empty file, at any depth, that Spark's readers would not skip."""
         return any(self._file_sizes(folder))
 
-    def is_smaller(self, name: str, size: int) -> bool:
-        """Whether a file, or all data in a folder, is under ``size`` bytes. Lists no further."""
-        return all(total < size for total in accumulate(self._file_sizes(name)))
+    def matching(self, folder: str, patterns: Sequence[str]) -> list[str]:
+        """The sorted paths, relative to ``folder``, whose parts match these glob patterns."""
+        found = self._files.globStatus(self._at("/".join([folder, *patterns]))) or ()
+        paths = (status.getPath().toString() for status in found)
+        return sorted("/".join(path.split("/")[-len(patterns) :]) for path in paths)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -49,16 +54,21 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+    def move(self, name: str, target: str) -> None:
+        """Rename a file or folder. The target must not exist yet."""
+        destination = self._at(target)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination) or not self._files.rename(self._at(name), destination):
+            raise OSError(f"could not move {name} to {target} in {self.path}")
+
+    def merge(self, folder: str, target: str) -> None:
+        """Move the data files of ``folder``, if there are any left, into the folder ``target``."""
+        if not self.exists(target):
+            self.move(folder, target)
+            return
+        for name in self.names(folder):
+            if not name.startswith(("_", ".")):
+                self.move(f"{folder}/{name}", f"{target}/{name}")
 
     def _file_sizes(self, folder: str) -> Iterator[int]:
         for status in self._list(folder):

@@ -1,54 +1,66 @@
-"""Parquet tables that change at once or not at all.
+"""Tables as plain partitioned Parquet folders, which any reader can open by their path.
 
-Plain Spark cannot overwrite a folder that it is reading, and a stopped overwrite leaves half a
-table. So every write goes to a fresh folder, and a small numbered pointer file then lists the
-folders that make up the table::
+Spark cannot overwrite a folder that it is reading, and a stopped overwrite leaves half a table. So
+rows are written beside the table, in ``<table>.work``, and then switched in by renaming folders. A
+stop before the switch leaves the previous table, and one during it is finished on the next use.
 
-    <table>/data/_load=<id>/<partition column>=<value>/*.parquet
-    <table>/pointers/00000003.json
-
-Until the pointer exists, readers see the table as it was. Nothing is ever deleted here;
-``Table.leftovers`` names the folders that a retention job may remove. A table has one writer.
+Nothing is deleted: replaced files stay in ``<table>.work``. A table has one writer.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martspark.runtime import expect_many_folders
+from martspark.functions.text import quoted, sql_list
 from martspark.sources.folders import Folder
 
 FOLDER = "_folder"
+BATCH_NUMBER = "_batch_number"
 Marks = Mapping[str, int | str]
 
-_UNPARTITIONED = "_part"
+_STATE = "_state.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Pointer:
-    """One published state of a table. Version 0 stands for a table that does not exist.
+class Layout:
+    """How a table is stored.
 
     Attributes:
-        version: counts the writes.
-        generation: the version that last replaced all rows.
+        partition_by: columns of dates, numbers or plain labels that get a folder per value.
+        cluster_by: columns by which each file is sorted, so that Parquet's minimum and maximum
+            values let a filter on them skip most of it.
+        numbered: each row carries the ``_batch_number`` of the write that brought it.
+    """
+
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    numbered: bool = False
+
+
+@dataclass(frozen=True)
+class State:
+    """What a job needs to know to pick up a table. Version 0 is a table that does not exist.
+
+    Attributes:
+        version: the number of the last write that changed rows.
+        generation: the number of the last write that replaced all rows.
         fields: the schema, as Spark writes it in JSON.
-        folders: where the rows are, relative to the table's data folder.
-        marks: notes of the writer on which inputs the rows reflect. They change with the rows.
+        marks: notes of the writer on which inputs the rows reflect.
     """
 
     version: int = 0
     generation: int = 0
     fields: list[dict] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
     marks: dict[str, int | str] = field(default_factory=dict)
 
 
@@ -56,81 +68,71 @@ class Table:
     """A stored table.
 
     Args:
-        partition_by: a column of dates, booleans or plain labels that gets a folder per value.
-        cluster_by: columns by which each file is sorted, so that Parquet's minimum and maximum
-            values let a filter on them skip most of it.
+        announce: told the batch number and the partition folders of an update before it happens.
+        read_only: fail instead of finishing a switch, which a running load may be busy with.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
+        layout: Layout = Layout(),
+        announce: Callable[[int, list[str]], None] | None = None,
+        read_only: bool = False,
     ) -> None:
-        expect_many_folders(spark)
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._partition = partition_by or _UNPARTITIONED
-        self._cluster_by = tuple(cluster_by)
-        self._folder = Folder(spark, path)
-        self._latest: Pointer | None = None
-        # Published folders never change, so their listing can be used again.
-        self._scan = lru_cache(maxsize=4)(self._list_files)
+        self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
+        self._announce, self._read_only = announce, read_only
+        parent, _, self._name = self.path.rpartition("/")
+        self._area = Folder(spark, parent or ".")
+        self._pending = f"{self._name}.work/pending"
+        self._lock = RLock()
+        self._scan = lru_cache(maxsize=1)(self._list_files)
 
     @property
-    def current(self) -> Pointer:
-        """The newest published state."""
-        if self._latest is None:
-            names = [name for name in self._folder.names("pointers") if name.endswith(".json")]
-            self._latest = self._pointer(int(names[-1].removesuffix(".json")) if names else 0)
-        while self._folder.exists(_pointer_name(following := self._latest.version + 1)):
-            self._latest = self._pointer(following)
-        return self._latest
+    def state(self) -> State:
+        """The state as of now."""
+        with self._lock:
+            self._finish_switch()
+            if not self._area.exists(f"{self._name}/{_STATE}"):
+                return State()
+            return State(**json.loads(self._area.read_text(f"{self._name}/{_STATE}")))
 
     @property
     def exists(self) -> bool:
-        """Whether anything was published, if only an empty table."""
-        return self.current.version > 0
+        """Whether anything was written, if only an empty table."""
+        return self.state.version > 0
 
     @property
     def columns(self) -> list[str]:
         """The column names; none if the table does not exist."""
-        return [column["name"] for column in self.current.fields]
+        return [column["name"] for column in self.state.fields]
 
     def reflects(self, marks: Marks) -> bool:
         """Whether the table exists and was last written with these marks, among others."""
-        pointer = self.current
-        return pointer.version > 0 and marks.items() <= pointer.marks.items()
+        state = self.state
+        return state.version > 0 and marks.items() <= state.marks.items()
 
     def read(self, folders: Collection[str] | None = None, locate: bool = False) -> DataFrame:
-        """The rows as of now, or those in ``folders``. ``locate`` adds each row's ``_folder``."""
-        pointer = self.current
-        if not pointer.version:
+        """All rows, or those of some partition ``folders``, valid until the next write.
+
+        ``locate`` adds each row's partition folder as ``_folder``.
+        """
+        state = self.state
+        if not state.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        wanted = [f"`{column['name']}`" for column in pointer.fields]
-        if locate:
-            value = f"coalesce(cast({self._partition} AS string), '{_NULL_PARTITION}')"
-            wanted.append(f"concat('_load=', _load, '/{self._partition}=', {value}) AS {FOLDER}")
-        chosen = sorted(pointer.folders if folders is None else folders)
-        return self._scan(json.dumps(pointer.fields), tuple(chosen)).selectExpr(*wanted)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows of an earlier state."""
-        return self.read(self._pointer(version).folders)
-
-    def changes_since(self, version: int) -> tuple[list[str], list[str]]:
-        """The folders added and the folders taken out since ``version``."""
-        old, new = set(self._pointer(version).folders), set(self.current.folders)
-        return sorted(new - old), sorted(old - new)
-
-    def count(self, folders: Collection[str]) -> int:
-        """The number of rows in ``folders``."""
-        return self.read(folders).count() if folders else 0
-
-    def folders_for(self, values: Collection[str]) -> list[str]:
-        """The current folders of the given partition values."""
-        return [name for name in self.current.folders if partition_value(name) in values]
+        rows = self._scan(state.version, json.dumps(state.fields))
+        levels = "".join(
+            f", '{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')"
+            for name in self.layout.partition_by
+        )
+        folder = f"concat_ws('/'{levels})"
+        if folders is not None:
+            rows = rows.where(f"{folder} IN ({sql_list(folders)})" if folders else "false")
+        return rows.selectExpr("*", f"{folder} AS {FOLDER}") if locate else rows
+
+    def since(self, version: int) -> DataFrame:
+        """The rows of a numbered table whose batch came after the write ``version``."""
+        return self.read().where(f"{BATCH_NUMBER} > {version}")
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, ranged: bool = False) -> Table:
         """Make ``rows`` the whole table and ``marks`` its only marks.
@@ -138,110 +140,103 @@ class Table:
         With ``ranged`` each file gets a range of the cluster columns to itself. Filters then skip
         whole files, but Spark has to sample the rows before it can write them.
         """
-        version = self.current.version + 1
-        fields = rows.schema.jsonValue()["fields"]
-        written = self._write(rows, ranged)
-        self._publish(Pointer(version, version, fields, written, dict(marks or {})))
+        version = self.state.version + 1
+        work, fields = self._stage(rows, version, ranged)
+        self._switch(work, State(version, version, fields, dict(marks or {})), [""], [""])
         return self
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> list[str]:
-        """Add ``rows`` and return their folders. The table gains the columns it does not have."""
-        return self.swap((), rows, marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add ``rows``. The table gains the columns that it does not have."""
+        self.swap((), rows, marks)
 
-    def swap(
-        self,
-        stale: Collection[str],
-        rows: DataFrame,
-        marks: Marks | None = None,
-        ranged: bool = False,
-    ) -> list[str]:
-        """Like ``append``, but the folders ``stale`` leave the table in the same step.
-
-        A write that changes nothing publishes nothing, so that later stages see no new version.
+    def swap(self, stale: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
+        """Like ``append``, but what the partition folders ``stale`` held leaves in the same step.
+
+        A write that changes no rows keeps the version, so that later stages have nothing to do.
         """
-        old = self.current
-        if unknown := set(stale) - set(old.folders):
-            raise ValueError(f"not part of {self.path}: {sorted(unknown)}")
+        old = self.state
+        if not old.version:
+            self.replace(rows, marks)
+            return
+        new = replace(old, version=old.version + 1, marks={**old.marks, **(marks or {})})
+        work, fields = self._stage(rows, new.version, ranged=False)
+        written = self._folders_with_rows(f"{work}/new")
+        if not written and not stale:
+            self.set_marks(new.marks)
+            return
+        if self._announce:
+            self._announce(new.version, sorted({*stale, *written}))
         known = {column["name"] for column in old.fields}
-        fields = old.fields + [new.jsonValue() for new in rows.schema if new.name not in known]
-        written = self._write(rows, ranged)
-        folders = sorted(set(old.folders) - set(stale)) + written
-        marks = {**old.marks, **(marks or {})}
-        if written or stale or marks != old.marks or not old.version:
-            self._publish(Pointer(old.version + 1, old.generation or 1, fields, folders, marks))
-        return written
-
-    def compact(self) -> None:
-        """Rewrite the same rows into one folder per partition, in ranges of the cluster columns."""
-        self.swap(self.current.folders, self.read(), ranged=bool(self._cluster_by))
-
-    def invalidate(self) -> None:
-        """Keep the rows but drop the marks, so that the table's writer builds it afresh."""
-        old = self.current
-        if old.version:
-            self._publish(Pointer(old.version + 1, old.generation, old.fields, old.folders))
-
-    def leftovers(self, keep_versions: int) -> list[str]:
-        """Paths that none of the newest versions uses: superseded data and stopped writes."""
-        newest = self.current.version
-        kept = range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1)
-        used = {name for version in kept for name in self._pointer(version).folders}
-        return [
-            f"{self.path}/data/{name}"
-            for load in self._folder.names("data")
-            for name in self._partitions_of(load)
-            if name not in used
-        ]
-
-    def _list_files(self, fields: str, folders: tuple[str, ...]) -> DataFrame:
+        added = [column for column in fields if column["name"] not in known]
+        self._switch(work, replace(new, fields=old.fields + added), sorted(stale), written)
+
+    def set_marks(self, marks: Marks) -> None:
+        """Keep the rows under other marks. Without any, the table's writer builds it afresh."""
+        old = self.state
+        if old.version and marks != old.marks:
+            self._switch(self._work_folder(), replace(old, marks=dict(marks)), [], [])
+
+    def _list_files(self, version: int, fields: str) -> DataFrame:
         schema = StructType.fromJson({"fields": json.loads(fields)})
-        for name in ("_load", self._partition):
-            if name not in schema.names:
-                schema.add(name, "string")
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame, ranged: bool) -> list[str]:
-        order = (self._partition, *self._cluster_by)
-        if self._partition == _UNPARTITIONED:
-            rows = rows.withColumn(_UNPARTITIONED, F.lit("all"))
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _work_folder(self) -> str:
+        return f"{self._name}.work/{uuid.uuid4().hex[:16]}"
+
+    def _stage(self, rows: DataFrame, version: int, ranged: bool) -> tuple[str, list[dict]]:
+        partition_by = self.layout.partition_by
+        cluster_by = [name for name in self.layout.cluster_by if name in rows.columns]
+        if self.layout.numbered:
+            carried = BATCH_NUMBER if BATCH_NUMBER in rows.columns else "NULL"
+            rows = rows.withColumn(BATCH_NUMBER, F.expr(f"coalesce({carried}, {version})"))
         if ranged:
-            rows = rows.repartitionByRange(*order)
-        elif self._partition != _UNPARTITIONED:
+            rows = rows.repartitionByRange(*partition_by, *cluster_by)
+        elif partition_by:
             # Unlike a repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", self._partition)
-        if self._cluster_by:
-            rows = rows.sortWithinPartitions(*order)
-        load = f"_load={uuid.uuid4().hex[:16]}"
-        rows.write.partitionBy(self._partition).parquet(f"{self.path}/data/{load}")
-        return self._partitions_of(load)
-
-    def _partitions_of(self, load: str) -> list[str]:
-        names = self._folder.names(f"data/{load}")
-        return [f"{load}/{name}" for name in names if name.startswith(f"{self._partition}=")]
-
-    def _pointer(self, version: int) -> Pointer:
-        if not version:
-            return Pointer()
-        return Pointer(**json.loads(self._folder.read_text(_pointer_name(version))))
-
-    def _publish(self, pointer: Pointer) -> None:
-        self._folder.publish_text(_pointer_name(pointer.version), json.dumps(asdict(pointer)))
-        self._latest = pointer
+            rows = rows.hint("rebalance", *partition_by)
+        if cluster_by:
+            rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
+        work = self._work_folder()
+        rows.write.partitionBy(*partition_by).parquet(f"{self._area.path}/{work}/new")
+        return work, rows.schema.jsonValue()["fields"]
+
+    def _folders_with_rows(self, staged: str) -> list[str]:
+        if not self.layout.partition_by:
+            return [] if self.spark.read.parquet(f"{self._area.path}/{staged}").isEmpty() else [""]
+        return self._area.matching(staged, [f"{name}=*" for name in self.layout.partition_by])
+
+    def _switch(self, work: str, state: State, stale: list[str], written: list[str]) -> None:
+        """Renaming ``work`` to ``pending`` is the one step after which the write counts."""
+        self._area.write_bytes(f"{work}/{_STATE}", json.dumps(asdict(state)).encode())
+        leaving = [folder for folder in stale if self._area.exists(f"{self._name}/{folder}")]
+        plan = {"work": work, "leaving": leaving, "entering": written}
+        self._area.write_bytes(f"{work}/plan.json", json.dumps(plan).encode())
+        with self._lock:
+            self._area.move(work, self._pending)
+            self._finish_switch()
+
+    def _finish_switch(self) -> None:
+        """Each move is skipped if it has been made, so this can be repeated after a stop."""
+        area, pending = self._area, self._pending
+        if not area.exists(pending):
+            return
+        if self._read_only:
+            raise RuntimeError(f"{self.path} is being written, or its load must be started again")
+        plan = json.loads(area.read_text(f"{pending}/plan.json"))
+        for folder in plan["leaving"]:
+            if not area.exists(f"{pending}/old/{folder}"):
+                area.move(f"{self._name}/{folder}", f"{pending}/old/{folder}")
+        for folder in plan["entering"]:
+            area.merge(f"{pending}/new/{folder}", f"{self._name}/{folder}")
+        if area.exists(f"{pending}/{_STATE}"):
+            if area.exists(f"{self._name}/{_STATE}"):
+                area.move(f"{self._name}/{_STATE}", f"{pending}/old{_STATE}")
+            area.move(f"{pending}/{_STATE}", f"{self._name}/{_STATE}")
+        area.move(pending, plan["work"])
 
 
 def folders_of(located: DataFrame) -> list[str]:
-    """The distinct ``_folder`` values: at most as many as the table's pointer lists."""
+    """The distinct ``_folder`` values: at most as many as the table has partitions."""
     found = located.select(FOLDER).where(f"{FOLDER} IS NOT NULL").distinct()
     return sorted(row[0] for row in found.collect())
-
-
-def partition_value(folder: str) -> str:
-    """The value of the partition column in one of a table's folders, as text."""
-    return folder.rpartition("=")[2]
-
-
-def _pointer_name(version: int) -> str:
-    return f"pointers/{version:08d}.json"

@@ -26,7 +26,8 @@ def stream_customer_history(warehouse: Warehouse, master: DataFrame, updates: Da
         history.replace(customer_history(seen.read()))
 
     def apply(batch: DataFrame) -> None:
-        logged = seen.read(seen.append(stamp(batch, CUSTOMER_UPDATE, new_batch_id())))
-        rederive(history, seen, logged, CUSTOMER.key, customer_history)
+        before = seen.state.version
+        seen.append(stamp(batch, CUSTOMER_UPDATE, new_batch_id()))
+        rederive(history, seen, seen.since(before), CUSTOMER.key, customer_history)
 
     drain(updates, warehouse.checkpoint("customer_history"), apply)

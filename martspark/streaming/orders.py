@@ -26,7 +26,8 @@ def stream_orders(warehouse: Warehouse, received: DataFrame, rates: DataFrame) -
         return newest_headers(keep_best(headers, IDENTITY, [EARLIEST, "_batch_id"]), rates)
 
     def apply(batch: DataFrame) -> None:
-        logged = seen.read(seen.append(stamp(batch, ORDER, new_batch_id())))
-        rederive(warehouse["silver_orders"], seen, logged, ORDER.key, newest)
+        before = seen.state.version
+        seen.append(stamp(batch, ORDER, new_batch_id()))
+        rederive(warehouse["silver_orders"], seen, seen.since(before), ORDER.key, newest)
 
     drain(received, warehouse.checkpoint("orders"), apply)

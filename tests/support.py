@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from martspark.sources.folders import Folder
+from martspark.sources.tables import Table
 
 
 def frame(spark, schema, *rows):
@@ -50,20 +50,40 @@ def assert_matches_sql(rows, connection, statement):
 @contextmanager
 def stop_before_publishing(table):
     """Expect a job to die with its next data for ``table`` written but not yet published."""
-    publish = Folder.publish_text
+    switch = Table._switch
 
-    def publish_or_stop(folder, name, text):
-        if folder.path == table.path:
+    def switch_or_stop(own, *arguments):
+        if own.path == table.path:
             raise RuntimeError("stopped by the test")
-        publish(folder, name, text)
+        switch(own, *arguments)
 
     with (
-        patch.object(Folder, "publish_text", publish_or_stop),
+        patch.object(Table, "_switch", switch_or_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
 
 
+def files_of(table):
+    """The paths of a table's data files, relative to it."""
+    return {path.relative_to(table.path) for path in Path(table.path).rglob("*.parquet")}
+
+
+@contextmanager
+def written_folders(table):
+    """A set that is filled with the partition folders in which files came or went meanwhile."""
+    before, folders = files_of(table), set()
+    yield folders
+    folders.update(str(path.parent) for path in before ^ files_of(table))
+
+
+def scan_metrics(rows):
+    """Run a DataFrame over one table; the files that its scan opened and the rows it decoded."""
+    rows.collect()
+    metrics = rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
 def final_plan(rows):
     """Run a DataFrame and return its physical plan as adaptive execution left it."""
     rows.collect()

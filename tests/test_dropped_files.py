@@ -3,19 +3,19 @@
 import csv
 import json
 from datetime import date, datetime
-from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from martspark.jobs.bronze import load_branch_lines
-from martspark.jobs.column_types import infer_types, with_inferred_types
+from martspark.jobs.column_types import in_types, infer_types, remembered_types
 from martspark.queries import landing
 from martspark.sources import dropped
 from martspark.sources.datasets import TRANSACTION
 from martspark.sources.landing import EmptySourceError
-from tests.support import assert_rows, frame
+from martspark.streaming.drop_folder import ingest_drop_folder, typed_profile
+from tests.support import assert_rows, frame, stop_before_publishing
 
 FILES = "file_path string, landed_at timestamp_ntz, content string"
 MONDAY, TUESDAY = datetime(2026, 1, 5), datetime(2026, 1, 6)
@@ -31,6 +31,11 @@ ODD_FILES = {
         [
             '{"region_id": "a", "region_id": "b", "Depot": "x", "area_code": 44, "state": null}',
             '{"depot": {"at":[1,true]}, "state": "", "country": "\\u00e9\\n"}',
+            '{"depot": 1.50, "area_code": 1e3, "state": 12345678.90}',
+            '{"country": [0.10, {"a": "}"}]}',
+            '\t{ "depot" : "null" , "state":"a\\\\", "country": "\\",:{[", "territory" : false } ',
+            '{"region_id":"R4"},null] junk',
+            '{"region_id": "a"}}',
             "{}",
             "   ",
             '{"region_id": "cut',
@@ -72,15 +77,18 @@ def csv_values(header, line, columns):
 
 
 def json_values(line, columns):
-    def text(value):
-        plain = value is None or isinstance(value, str)
-        return value if plain else json.dumps(value, separators=(",", ":"))
-
     try:
         record = json.loads(line)
     except ValueError:
         return None
-    return [text(record.get(name)) for name in columns] if isinstance(record, dict) else None
+    if not isinstance(record, dict):
+        return None
+    texts, rest = [], line.strip()[1:-1]
+    while rest := rest.lstrip(" \t,:"):
+        value, end = json.JSONDecoder().raw_decode(rest)
+        texts.append(value if value is None or isinstance(value, str) else rest[:end])
+        rest = rest[end:]
+    return list(map(dict(zip(texts[::2], texts[1::2])).get, columns))
 
 
 def row(path, line, values, columns):
@@ -126,17 +134,53 @@ def test_types_are_remembered_widened_and_extended(spark, warehouse):
         infer_types(warehouse, frame(spark, FILES, *files))
     assert_rows(
         warehouse["bronze_column_types"].read().drop("dataset", "first_seen"),
-        ("tax", "decimal", 1, 2, 0),
+        ("tax", "double", 1, 2, 0),
         ("day", "date", 1, 2, 1),
         ("zip", "string", 1, 2, 0),
         ("blank", "bigint", 1, 1, 0),
         ("paid", "boolean", 2, 1, 0),
     )
     texts = dropped.parse_csv(frame(spark, FILES, first, second), TRANSACTION)
+    typed = in_types(texts, remembered_types(warehouse)["transaction"])
     assert_rows(
-        with_inferred_types(warehouse, TRANSACTION, texts).select("tax", "day", "zip", "paid"),
+        typed.select("tax", "day", "zip", "paid"),
         (1, date(2026, 1, 2), "01234", None),
-        (Decimal("1.5"), None, "99", True),
+        (1.5, None, "99", True),
+    )
+
+
+def test_a_new_file_is_read_whatever_its_timestamp(spark, warehouse):
+    files = [("transactions/a.csv", TUESDAY, "tax\n1"), ("transactions/b.csv", TUESDAY, "till\nA")]
+    for count in (1, 2):
+        infer_types(warehouse, frame(spark, FILES, *files[:count]))
+    assert remembered_types(warehouse) == {"transaction": {"tax": "bigint", "till": "string"}}
+
+
+def test_a_drop_folder_is_stored_typed_and_once_despite_a_stop(spark, warehouse, tmp_path):
+    def run(**files):
+        for name, text in files.items():
+            path = tmp_path / "drop zone/transactions/dt=2026-01-05 00%3A00" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(text)
+        ingest_drop_folder(spark, str(tmp_path / "drop zone"), warehouse.path)
+
+    table = warehouse["bronze_typed_transaction"]
+    run(first="tax,day\n1,2026-01-02\n1,2026-01-02\ncut")
+    with stop_before_publishing(table):
+        run(second="day,tax,a.b\n2026-01-02,1,\nsoon,1.5,x\ncut")
+    run()
+    assert_rows(
+        table.read().selectExpr("tax", "day", "`a.b`", "_rescued_values.day", "_rescued_data"),
+        (1, date(2026, 1, 2), None, None, None),
+        (1.5, None, "x", "soon", None),
+        (None, None, None, None, "cut"),
+    )
+    assert_rows(table.read().select("dt").distinct(), (MONDAY.date(),))
+    assert_rows(
+        typed_profile(warehouse).drop("dataset", "last_day"),
+        ("tax", "double", 3, 1, 2, 0, 2.5, None),
+        ("day", "date", 3, 1, 1, 1, None, date(2026, 1, 2)),
+        ("a.b", "string", 3, 1, 1, 0, None, None),
     )
 
 
@@ -144,7 +188,7 @@ def test_types_of_the_sample_files(spark, data_folder):
     types = landing.bronze_type_inference(spark, str(data_folder / "sf0.01"))
     of_lines = types.where("dataset = 'transaction'")
     found = dict(of_lines.select("column_name", "data_type").collect())
-    expected = {"order_id": "bigint", "transaction_date": "date", "net_amount": "decimal"}
+    expected = {"order_id": "bigint", "transaction_date": "date", "net_amount": "double"}
     assert (expected | {"currency": "string"}).items() <= found.items()
 
 
@@ -153,5 +197,5 @@ def test_one_message_names_all_empty_sources_of_a_real_folder(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text("header")
     with pytest.raises(EmptySourceError) as raised:
-        dropped.require_data(dropped.read_folder(spark, str(tmp_path)))
+        dropped.require_data(dropped.read_folder(spark.read, str(tmp_path)))
     assert raised.value.names == ["currency", "order", "product", "sales_rep", "transaction"]

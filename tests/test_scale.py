@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from martspark import Settings
+from martspark.jobs.warehouse import Warehouse
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import flag_unknown, lookup
 from martspark.plans.views import ExportModel
 from martspark.reports.revenue import revenue_by_region, revenue_trend
 from martspark.runtime import materialize, measured, shared_folder
-from martspark.sources import exports
 from tests import shop
-from tests.support import final_plan
+from tests.support import final_plan, scan_metrics
 
 
 @pytest.fixture
@@ -28,8 +28,7 @@ def no_broadcast(spark):
 
 
 @pytest.fixture
-def large_model(no_broadcast, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "SMALL_EXPORT_BYTES", 0)
+def large_model(no_broadcast, tmp_path):
     return ExportModel(no_broadcast, shop.write_exports(tmp_path), Settings(shop.SECOND_LOAD))
 
 
@@ -65,10 +64,24 @@ def test_the_fact_forces_no_broadcast_and_stays_in_the_jvm(large_model):
     assert re.search(r"WindowGroupLimit.*transaction_id.*Partial", plan)
 
 
-def test_the_early_shuffle_of_a_small_export_replaces_the_later_one(spark, tmp_path):
-    model = ExportModel(spark, shop.write_exports(tmp_path), Settings(shop.SECOND_LOAD))
-    shuffles = re.findall(r"Exchange hashpartitioning.*transaction_id", final_plan(model.fact))
-    assert len(shuffles) == 1
+def test_the_lines_are_shuffled_by_their_id_only_once(large_model):
+    plan = final_plan(large_model.fact)
+    assert len(re.findall(r"Exchange hashpartitioning.*transaction_id", plan)) == 1
+
+
+def test_filters_on_a_day_or_a_customer_skip_most_of_the_fact(spark, warehouse):
+    keys = "int(20260101 + id % 5) AS date_key", "id DIV 500 AS customer_key", "id AS sales_key"
+    fact = warehouse["gold_fact_sales"].replace(spark.range(1_000_000).selectExpr(*keys)).read()
+    all_files, _ = scan_metrics(fact.where("sales_key = 0"))
+    assert scan_metrics(fact.where("date_key = 20260105 AND sales_key = 4"))[0] <= all_files / 4
+    assert scan_metrics(fact.where("customer_key = 77"))[1] <= 1_000_000 / 4
+
+
+def test_opening_a_table_changes_no_option_of_the_session(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse(session, str(tmp_path))["silver_customers"].replace(session.range(1)).read()
+    assert session.conf.getAll == before
 
 
 def test_a_report_reads_the_lines_once_and_joins_each_master_once(large_model):

@@ -16,7 +16,14 @@ from martspark.streaming.lines import REVENUE_GRAIN, REVENUE_MEASURES, stream_li
 from martspark.streaming.orders import stream_orders
 from tests import shop
 from tests.shop import EARLY, LATE, SECOND_LOAD
-from tests.support import assert_matches_sql, assert_rows, bag, duck, stop_before_publishing
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    duck,
+    files_of,
+    stop_before_publishing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +54,7 @@ def test_lines_in_reverse_order_with_a_stop(warehouse, model, send):
         stream_lines(warehouse, send(TRANSACTION, earlier[::2], earlier[1::2]), model.cleaner)
     stream_lines(warehouse, send(TRANSACTION), model.cleaner)
 
-    silver = without_lineage(warehouse["silver_transactions"].read()).drop("sale_month")
+    silver = without_lineage(warehouse["silver_transactions"].read())
     assert_matches_sql(silver, duck(model.folder), sql.statement("silver_transactions"))
     columns = "record_data", "error_reason", "dt"
     assert bag(warehouse["silver_quarantine"].read(), *columns) == bag(model.quarantine, *columns)
@@ -86,7 +93,7 @@ def test_a_header_loses_again_once_it_turns_out_to_be_a_repeat(warehouse, model,
         run([shop.order(1, dt=EARLY), shop.order(1, total_amount="-5", dt=SECOND_LOAD)])
     run()
     assert_rows(table.read().select("order_month", "dt"), ("unknown", LATE))
-    assert table.folders_for({"2026-07"}) == []
+    assert {path.parts[0] for path in files_of(table)} == {"order_month=unknown"}
 
 
 def test_a_late_change_revives_a_record_that_had_changed_nothing(warehouse, model, send):

@@ -1,20 +1,28 @@
 """Stored tables and the upserts into them."""
 
-from itertools import pairwise
-from pathlib import Path
+from itertools import count, pairwise
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martspark.operators import merge
-from martspark.sources.tables import Table
-from tests.support import assert_rows, bag, frame, stop_before_publishing
+from martspark.sources.folders import Folder
+from martspark.sources.tables import Layout, Table
+from tests.support import (
+    assert_rows,
+    files_of,
+    frame,
+    scan_metrics,
+    stop_before_publishing,
+    written_folders,
+)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), partition_by="p")
+    return Table(spark, str(tmp_path / "table"), Layout(("p",)))
 
 
 @pytest.fixture
@@ -33,36 +41,72 @@ def test_a_stopped_write_leaves_the_previous_rows(spark, table, rows):
     table.replace(rows(("a", "x", 1)))
     with stop_before_publishing(table):
         table.replace(rows(("b", "y", 2)))
-    reopened = Table(spark, table.path, "p")
-    assert_rows(reopened.read(), ("a", "x", 1))
-    assert [Path(path).name for path in reopened.leftovers(keep_versions=1)] == ["p=y"]
-
-
-def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(table, rows):
-    before = table.replace(rows(("a", None, 1))).read()
-    table.replace(before.withColumn("n", F.col("n") + 1))
-    assert_rows(before, ("a", None, 1))
-    assert_rows(table.read(), ("a", None, 2))
-    assert [len(table.leftovers(keep_versions=kept)) for kept in (1, 2)] == [1, 0]
-
-
-def test_appends_add_columns_and_compaction_keeps_the_rows(table, rows):
+    assert_rows(Table(spark, table.path, table.layout).read(), ("a", "x", 1))
+    assert_rows(spark.read.parquet(table.path), ("a", 1, "x"))
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_switch_that_stops_after_any_move_is_finished_later(spark, tmp_path, rows, whole):
+    old = [("stays", "x", 1), ("goes", "y", 1), ("changes", "z", 1)]
+    new = [("joins", "x", 2), ("changes", "z", 2), ("opens", "w", 2)]
+    move = Folder.move
+    for allowed in count(1):
+        table = Table(spark, str(tmp_path / str(allowed)), Layout(("p",))).replace(rows(*old))
+        moves = count(1)
+
+        def move_or_stop(*arguments):
+            if next(moves) > allowed:
+                raise InterruptedError
+            move(*arguments)
+
+        try:
+            with patch.object(Folder, "move", move_or_stop):
+                table.replace(rows(*new)) if whole else table.swap(["p=y", "p=z"], rows(*new))
+            break
+        except InterruptedError:
+            with pytest.raises(RuntimeError, match="is being written"):
+                Table(spark, table.path, table.layout, read_only=True).read()
+        reopened = Table(spark, table.path, table.layout)
+        assert_rows(reopened.read(), *new, *([] if whole else old[:1]))
+        assert reopened.state.version == 2
+    assert allowed > 3
+
+
+def test_a_plain_read_finds_the_current_rows_and_no_file_is_deleted(spark, table, rows, tmp_path):
+    first = files_of(table.replace(rows(("a", None, 1), ("b", "x", 1))))
+    table.replace(table.read().withColumn("n", F.col("n") + 1))
+    merge.merge_best(table, rows(("a", "y", 3), ("c", "x", 0)), ["k"], ["n"])
+    assert_rows(spark.read.parquet(table.path), ("a", 3, "y"), ("b", 2, "x"), ("c", 0, "x"))
+    assert {path.name for path in first} <= {path.name for path in tmp_path.rglob("*.parquet")}
+
+
+def test_appends_add_columns_and_number_their_batches(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "table"), Layout(numbered=True))
     table.append(rows(("a", "x", 1)), {"source": 1})
     table.append(rows(("b", "x", 2)).withColumn("note", F.lit("new")))
-    table.append(rows())
-    assert (table.current.version, len(table.current.folders)) == (2, 2)
-    table.compact()
-    assert len(table.current.folders) == 1 and table.reflects({"source": 1})
-    assert_rows(table.read(), ("a", "x", 1, None), ("b", "x", 2, "new"))
+    table.append(rows(), {"other": 5})
+    assert table.state.version == 2 and table.reflects({"source": 1, "other": 5})
+    assert_rows(table.read(), ("a", "x", 1, 1, None), ("b", "x", 2, 2, "new"))
+    assert_rows(table.since(1).select("k"), ("b",))
 
 
 def test_append_new_leaves_stored_keys_alone(table, rows):
     merge.append_new(table, rows(("a", None, 1)), ["k"])
     merge.append_new(table, rows(("a", "y", 2), ("b", "y", 3)), ["k"])
-    assert merge.append_new(table, rows(("b", "z", 4)), ["k"]) == []
+    with written_folders(table) as written:
+        merge.append_new(table, rows(("b", "z", 4)), ["k"])
+    assert not written
     assert_rows(table.read(), ("a", None, 1), ("b", "y", 3))
 
 
+def test_the_search_for_keys_skips_the_files_outside_their_range(spark, table, rows):
+    keys = "format_string('T%05d', id) AS k", "string(id DIV 1000) AS p", "1 AS n"
+    table.replace(spark.range(20_000).selectExpr(*keys))
+    wanted = rows(("T07010", "any", 2), ("T07990", "any", 2))
+    assert merge.folders_holding(table, wanted, "k") == ["p=7"]
+    assert scan_metrics(table.read().where(merge.key_range(wanted, "k")))[1] == 1000
+
+
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_merge_best_ignores_order_and_replays(table, rows, order):
     batches = [
@@ -72,14 +116,15 @@ def test_merge_best_ignores_order_and_replays(table, rows, order):
     for place in order:
         merge.merge_best(table, batches[place], ["k"], ["n", "p"])
     assert_rows(table.read(), ("moves", "new", 2), ("tied", "y", 5), ("unranked", "x", 0))
-    assert table.folders_for({"old"}) == []
+    assert "p=old" not in {str(path.parent) for path in files_of(table)}
 
 
 def test_merge_best_rewrites_only_the_folders_of_beaten_rows(table, rows):
     table.replace(rows(("a", "x", 5), ("b", "y", 5), ("c", "z", 5)))
-    untouched = table.folders_for({"y", "z"})
-    merge.merge_best(table, rows(("a", "x", 6), ("b", "y", 4), ("c", "z", 5)), ["k"], ["n", "p"])
-    assert table.folders_for({"y", "z"}) == untouched
+    offered = rows(("a", "x", 6), ("b", "y", 4), ("c", "z", 5))
+    with written_folders(table) as written:
+        merge.merge_best(table, offered, ["k"], ["n", "p"])
+    assert written == {"p=x"}
     assert_rows(table.read(), ("a", "x", 6), ("b", "y", 5), ("c", "z", 5))
 
 
@@ -91,21 +136,12 @@ def test_upsert_writes_only_the_columns_both_sides_have(spark, table, rows):
         assert_rows(table.read(), ("a", "x", None), ("b", "x", 2), ("c", None, 3))
 
 
-def test_synchronize_reports_each_change_once(table, rows):
-    table.replace(rows(("same", "x", 1), ("changed", "y", 1), ("gone", "z", 1)))
-    wanted = rows(("same", "x", 1), ("changed", "y", 2), ("added", "y", 1))
-    changes = merge.synchronize(table, wanted, ["k"]).select("k", "change_type")
-    assert_rows(changes, ("changed", "update"), ("gone", "delete"), ("added", "insert"))
-    assert bag(table.read()) == bag(wanted)
-    assert_rows(merge.synchronize(table, wanted, ["k"]))
-    assert table.current.version == 2
-
-
 @pytest.mark.parametrize("ranged", [False, True])
 def test_clustered_files_are_sorted_and_ranged_ones_even_despite_a_hot_key(spark, tmp_path, ranged):
     buyer = "if(id % 3 = 0, 500, pmod(hash(id), 1000)) AS buyer"
     rows = spark.range(120_000).selectExpr("'x' AS p", buyer, "md5(string(id)) AS k")
-    Table(spark, str(tmp_path), "p", ["buyer", "k"]).replace(rows, ranged=ranged)
+    layout = Layout(("p",), ("buyer", "k"))
+    Table(spark, str(tmp_path / "table"), layout).replace(rows, ranged=ranged)
     paths = tmp_path.rglob("*.parquet")
     files = sorted(pq.ParquetFile(path).read(["buyer"])["buyer"].to_pylist() for path in paths)
     assert sum(map(len, files)) == 120_000
