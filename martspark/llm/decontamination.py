@@ -119,7 +119,7 @@ def _rarest(shingles: DataFrame, uses: DataFrame) -> DataFrame:
     """The prefix token of each window. One that the corpus lacks rules its window out."""
     totals = uses.groupBy("shingle").agg(F.sum("uses").alias("uses"))
     ranked = lookup(shingles, totals, "shingle", "left").fillna({"uses": 0})
-    rarest = ranked.groupBy("words").agg(F.min(F.struct("uses", "shingle", "offset")).alias("token"))
+    rarest = ranked.groupBy("words").agg(F.expr("min(struct(uses, shingle, offset)) AS token"))
     return rarest.where("token.uses > 0").select("words", "token.shingle", "token.offset")
 
 
@@ -127,7 +127,8 @@ def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """For each document with any, the occurrences of windows, their words and their items."""
     long_enough = "n_words >= size(words)"
     in_position = "place >= offset AND place - offset + size(words) <= n_words"
-    contained = "slice(context, greatest(place - offset - context_start, 0) + 1, size(words)) = words"
+    in_context = "greatest(place - offset - context_start, 0) + 1"
+    contained = f"slice(context, {in_context}, size(words)) = words"
     found = lookup(probes, prefixes, "shingle", where=f"{long_enough} AND {in_position}")
     span = "named_struct('start', place - offset, 'stop', place - offset + size(words))"
     hits = found.where(contained).groupBy("document").agg(
@@ -148,7 +149,7 @@ class _ShingleFilter:
 
     @classmethod
     def broadcast(cls, shingles: DataFrame, criteria: Criteria) -> Broadcast:
-        """The filter of the column ``shingle``, whose length follows from the window's ``words``."""
+        """The filter of the column ``shingle``, whose length follows from the ``words``."""
         shift = 64 - criteria.filter_bits
         slots = shingles.withColumn("slot", F.shiftrightunsigned("shingle", shift))
         cells = slots.groupBy(F.shiftright("slot", 6)).agg(
@@ -159,7 +160,8 @@ class _ShingleFilter:
         bitmap = np.zeros(2 ** (criteria.filter_bits - 6), "<i8")
         bitmap[places] = bits
         sizes = tuple(size for size in range(criteria.shingle + 1) if (lengths >> size & 1).any())
-        return shingles.sparkSession.sparkContext.broadcast(cls(sizes, shift, bitmap.view(np.uint8)))
+        own = cls(sizes, shift, bitmap.view(np.uint8))
+        return shingles.sparkSession.sparkContext.broadcast(own)
 
     def passing(self, words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the places and hashes of a text's shingles whose bit is set."""
@@ -200,7 +202,9 @@ def _count_shingles(wanted: Broadcast, batches: tasks.Batches) -> Iterator[tasks
         yield {"shingle": shingles, "uses": uses}
 
 
-def _probe(wanted: Broadcast, criteria: Criteria, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _probe(
+    wanted: Broadcast, criteria: Criteria, batches: tasks.Batches
+) -> Iterator[tasks.Columns]:
     """Each document's possible prefix tokens, with as many words around them as a window spans."""
     for docs in tasks.slices(batches, "text", _SLICE_BYTES // 8):
         rows = []

@@ -15,7 +15,9 @@ def fit_forest(examples: DataFrame, features: Sequence[str], n_trees: int, depth
     """SQL over the numeric columns ``features`` for the probability that ``label`` is 1."""
     spark = examples.sparkSession
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    trainer = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, minInstancesPerNode=2, seed=1)
+    trainer = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=depth, minInstancesPerNode=2, seed=1
+    )
     path = scratch_folder(spark)
     trainer.fit(vectors).save(path)
     # The saved model is the only public view of the nodes, of which the depth bounds the number.

@@ -38,8 +38,8 @@ class Grammar:
     def from_bytes(cls, n_terminals: int, rules: bytes, lengths: bytes, sequence: bytes) -> Grammar:
         """The grammar whose arrays have these bytes."""
         dtype = symbol_type(n_terminals)
-        pairs = np.frombuffer(rules, dtype).reshape(-1, 2)
-        return cls(n_terminals, pairs, np.frombuffer(lengths, "<u4"), np.frombuffer(sequence, dtype))
+        pairs, sizes = np.frombuffer(rules, dtype).reshape(-1, 2), np.frombuffer(lengths, "<u4")
+        return cls(n_terminals, pairs, sizes, np.frombuffer(sequence, dtype))
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Only the rules that overlap them are expanded."""

@@ -25,6 +25,8 @@ from martspark.llm.segmentation import LONGEST_WORD, Lattice, read_vocabulary
 from martspark.runtime import materialize
 
 UNDETERMINED = "und"
+# Bounds the model that is broadcast: 256 kB per language for a vocabulary of 32,000 pieces.
+MAX_LANGUAGES = 256
 
 # Shares of a language's own counts, the mean of all languages, and the uniform distribution.
 _OWN, _POOLED, _UNIFORM = 0.9, 0.08, 0.02
@@ -52,7 +54,9 @@ def train(
     spark = labelled.sparkSession
     known = labelled.where("lang IS NOT NULL AND text != ''")
     known = known.select("doc_id", "lang", tasks.text_bytes())
-    sizes = dict(known.groupBy("lang").count().collect())
+    sizes = dict(known.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
     n_pieces = len(read_vocabulary(vocabulary_path).pieces)
     uniform = np.full((n_pieces, len(sizes)), 1 / n_pieces)
     model = LanguageModel(vocabulary_path, tuple(sorted(sizes)), uniform)
@@ -71,11 +75,13 @@ def train(
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The columns ``carry`` of each row, the likeliest ``lang_pred`` of its text and a ``score``.
 
     The score is that language's posterior probability under equal priors, and ties go to the first
-    language in alphabetical order. A text that is null or has no letter, and every text if the model
+    language in alphabetical order. A text that is null or has no letter, and any text if the model
     knows no language, is ``und`` with score 0. Long texts are scored whole. Rows are independent,
     so null and repeated ids pass through, and an empty table gives no rows.
     """

@@ -24,7 +24,7 @@ def source_rates(
     temperature: float = 2.0,
     volume: float = 1.0,
 ) -> DataFrame:
-    """For each ``source`` its ``n_bytes`` of text, its ``target_weight`` and its repetition ``rate``.
+    """For each ``source`` its ``n_bytes`` of text, ``target_weight`` and repetition ``rate``.
 
     The target is a source's share of the mixture's bytes. It is proportional to ``weights``, in
     which a missing source has 0, or else to the source's size to the power ``1 / temperature``. The

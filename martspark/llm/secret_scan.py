@@ -35,7 +35,7 @@ CANDIDATE = rf"(?<!{_KEY_CHAR})(?=\S{{8}})(?:{'|'.join(reversed(_SHAPES))})"
 _CREDENTIAL_WORDS = rf"(?:{_CREDENTIAL_NAME}|credentials?|auth|authorization|bearer)"
 _IDENTIFIER_WORDS = r"(?:commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|id|order|serial)"
 _PLACEHOLDER_WORDS = r"(?:example|sample|dummy|fake|placeholder|changeme|your|x{4,})"
-_SAMPLE_PATH = r"(?<![a-z])(?:tests?|specs?|docs?|examples?|samples?|fixtures?|readme|lock)(?![a-z])"
+_SAMPLE_PATH = r"(?<![a-z])(?:test|spec|doc|example|sample|fixture|readme|lock)s?(?![a-z])"
 _CONFIG_PATH = r"(?<![a-z])(?:env|conf|config|settings|deploy|prod|secrets?|ya?ml|ini)(?![a-z])"
 
 _CONTEXT_CHARS = 40
@@ -61,8 +61,8 @@ def read_dictionary(tokenizer_path: str, size: int = 5000) -> frozenset[str]:
 def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """One row per string that might be a credential, for people to label or a model to score.
 
-    It has ``doc_id``, ``path``, ``start`` (in characters, from 0), ``candidate`` and the text just
-    ``before`` and ``after`` it, up to the next candidate.
+    It has ``doc_id``, ``text_hash``, ``path``, ``start`` (in characters, from 0), ``candidate`` and
+    the text just ``before`` and ``after`` it, up to the next candidate.
     """
     found = docs.select(
         "doc_id",
@@ -84,13 +84,13 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     candidates = found.withColumn("gaps", F.split("text", CANDIDATE)).select(
         "doc_id",
         "path",
-        F.xxhash64("path", "text").alias("version"),
+        F.xxhash64("text").alias("text_hash"),
         F.inline(F.transform("candidates", described)),
     )
-    in_order = Window.partitionBy("doc_id", "version").orderBy("place")
+    in_order = Window.partitionBy("doc_id", "text_hash", "path").orderBy("place")
     start = F.sum("advance").over(in_order) - F.length("candidate")
     return candidates.distinct().select(
-        "doc_id", "path", start.alias("start"), "candidate", "before", "after"
+        "doc_id", "text_hash", "path", start.alias("start"), "candidate", "before", "after"
     )
 
 
@@ -134,8 +134,8 @@ def scan(
     """Every candidate in the whole texts with its verdict, without repeating the secret itself.
 
     A row has ``doc_id``, ``start`` and ``stop`` (in characters, from 0, stop excluded), the
-    candidate's ``sha256``, ``probability`` and ``is_secret``. ``path`` names the column that says
-    where a document came from.
+    candidate's ``sha256``, ``probability``, ``is_secret``, and a ``text_hash`` that tells documents
+    with one id apart. ``path`` names the column that says where a document came from.
 
     Null and empty texts have no candidates, and a null path is an empty one. Null ids pass through,
     and rows that are equal in id, path and text are reported once. Other columns are ignored, and
@@ -148,9 +148,25 @@ def scan(
         F.sha2("candidate", 256).alias("sha256"),
         "probability",
         "is_secret",
+        "text_hash",
     )
 
 
+def redact(docs: DataFrame, findings: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """The documents with ``mark`` in place of each secret that their ``scan`` found."""
+    spans = F.sort_array(F.collect_set(F.struct("start", "stop")), asc=False).alias("spans")
+    document = F.struct("doc_id", "text_hash").alias("document")
+    secrets = findings.where("is_secret").groupBy(document).agg(spans)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+    def masked(text: Column, span: Column) -> Column:
+        return F.overlay(text, F.lit(mark), span["start"] + 1, span["stop"] - span["start"])
+
+    text = F.coalesce(F.aggregate("spans", F.col("row.text"), masked), "row.text")
+    marked = rows.select("row", document).join(secrets, "document", "left")
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def _features(dictionary: Collection[str]) -> dict[str, Column]:
     length = F.length("candidate")
 

@@ -51,7 +51,7 @@ def write_tokens(
     order: str | Column = "doc_id",
     shard_bytes: int = 3 * 2**20,
 ) -> None:
-    """Encode every text, append ``end_id`` and write the ids by ascending ``order`` to a new folder.
+    """Encode every text, append ``end_id`` and write the ids in ``order`` to a new folder.
 
     The tokenizer is a byte-level BPE that executors read from ``tokenizer_path``; it adds no
     special tokens. A shard holds the ids of about ``shard_bytes`` of text, or of one longer text.

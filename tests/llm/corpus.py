@@ -31,7 +31,8 @@ ODD_TEXTS = [
 
 def prose(draw, n_words, language="en"):
     """Sentences of invented words."""
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    syllables = SYLLABLES[language]
+    words = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
     return "".join(word + draw.choice([" "] * 8 + [", ", ".\n"]) for word in words).strip()
 
 

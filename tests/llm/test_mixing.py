@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def docs(spark):
 
 
 def test_the_quantile_inverts_the_poisson_distribution(spark):
-    cases = [(p, mean) for p in (1e-9, 0.3, 0.5, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)]
+    cases = list(product((1e-9, 0.3, 0.5, 0.999999), (0.0, 0.01, 1.0, 7.5, 2000.0)))
     count = mixing.poisson_quantile(F.col("p"), F.col("mean"))
     result = frame(spark, "p double, mean double", *cases).select("*", count)
     assert_rows(result, *((*case, quantile(*case)) for case in cases))

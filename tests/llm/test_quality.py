@@ -46,9 +46,9 @@ def test_policies_decide_from_the_stored_bits(ledger):
 
 
 def test_ablations_count_the_documents_that_one_rule_decides(ledger):
-    result = quality.ablations(ledger, [STANDARD, STRICT]).where("rule IN ('short', 'too_few_words')")
+    result = quality.ablations(ledger, [STANDARD, STRICT])
     assert_rows(
-        result,
+        result.where("rule IN ('short', 'too_few_words')"),
         ("standard-1", "short", False, 2, 1, 12, BITS["too_few_words"]),
         ("standard-1", "too_few_words", True, 1, 1, 0, BITS["short"]),
         ("strict-1", "short", True, 2, 1, 12, BITS["too_few_words"]),

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from martspark.llm import queries
+from martspark.llm import queries, sql
 from tests.llm import brute_force, corpus
-from tests.support import assert_rows, bag
+from tests.support import assert_matches_sql, assert_rows, bag, duck
 
 DOCS = corpus.numbered(corpus.texts())
 ITEMS = [
@@ -42,7 +42,7 @@ def write_folder(path, docs, items):
     columns = {
         "doc_id": pa.array([doc_id for doc_id, _ in docs], pa.int64()),
         "text": pa.array([text for _, text in docs], pa.string()),
-        **{name: pa.array(["x"] * len(docs), pa.string()) for name in ("lang", "source", *CLASHING)},
+        **dict.fromkeys(("lang", "source", *CLASHING), pa.repeat("x", len(docs))),
     }
     pq.write_table(pa.table(columns), path / "documents.parquet")
     schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -62,6 +62,19 @@ def test_query_equals_brute_force(spark, tmp_path, query):
     assert_rows(result.select(result.columns[: len(expected[0])]), *expected)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.decontamination, sql.DECONTAMINATION),
+        (queries.substring_dedup, sql.SUBSTRING_DEDUP),
+    ],
+    ids=["decontamination", "substring_dedup"],
+)
+def test_query_matches_its_sql_on_the_sample(spark, data_folder, query, statement):
+    folder = str(data_folder / "sf0.01")
+    assert_matches_sql(query(spark, folder), duck(folder), statement)
+
+
 @pytest.mark.parametrize(
     "query",
     [

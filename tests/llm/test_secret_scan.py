@@ -73,6 +73,14 @@ def test_odd_and_repeated_rows_are_scanned(spark, model):
     assert_rows(secret_scan.scan(docs.where("doc_id = 1"), model))
 
 
+def test_only_secrets_are_redacted(spark, model):
+    secret, harmless = 'token = "q7Zk2Lw9Xv4Tb8Nc3Rj6Hd1Y"', 'token = "ReadUserDataTableReport"'
+    rows = [(1, f"é {secret}\n{harmless}\n{secret}"), (1, harmless), (None, None)]
+    docs = corpus.documents(spark, rows, path=["src/app.py"] * 3)
+    redacted = secret_scan.redact(docs, secret_scan.scan(docs, model), "*").drop("path")
+    assert_rows(redacted, (1, f'é token = "*"\n{harmless}\ntoken = "*"'), *rows[1:])
+
+
 def test_training_needs_both_labels(findings):
     with pytest.raises(ValueError, match="both secrets and false alarms"):
         secret_scan.train(findings.where("is_secret"), {"word"})

@@ -39,7 +39,8 @@ def test_ids_and_the_count_of_every_prefix_are_the_librarys(tools, texts):
     counter, encoder, library = tools
     batch = pa.array(texts, pa.string()).cast(pa.binary())
     ids, offsets = encoder.encode(batch)
-    for text, counts, own in zip(texts, counter.count(batch).to_pylist(), np.split(ids, offsets[1:])):
+    counted = counter.count(batch).to_pylist()
+    for text, counts, own in zip(texts, counted, np.split(ids, offsets[1:])):
         assert own.tolist() == library.encode(text).ids
         assert counts == [len(library.encode(text[:size])) for size in range(len(text) + 1)]
 
@@ -88,5 +89,6 @@ def test_any_range_of_the_stream_is_read_from_many_shards(spark, path, tmp_path)
 
     stream = [token for ids in brute_force.token_ids(t for _, t in docs) for token in (*ids, 2)]
     for start, stop in [(0, len(stream) + 5), (1234, 2345), (7, 8), (9, 9)]:
-        rows = sorted(read_tokens(spark, str(tmp_path), start, stop).select("start", "ids").collect())
-        assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == stream[start:stop]
+        rows = read_tokens(spark, str(tmp_path), start, stop).select("start", "ids").collect()
+        decoded = np.frombuffer(b"".join(row.ids for row in sorted(rows)), "<u4")
+        assert decoded.tolist() == stream[start:stop]
