@@ -120,7 +120,8 @@ class Table:
         state = self.state
         if not state.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._scan(state.version, json.dumps(state.fields))
+        with self._lock:
+            rows = self._scan(state.version, json.dumps(state.fields))
         levels = "".join(
             f", '{name}=' || coalesce(string({name}), '{_NULL_PARTITION}')"
             for name in self.layout.partition_by
@@ -160,7 +161,7 @@ class Table:
             return
         new = replace(old, version=old.version + 1, marks={**old.marks, **(marks or {})})
         work, fields = self._stage(rows, new.version, ranged=False)
-        written = self._folders_with_rows(f"{work}/new")
+        written = self._folders_with_rows(f"{work}/new", rows.schema)
         if not written and not stale:
             self.set_marks(new.marks)
             return
@@ -201,9 +202,10 @@ class Table:
         rows.write.partitionBy(*partition_by).parquet(f"{self._area.path}/{work}/new")
         return work, rows.schema.jsonValue()["fields"]
 
-    def _folders_with_rows(self, staged: str) -> list[str]:
+    def _folders_with_rows(self, staged: str, schema: StructType) -> list[str]:
         if not self.layout.partition_by:
-            return [] if self.spark.read.parquet(f"{self._area.path}/{staged}").isEmpty() else [""]
+            rows = self.spark.read.schema(schema).parquet(f"{self._area.path}/{staged}")
+            return [""] if rows.count() else []
         return self._area.matching(staged, [f"{name}=*" for name in self.layout.partition_by])
 
     def _switch(self, work: str, state: State, stale: list[str], written: list[str]) -> None:
