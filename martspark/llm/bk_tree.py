@@ -1,4 +1,11 @@
-"""Burkhard-Keller trees over 64-bit fingerprints, built and searched many at a time."""
+"""Burkhard-Keller trees over 64-bit fingerprints, built and searched many at a time.
+
+A child is keyed by its Hamming distance to its parent, and everything below it has that distance
+to the parent too. A probe at distance d from the parent can therefore be within r of something
+only below the edges from d - r to d + r.
+
+The members of all trees lie in one array, tree by tree between ``offsets``, each root first.
+"""
 
 from __future__ import annotations
 
@@ -13,35 +20,37 @@ _STEPS_AT_ONCE = 2**16
 _EDGE_BITS = 7
 
 
+def grow_trees(fingerprints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each member's parent, as a position within its tree. A root is its own parent."""
+    roots = np.repeat(offsets[:-1], np.diff(offsets)).astype(np.int64)
+    parents = roots.copy()
+    waiting = np.flatnonzero(roots != np.arange(len(roots)))
+    while len(waiting):
+        keys = _edge_keys(fingerprints, waiting, parents[waiting])
+        _, first, edge = np.unique(keys, return_index=True, return_inverse=True)
+        # The first member on an edge stays there, and the others move on below it.
+        holders = waiting[first][edge]
+        waiting, holders = waiting[waiting != holders], holders[waiting != holders]
+        parents[waiting] = holders
+    return parents - roots
+
+
 class BKForest:
-    """One tree for each value of ``trees``. A child is keyed by its Hamming distance to its parent.
-
-    Everything below an edge has that distance to the parent. A probe at distance d from the parent
-    can therefore be within r of something only below the edges from d - r to d + r.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, trees: np.ndarray) -> None:
-        self._fingerprints = fingerprints
-        self._trees, self._roots, tree = np.unique(trees, return_index=True, return_inverse=True)
-        edges, children = [], []
-        waiting, parents = np.arange(len(trees)), self._roots[tree]
-        while len(waiting):
-            waiting, parents = waiting[waiting != parents], parents[waiting != parents]
-            distances = np.bitwise_count(fingerprints[waiting] ^ fingerprints[parents])
-            keys = parents << _EDGE_BITS | distances
-            new, first, edge = np.unique(keys, return_index=True, return_inverse=True)
-            edges.append(new)
-            children.append(waiting[first])
-            parents = waiting[first][edge]
-        order = np.argsort(np.concatenate(edges))
-        self._edges, self._children = np.concatenate(edges)[order], np.concatenate(children)[order]
+    """Trees with the ``parents`` that ``grow_trees`` gave them."""
+
+    def __init__(self, fingerprints: np.ndarray, offsets: np.ndarray, parents: np.ndarray) -> None:
+        self._fingerprints, self._roots = fingerprints, offsets[:-1].astype(np.int64)
+        parents = parents + np.repeat(self._roots, np.diff(offsets))
+        children = np.flatnonzero(parents != np.arange(len(parents)))
+        edges = _edge_keys(fingerprints, children, parents[children])
+        order = np.argsort(edges)
+        self._edges, self._children = edges[order], children[order]
 
     def within(
         self, radius: int, fingerprints: np.ndarray, trees: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a probe and a member of its tree, by position, in portions of bounded size."""
-        probes = np.flatnonzero(np.isin(trees, self._trees))
-        pending = [(probes, self._roots[np.searchsorted(self._trees, trees[probes])])]
+        pending = [(np.arange(len(trees)), self._roots[trees])]
         while pending:
             probes, nodes = pending.pop()
             differing = fingerprints[probes] ^ self._fingerprints[nodes]
@@ -55,3 +64,7 @@ class BKForest:
             for start in range(0, len(probes), _STEPS_AT_ONCE):
                 portion = slice(start, start + _STEPS_AT_ONCE)
                 pending.append((probes[portion], nodes[portion]))
+
+
+def _edge_keys(fingerprints: np.ndarray, children: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    return parents << _EDGE_BITS | np.bitwise_count(fingerprints[children] ^ fingerprints[parents])

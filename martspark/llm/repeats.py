@@ -237,7 +237,7 @@ class _Outbox:
 
 def _search_shards(search: WindowSearch, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """The spans of units that repeated windows cover, for passages sorted by route."""
-    for shard in tasks.whole_groups(batches, "route", search.shard_bytes, "content"):
+    for shard in tasks.whole_groups(batches, "route", "content", search.shard_bytes):
         rows, starts, stops = _repeated_windows(search, shard)
         places = shard["starts"].take(rows)
         each, at = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()

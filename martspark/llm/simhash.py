@@ -4,9 +4,9 @@ Two fingerprints that differ in at most r bits agree in all but r of any blocks
 cut into. Each choice of agreeing blocks thus deals the distinct fingerprints into *shards* such
 that every near pair shares one, and each shard is searched in a BK-tree of its own.
 
-A shard that outgrows a tree, as around a much-copied text, becomes several trees, and each is sent
-to every part of the shard's probes. Trees travel by shuffle, never through the Spark driver, and a
-search reports a spanning forest of what it linked instead of all pairs.
+A shard that outgrows a tree, as around a much-copied text, becomes several trees, which are
+broadcast to the tasks that hold the shard's other fingerprints. The trees of all other shards stay
+where they were built. A search reports a spanning forest of what it linked instead of all pairs.
 """
 
 from __future__ import annotations
@@ -17,19 +17,25 @@ from itertools import combinations
 from math import log2
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from martspark.llm import tasks
-from martspark.llm.bk_tree import BKForest
+from martspark.llm.bk_tree import BKForest, grow_trees
 from martspark.llm.components import smallest_reachable, unite
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import lookup
 from martspark.runtime import materialize
 
+# Trees with this many members, of 20 bytes each, are broadcast; more are joined by a shuffle.
+BROADCAST_MEMBERS = 1_000_000
+
 _SEED = 42
-_ROWS_PER_SEARCH = 2**16
+_SEARCH_BYTES = 2**19
+_TREES = """shard long, part long, parts long, nodes array<long>, fingerprints array<long>,
+            parents array<int>"""
 # Blocks are added until shards of unrelated fingerprints are expected to be smaller than this.
 _EXPECTED_SHARD = 256
 
@@ -66,9 +72,9 @@ def near_duplicate_classes(
     texts, schema = tasks.ids_and_bytes(docs), "doc_id long, fingerprint long"
     prints = materialize(tasks.map_batches(texts, partial(_fingerprints, shingle), schema))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
-    searches = _searches(nodes, _shard_masks(radius, nodes.count()), tree_size)
-    ordered = searches.repartition("search").sortWithinPartitions("search")
-    links = tasks.map_batches(ordered, partial(_links, radius), "node long, parent long")
+    shards = _shards(nodes, _shard_masks(radius, nodes.count()), tree_size)
+    trees = materialize(tasks.map_batches(shards, _grow, _TREES))
+    links = tasks.map_batches(_searches(trees), partial(_links, radius), "node long, parent long")
     classes = lookup(nodes, smallest_reachable(links), "node", "left")
     return lookup(prints, classes, "fingerprint", "left").selectExpr(
         "doc_id", "fingerprint", "nvl2(doc_id, coalesce(parent, node), NULL) AS component_id"
@@ -100,36 +106,54 @@ def _shard_masks(radius: int, n_fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _searches(nodes: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
-    """Each fingerprint in every search that it takes part in, as a member, a probe or both."""
+def _shards(nodes: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+    """The members of each shard that has several, in ``parts`` of about ``tree_size`` at most."""
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     dealt = nodes.withColumn("shard", F.explode(F.array(*shards)))
     sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
-    parted = lookup(dealt, sizes.where("parts > 1"), "shard", "left").fillna({"parts": 1})
-    paired = parted.selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), parts) AS own",
-        "explode(sequence(0, parts - 1)) AS other",
-    )
-    return paired.selectExpr(
-        "xxhash64(shard, least(own, other), greatest(own, other)) AS search",
-        "node",
-        "fingerprint",
-        "own <= other AS is_member",
-        "own >= other AS is_probe",
+    return (
+        lookup(dealt, sizes.where("parts > 1"), "shard", "left")
+        .fillna({"parts": 1})
+        .groupBy("shard", F.expr("pmod(xxhash64(fingerprint), parts) AS part"), "parts")
+        .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+        .where("parts > 1 OR size(members) > 1")
+        .selectExpr("* EXCEPT (members)", "members.node nodes", "members.fingerprint fingerprints")
     )
 
 
+def _grow(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    for shards in tasks.slices(batches, "nodes", _SEARCH_BYTES):
+        prints, offsets = _flat(shards["fingerprints"])
+        parents = pa.ListArray.from_arrays(offsets, grow_trees(prints, offsets).astype(np.int32))
+        yield {**dict(zip(shards.column_names, shards.columns)), "parents": parents}
+
+
+def _searches(trees: DataFrame) -> DataFrame:
+    """Each tree with its own members as probes, and again with those of each earlier part."""
+    as_probes = "nodes AS probe_nodes", "fingerprints AS probes"
+    crowded = trees.where("parts > 1")
+    later_parts = "explode(sequence(part + 1, parts - 1)) AS part"
+    probes = crowded.where("part + 1 < parts").selectExpr("shard", later_parts, *as_probes)
+    small = (crowded.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_MEMBERS
+    across = probes.join(F.broadcast(crowded) if small else crowded, ["shard", "part"])
+    return trees.selectExpr("*", *as_probes).unionByName(across)
+
+
 def _links(radius: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    for rows in tasks.whole_groups(batches, "search", _ROWS_PER_SEARCH):
-        searches, prints = rows["search"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-        members, probes = np.flatnonzero(rows["is_member"]), np.flatnonzero(rows["is_probe"])
-        if not len(members):
-            continue
-        nodes, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
-        roots = np.arange(len(nodes))
-        forest = BKForest(prints[members], searches[members])
-        for probe, member in forest.within(radius, prints[probes], searches[probes]):
-            unite(roots, place[probes[probe]], place[members[member]])
+    for searches in tasks.slices(batches, "probes", _SEARCH_BYTES):
+        parents = searches["parents"].flatten().to_numpy()
+        forest = BKForest(*_flat(searches["fingerprints"]), parents)
+        both = [searches[name].flatten().to_numpy() for name in ("nodes", "probe_nodes")]
+        nodes, places = np.unique(np.concatenate(both), return_inverse=True)
+        of_member, of_probe = np.split(places, [len(parents)])
+
+        roots, trees = np.arange(len(nodes)), searches["probes"].value_parent_indices().to_numpy()
+        for probes, members in forest.within(radius, _flat(searches["probes"])[0], trees):
+            unite(roots, of_probe[probes], of_member[members])
         linked = nodes[roots] < nodes
         yield {"node": nodes[linked], "parent": nodes[roots[linked]]}
+
+
+def _flat(fingerprints: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    offsets = fingerprints.offsets.to_numpy()
+    return fingerprints.flatten().to_numpy().view(np.uint64), offsets - offsets[0]

@@ -86,18 +86,13 @@ def slices(batches: Batches, column: str, size: int) -> Iterator[pa.RecordBatch]
             yield batch[start:stop]
 
 
-def whole_groups(
-    batches: Batches, key: str, size: int, column: str | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``key`` in slices that never part equal keys.
-
-    A slice has about ``size`` rows, or bytes of ``column`` if one is named.
-    """
+def whole_groups(batches: Batches, key: str, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Like ``slices`` for rows that are sorted by ``key``, but equal keys are never parted."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
         groups = run_starts(rows[key].to_numpy())
-        before = offsets_of(_weights(rows, column))[groups] if column else groups
+        before = offsets_of(_weights(rows, column))[groups]
         cuts = groups[run_starts(before // size)]
         for start, stop in pairwise(cuts):
             yield rows[start:stop]
@@ -106,6 +101,8 @@ def whole_groups(
 
 
 def _weights(rows: pa.RecordBatch, column: str) -> np.ndarray:
+    if pa.types.is_list(rows[column].type):
+        return 8 * rows[column].value_lengths().to_numpy() + _ROW_BYTES
     return pc.binary_length(rows[column]).fill_null(0).to_numpy() + _ROW_BYTES
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from martspark.llm import simhash
-from martspark.llm.bk_tree import BKForest
+from martspark.llm.bk_tree import BKForest, grow_trees
 from martspark.llm.components import smallest_reachable
 from tests.llm import brute_force, corpus
 from tests.support import assert_rows, frame
@@ -18,9 +18,10 @@ def test_a_forest_finds_exactly_the_near_members_of_each_tree(radius):
     draw = random.Random(1)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
     prints = [draw.choice(centres) ^ draw.getrandbits(9) << 55 for _ in range(300)]
-    trees = [draw.randint(-1, 1) for _ in prints]
-    arrays = np.array(prints, np.uint64), np.array(trees)
-    found = [pair for part in BKForest(*arrays).within(radius, *arrays) for pair in zip(*part)]
+    members, offsets = np.array(prints, np.uint64), np.array([0, 120, 121, 300])
+    trees = np.repeat([0, 1, 2], np.diff(offsets))
+    forest = BKForest(members, offsets, grow_trees(members, offsets))
+    found = [pair for part in forest.within(radius, members, trees) for pair in zip(*part)]
     assert sorted(found) == [
         (one, other)
         for one in range(300)
@@ -43,7 +44,9 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(result, *((node, 0) for node in range(1, 40)), (51, 50))
 
 
-def test_splitting_a_crowded_shard_loses_no_link(spark):
+@pytest.mark.parametrize("broadcast_members", [0, 10_000])
+def test_splitting_a_crowded_shard_loses_no_link(spark, monkeypatch, broadcast_members):
+    monkeypatch.setattr(simhash, "BROADCAST_MEMBERS", broadcast_members)
     draw = random.Random(2)
     text = corpus.prose(draw, 150)
     docs = list(enumerate(f"{text} {corpus.prose(draw, 9)}" for _ in range(120)))
