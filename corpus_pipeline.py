@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
-the last return the columns of the documents.
+the last return the columns of the documents, further ones included whatever their names. Long texts
+are processed whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,22 +19,37 @@ from martspark.runtime import scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or no clear language."""
+    """Drop the documents that have no letters or no clear language.
+
+    Null and empty texts go. A null ``lang`` only keeps a row out of training, and null and repeated
+    ids pass through.
+    """
     return keep_identified(docs, language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Null and empty texts form one class. Of rows with one id the greatest text stays, and rows
+    without an id go.
+    """
     return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Null and empty texts stay. Rows with null or repeated ids are each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until sources weigh as the square roots of their sizes."""
+    """Repeat or leave out documents until sources weigh as the square roots of their sizes.
+
+    Null is a source like any other, and a source without any text goes. Rows with equal or null ids
+    draw alike.
+    """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     return mixing.mix(wrapped, mixing.source_rates(docs)).select("document.*")
 
@@ -41,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every copy's token ids in the mixture's order, and list them as read back.
 
-    A stored table has no order, so the copies are numbered again to restore it.
+    A stored table has no order, so the copies are numbered again to restore it. Null and empty texts
+    give only the end id, and rows with null or repeated ids are written like any other.
     """
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
     return token_round_trip(docs.select("doc_id", "text", copy.alias("copy")), mixing.shuffle_key())
