@@ -19,7 +19,7 @@ import pyarrow as pa
 from martspark.llm.arrays import pack, unpack
 
 # Latin-1 letters in UTF-8 after an optional space: a chunk that the tokenizer leaves in one piece.
-LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 
 # The first bytes of all UTF-8 characters that are white space.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"

@@ -27,7 +27,7 @@ class Rule:
     fails_when: str
 
 
-# The limits follow the Gopher, C4 and FineWeb filters, keeping those that suit any language.
+# The limits follow the Gopher, C4 and FineWeb filters, and assume that spaces part the words.
 RULES = (
     Rule(0, "too_few_words", "n_words < 10"),
     Rule(1, "repeated_phrases", "100 * n_repeat_words > 20 * n_words"),
