@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every copy's token ids in the mixture's order, and list them as read back.
 
-    A stored table has no order, so the copies are numbered again to restore it. Null and empty texts
-    give only the end id, and rows with null or repeated ids are written like any other.
+    A stored table has no order, so the copies are numbered again to restore it. Null and empty
+    texts give only the end id, and rows with null or repeated ids are written like any other.
     """
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
     return token_round_trip(docs.select("doc_id", "text", copy.alias("copy")), mixing.shuffle_key())
