@@ -5,8 +5,8 @@ therefore routed by its *anchor*, the least hash among its short grams, which de
 the window's content. Neighbouring windows mostly have the same anchor and travel together as a
 *passage*. The job has four steps:
 
-1. Documents are dealt into blocks of bounded size, and the anchors of all blocks are counted.
-2. Each block sends out its passages, except those whose anchor occurs once and so cannot repeat.
+1. Documents are compressed and dealt into blocks of bounded size, and all anchors are counted.
+2. Each block sends out its passages, except those whose anchor no other document has.
 3. Passages are shuffled by anchor and indexed shard by shard; the index finds the repeated windows.
 4. These return to their blocks, where they are cut from the texts.
 
@@ -26,6 +26,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,7 +37,10 @@ Span = tuple[int, int]
 
 # Bytes of text whose anchors one task counts in memory, as a multiple of the block size.
 _BLOCKS_PER_BUCKET = 2
+# Anchors that differ only in their low bits share a route, which shortens the shuffled rows.
+_ROUTE_SHIFT = 22
 
+_BLOCKS = "doc_id long, text binary, block long"
 _TALLIES = "bucket long, block long, anchors array<int>, counts array<int>"
 _SHARED = "block long, anchors array<long>, crowded array<boolean>"
 _PASSAGES = (
@@ -105,10 +109,11 @@ def remove_repeats(docs: DataFrame, search: WindowSearch) -> DataFrame:
     n_blocks = max(partitions, ((n_bytes or 0) + 64 * n_rows) // search.block_bytes)
     n_buckets = max(partitions, n_blocks // _BLOCKS_PER_BUCKET)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    packed = tasks.map_batches(texts.withColumn("block", block), _compress, _BLOCKS)
 
     def blocks() -> DataFrame:
         # Fresh column identities for each use; Spark still shuffles the texts only once.
-        return texts.withColumn("block", block).toDF("doc_id", "text", "block")
+        return packed.toDF(*packed.columns)
 
     tallies = tasks.map_groups(blocks(), "block", partial(_tally, search, n_buckets), _TALLIES)
     shared = tasks.map_groups(tallies, "bucket", partial(_shared, search.crowd), _SHARED)
@@ -126,9 +131,17 @@ def without_spans(text: bytes, spans: Sequence[Span]) -> bytes:
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
 
+def _compress(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for docs in batches:
+        texts = [compress(text.as_py()) for text in docs["text"]]
+        yield {"doc_id": docs["doc_id"], "text": texts, "block": docs["block"]}
+
+
 def _documents(block: pa.Table) -> list[tuple[int | None, bytes]]:
     """A block's rows by ascending id, in an order that every task finds alike."""
-    rows = zip(block["doc_id"].to_pylist(), block["text"].to_pylist())
+    texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
+    rows = zip(block["doc_id"].to_pylist(), texts)
     return sorted(rows, key=lambda row: (row[0] is None, row))
 
 
@@ -148,9 +161,11 @@ def _passages(
 
 
 def _tally(search: WindowSearch, n_buckets: int, block: pa.Table) -> tasks.Columns:
-    """How often a block holds each anchor, as one row per bucket."""
+    """How often a block holds each anchor, negative if in one document only; a row per bucket."""
     found = [_passages(search, n_buckets, search.split(text))[1] for _, text in _documents(block)]
     anchors, counts = np.unique(np.concatenate(found), return_counts=True)
+    distinct = [own[arrays.run_starts(own)] for own in map(np.sort, found)]
+    counts[np.unique(np.concatenate(distinct), return_counts=True)[1] == 1] *= -1
     starts = arrays.run_starts(anchors >> 32)
     offsets = np.append(starts, len(anchors))
     return {
@@ -162,11 +177,12 @@ def _tally(search: WindowSearch, n_buckets: int, block: pa.Table) -> tasks.Colum
 
 
 def _shared(crowd: int, bucket: pa.Table) -> tasks.Columns:
-    """For each block, its anchors in this bucket that occur more than once in the corpus."""
+    """For each block, its anchors in this bucket that occur in several documents of the corpus."""
     anchors = pc.list_flatten(bucket["anchors"]).to_numpy().view(np.uint32)
     _, kinds = np.unique(anchors, return_inverse=True)
-    totals = np.bincount(kinds, pc.list_flatten(bucket["counts"]).to_numpy())[kinds]
-    shared = np.flatnonzero(totals > 1)
+    counts = pc.list_flatten(bucket["counts"]).to_numpy()
+    totals = np.bincount(kinds, np.abs(counts))[kinds]
+    shared = np.flatnonzero(totals != -counts)
     sizes = pc.list_value_length(bucket["anchors"]).to_numpy()
     offsets = np.searchsorted(shared, arrays.offsets_of(sizes))
     whole = anchors[shared].astype(np.int64) | bucket["bucket"][0].as_py() << 32
@@ -223,10 +239,11 @@ class _Outbox:
                 own[content].append(start)
             else:
                 own[content] = starts = [start]
-                route = xxh3_64_intdigest(content) >> 1 if anchor is None else anchor
+                route = (xxh3_64_intdigest(content) if anchor is None else anchor) >> _ROUTE_SHIFT
                 self._rows.append((route, row, doc_id, starts, stop - start, content))
         for start, stop in _merged(copied):
-            self._rows.append((~(self._block << 32 | row), row, doc_id, [start], stop - start, None))
+            route = ~(self._block << 32 | row)
+            self._rows.append((route, row, doc_id, [start], stop - start, None))
 
     def columns(self) -> tasks.Columns:
         """All that was added."""
