@@ -81,12 +81,9 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
             F.left(after, F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
-    candidates = found.withColumn("gaps", F.split("text", CANDIDATE)).select(
-        "doc_id",
-        "path",
-        F.xxhash64("text").alias("text_hash"),
-        F.inline(F.transform("candidates", described)),
-    )
+    cut = found.withColumns({"gaps": F.split("text", CANDIDATE), "text_hash": F.xxhash64("text")})
+    each = F.inline(F.transform("candidates", described))
+    candidates = cut.select("doc_id", "path", "text_hash", each)
     in_order = Window.partitionBy("doc_id", "text_hash", "path").orderBy("place")
     start = F.sum("advance").over(in_order) - F.length("candidate")
     return candidates.distinct().select(
