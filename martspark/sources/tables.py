@@ -159,17 +159,20 @@ class Table:
         if not old.version:
             self.replace(rows, marks)
             return
-        new = replace(old, version=old.version + 1, marks={**old.marks, **(marks or {})})
-        work, fields = self._stage(rows, new.version, ranged=False)
+        work, fields = self._stage(rows, old.version + 1, ranged=False)
         written = self._folders_with_rows(f"{work}/new", rows.schema)
-        if not written and not stale:
-            self.set_marks(new.marks)
-            return
-        if self._announce:
-            self._announce(new.version, sorted({*stale, *written}))
+        touched = sorted({*stale, *written})
         known = {column["name"] for column in old.fields}
-        added = [column for column in fields if column["name"] not in known]
-        self._switch(work, replace(new, fields=old.fields + added), sorted(stale), written)
+        new = replace(
+            old,
+            version=old.version + bool(touched),
+            fields=old.fields + [column for column in fields if column["name"] not in known],
+            marks={**old.marks, **(marks or {})},
+        )
+        if touched and self._announce:
+            self._announce(new.version, touched)
+        if new != old:
+            self._switch(work, new, sorted(stale), written)
 
     def set_marks(self, marks: Marks) -> None:
         """Keep the rows under other marks. Without any, the table's writer builds it afresh."""

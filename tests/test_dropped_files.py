@@ -184,6 +184,13 @@ def test_a_drop_folder_is_stored_typed_and_once_despite_a_stop(spark, warehouse,
     )
 
 
+def test_a_dropped_file_in_which_nothing_parses_is_kept(spark, warehouse, tmp_path):
+    (tmp_path / "drops/erp/region").mkdir(parents=True)
+    (tmp_path / "drops/erp/region/a.json").write_text("{cut")
+    ingest_drop_folder(spark, str(tmp_path / "drops"), warehouse.path)
+    assert_rows(warehouse["bronze_typed_region"].read().select("_rescued_data"), ("{cut",))
+
+
 def test_types_of_the_sample_files(spark, data_folder):
     types = landing.bronze_type_inference(spark, str(data_folder / "sf0.01"))
     of_lines = types.where("dataset = 'transaction'")

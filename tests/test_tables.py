@@ -84,9 +84,9 @@ def test_appends_add_columns_and_number_their_batches(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "table"), Layout(numbered=True))
     table.append(rows(("a", "x", 1)), {"source": 1})
     table.append(rows(("b", "x", 2)).withColumn("note", F.lit("new")))
-    table.append(rows(), {"other": 5})
+    table.append(rows().withColumn("unused", F.lit(0)), {"other": 5})
     assert table.state.version == 2 and table.reflects({"source": 1, "other": 5})
-    assert_rows(table.read(), ("a", "x", 1, 1, None), ("b", "x", 2, 2, "new"))
+    assert_rows(table.read(), ("a", "x", 1, 1, None, None), ("b", "x", 2, 2, "new", None))
     assert_rows(table.since(1).select("k"), ("b",))
 
 
