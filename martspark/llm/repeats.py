@@ -18,7 +18,7 @@ in a footer with ever different surroundings, are routed one by one.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,11 +42,10 @@ _ROUTE_SHIFT = 22
 
 _BLOCKS = "doc_id long, text binary, block long"
 _TALLIES = "bucket long, block long, anchors array<int>, counts array<int>"
-_SHARED = "block long, anchors array<long>, crowded array<boolean>"
-_PASSAGES = (
-    "route long, block long, row int, doc_id long, starts array<int>, n_windows int, content binary"
-)
-_REPEATS = "block long, row int, start int, stop int"
+_SHARED = "bucket long, block long, anchors array<int>, crowded array<boolean>"
+# Places count units from the start of a block, with a gap of one after each document.
+_PASSAGES = "route long, block long, doc_id long, starts array<int>, n_windows int, content binary"
+_REPEATS = "block long, start int, n_windows int"
 _RESULT = (
     "doc_id long, size long, n_removed long, spans array<struct<start: long, stop: long>>,"
     " kept binary"
@@ -139,7 +138,7 @@ def _compress(batches: tasks.Batches) -> Iterator[tasks.Columns]:
 
 
 def _documents(block: pa.Table) -> list[tuple[int | None, bytes]]:
-    """A block's rows by ascending id, in an order that every task finds alike."""
+    """A block's rows by ascending id, null last, in an order that every task finds alike."""
     texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
     rows = zip(block["doc_id"].to_pylist(), texts)
     return sorted(rows, key=lambda row: (row[0] is None, row))
@@ -178,37 +177,38 @@ def _tally(search: WindowSearch, n_buckets: int, block: pa.Table) -> tasks.Colum
 
 def _shared(crowd: int, bucket: pa.Table) -> tasks.Columns:
     """For each block, its anchors in this bucket that occur in several documents of the corpus."""
-    anchors = pc.list_flatten(bucket["anchors"]).to_numpy().view(np.uint32)
+    anchors = pc.list_flatten(bucket["anchors"]).to_numpy()
     _, kinds = np.unique(anchors, return_inverse=True)
     counts = pc.list_flatten(bucket["counts"]).to_numpy()
     totals = np.bincount(kinds, np.abs(counts))[kinds]
     shared = np.flatnonzero(totals != -counts)
     sizes = pc.list_value_length(bucket["anchors"]).to_numpy()
     offsets = np.searchsorted(shared, arrays.offsets_of(sizes))
-    whole = anchors[shared].astype(np.int64) | bucket["bucket"][0].as_py() << 32
     return {
+        "bucket": bucket["bucket"],
         "block": bucket["block"],
-        "anchors": pa.ListArray.from_arrays(offsets, whole),
+        "anchors": pa.ListArray.from_arrays(offsets, anchors[shared]),
         "crowded": pa.ListArray.from_arrays(offsets, totals[shared] > crowd),
     }
 
 
 def _send(search: WindowSearch, n_buckets: int, block: pa.Table, shared: pa.Table) -> tasks.Columns:
     """The passages of a block that may hold a repeat."""
-    anchors = pc.list_flatten(shared["anchors"]).to_numpy()
+    buckets = np.repeat(shared["bucket"].to_numpy(), pc.list_value_length(shared["anchors"]))
+    anchors = buckets << 32 | pc.list_flatten(shared["anchors"]).to_numpy().view(np.uint32)
     order = np.argsort(anchors)
     known = np.append(anchors[order], np.iinfo(np.int64).max)
     crowded = pc.list_flatten(shared["crowded"]).to_numpy()[order]
     outbox = _Outbox(search, block["block"][0].as_py())
-    for row, (doc_id, text) in enumerate(_documents(block)):
+    for doc_id, text in _documents(block):
         if doc_id is None:
-            continue
+            break
         units = search.split(text)
         offsets, anchors = _passages(search, n_buckets, units)
         places = np.searchsorted(known, anchors)
         wanted = np.flatnonzero(known[places] == anchors)
         details = offsets[wanted], offsets[wanted + 1], anchors[wanted], crowded[places[wanted]]
-        outbox.add_document(row, doc_id, units, list(zip(*(part.tolist() for part in details))))
+        outbox.add_document(doc_id, units, list(zip(*(part.tolist() for part in details))))
     return outbox.columns()
 
 
@@ -219,50 +219,49 @@ class _Outbox:
     """
 
     def __init__(self, search: WindowSearch, block: int) -> None:
-        self._search, self._block = search, block
+        self._search, self._block, self._place = search, block, 0
         self._first_holder: dict[bytes, int] = {}
         self._rows: list[tuple] = []
 
-    def add_document(self, row: int, doc_id: int, units: Sequence, passages: list[tuple]) -> None:
-        """Add ``(start, stop, anchor, crowded)`` passages. Documents must come by ascending id."""
-        join, tail = self._search.join, self._search.window - 1
+    def add_document(self, doc_id: int, units: Sequence, passages: list[tuple]) -> None:
+        """Add the ``(start, stop, anchor, crowded)`` passages of the block's next document."""
+        join, tail, base = self._search.join, self._search.window - 1, self._place
         own: dict[bytes, list[int]] = {}
         copied = []
         while passages:
             start, stop, anchor, crowded = passages.pop()
             content = join(units[start : stop + tail])
             if self._first_holder.setdefault(content, doc_id) < doc_id:
-                copied.append((start, stop))
+                copied.append((base + start, base + stop))
             elif crowded:
                 passages += [(window, window + 1, None, False) for window in range(start, stop)]
             elif content in own:
-                own[content].append(start)
+                own[content].append(base + start)
             else:
-                own[content] = starts = [start]
+                own[content] = starts = [base + start]
                 route = (xxh3_64_intdigest(content) if anchor is None else anchor) >> _ROUTE_SHIFT
-                self._rows.append((route, row, doc_id, starts, stop - start, content))
+                self._rows.append((route, doc_id, starts, stop - start, content))
         for start, stop in _merged(copied):
-            route = ~(self._block << 32 | row)
-            self._rows.append((route, row, doc_id, [start], stop - start, None))
+            self._rows.append((~self._block, doc_id, [start], stop - start, None))
+        self._place += len(units) + 1
 
     def columns(self) -> tasks.Columns:
         """All that was added."""
-        names = "route", "row", "doc_id", "starts", "n_windows", "content"
+        names = "route", "doc_id", "starts", "n_windows", "content"
         block = np.full(len(self._rows), self._block)
         return {"block": block, **tasks.columns_of(self._rows, *names)}
 
 
 def _search_shards(search: WindowSearch, batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    """The spans of units that repeated windows cover, for passages sorted by route."""
+    """The runs of repeated windows, for passages sorted by route."""
     for shard in tasks.whole_groups(batches, "route", "content", search.shard_bytes):
         rows, starts, stops = _repeated_windows(search, shard)
         places = shard["starts"].take(rows)
-        each, at = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()
+        each = places.value_parent_indices().to_numpy()
         yield {
             "block": shard["block"].take(rows[each]),
-            "row": shard["row"].take(rows[each]),
-            "start": at + starts[each],
-            "stop": at + stops[each] + search.window - 1,
+            "start": places.flatten().to_numpy() + starts[each],
+            "n_windows": (stops - starts)[each],
         }
 
 
@@ -292,16 +291,17 @@ def _repeated_windows(search: WindowSearch, shard: pa.RecordBatch) -> list[np.nd
 
 def _cut(search: WindowSearch, block: pa.Table, repeats: pa.Table) -> tasks.Columns:
     """The documents of a block without their repeated spans."""
-    found = defaultdict(list)
-    columns = (repeats[name].to_numpy().tolist() for name in ("row", "start", "stop"))
-    for row, start, stop in zip(*columns):
-        found[row].append((start, stop))
-    rows = []
-    for row, (doc_id, text) in enumerate(_documents(block)):
-        spans = _merged(found[row])
+    starts = repeats["start"].to_numpy()
+    stops = starts + repeats["n_windows"].to_numpy() + search.window - 1
+    found = _merged(list(zip(starts.tolist(), stops.tolist())))
+    rows, base = [], 0
+    for doc_id, text in _documents(block):
+        size = len(search.split(text))
+        own = found[bisect(found, (base,)) : bisect(found, (base + size,))]
+        spans = [(start - base, stop - base) for start, stop in own]
         n_removed = sum(stop - start for start, stop in spans)
-        kept = search.cut(text, spans) if spans else text
-        rows.append((doc_id, len(search.split(text)), n_removed, spans, kept))
+        rows.append((doc_id, size, n_removed, spans, search.cut(text, spans) if spans else text))
+        base += size + 1
     return tasks.columns_of(rows, "doc_id", "size", "n_removed", "spans", "kept")
 
 
