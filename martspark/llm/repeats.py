@@ -268,10 +268,12 @@ def _search_shards(search: WindowSearch, batches: tasks.Batches) -> Iterator[tas
 def _repeated_windows(search: WindowSearch, shard: pa.RecordBatch) -> list[np.ndarray]:
     """The row, start and stop of each run of repeated windows. Equal passages are indexed once."""
     copied = shard["content"].is_null().to_numpy(zero_copy_only=False)
-    sent = np.flatnonzero(~copied)
+    _, sharing = np.unique(shard["route"].to_numpy(), return_counts=True)
+    # A passage that is alone on its route has nothing to be compared with.
+    sent = np.flatnonzero(~copied & np.repeat(sharing > 1, sharing))
     runs = []
     if len(sent):
-        contents = shard["content"].drop_null().dictionary_encode()
+        contents = shard["content"].take(sent).dictionary_encode()
         kinds = contents.indices.to_numpy()
         _, ages = np.unique(shard["doc_id"].to_numpy()[sent], return_inverse=True)
         owners = np.full(len(contents.dictionary), len(sent))
