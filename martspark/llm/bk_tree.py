@@ -47,12 +47,17 @@ class BKForest:
         self._edges, self._children = edges[order], children[order]
 
     def within(
-        self, radius: int, fingerprints: np.ndarray, trees: np.ndarray
+        self, radii: int | np.ndarray, fingerprints: np.ndarray, trees: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a probe and a member of its tree, by position, in portions of bounded size."""
+        """Pairs of a probe and a member of its tree, by position, in portions of bounded size.
+
+        ``radii`` has the greatest distance for each probe, or one for all.
+        """
+        radii = np.broadcast_to(radii, len(trees))
         pending = [(np.arange(len(trees)), self._roots[trees])]
         while pending:
             probes, nodes = pending.pop()
+            radius = radii[probes]
             differing = fingerprints[probes] ^ self._fingerprints[nodes]
             distances = np.bitwise_count(differing).astype(np.int64)
             yield probes[distances <= radius], nodes[distances <= radius]

@@ -19,6 +19,19 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = higher
 
 
+def stars(nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """A row of those ascending ``nodes`` that are not their own root, and a row of their roots."""
+    return np.stack([nodes, nodes[roots]])[:, nodes[roots] < nodes]
+
+
+def contract(links: np.ndarray) -> np.ndarray:
+    """Two rows of linked nodes as one link for each node, to the smallest that it reaches."""
+    nodes, places = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    unite(roots, *places.reshape(links.shape))
+    return stars(nodes, roots)
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to its smallest.
 

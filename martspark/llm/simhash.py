@@ -4,9 +4,12 @@ Two fingerprints that differ in at most r bits agree in all but r of any blocks
 cut into. Each choice of agreeing blocks thus deals the distinct fingerprints into *shards* such
 that every near pair shares one, and each shard is searched in a BK-tree of its own.
 
-A shard that outgrows a tree, as around a much-copied text, becomes several trees, which are
-broadcast to the tasks that hold the shard's other fingerprints. The trees of all other shards stay
-where they were built. A search reports a spanning forest of what it linked instead of all pairs.
+A shard that outgrows a tree, as around a much-copied text, is parted into *cells* by the bits that
+split it most evenly. Cells that differ in d of those bits are searched for each other within r - d
+of the remaining ones, and not at all if d exceeds r, so the cells that a fingerprint visits grow
+only with a power of the logarithm of the shard's size. The trees of such shards are broadcast to
+the tasks that hold their neighbours; all others stay where they were built. A search reports a
+spanning forest of what it linked instead of all pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from xxhash import xxh64_digest
 
 from martspark.llm import tasks
 from martspark.llm.bk_tree import BKForest, grow_trees
-from martspark.llm.components import smallest_reachable, unite
+from martspark.llm.components import contract, smallest_reachable, stars, unite
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import lookup
 from martspark.runtime import materialize
@@ -34,10 +37,14 @@ BROADCAST_MEMBERS = 1_000_000
 
 _SEED = 42
 _SEARCH_BYTES = 2**19
-_TREES = """shard long, part long, parts long, nodes array<long>, fingerprints array<long>,
+_HELD_LINKS = 2**20
+_TASKS_PER_CORE = 4
+_TREES = """cell long, n_cells long, part long, nodes array<long>, fingerprints array<long>,
             parents array<int>"""
 # Blocks are added until shards of unrelated fingerprints are expected to be smaller than this.
 _EXPECTED_SHARD = 256
+# Cells are uneven, so on average they get only a part of what a tree may hold.
+_CELLS_PER_TREE = 8
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -72,9 +79,8 @@ def near_duplicate_classes(
     texts, schema = tasks.ids_and_bytes(docs), "doc_id long, fingerprint long"
     prints = materialize(tasks.map_batches(texts, partial(_fingerprints, shingle), schema))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
-    shards = _shards(nodes, _shard_masks(radius, nodes.count()), tree_size)
-    trees = materialize(tasks.map_batches(shards, _grow, _TREES))
-    links = tasks.map_batches(_searches(trees), partial(_links, radius), "node long, parent long")
+    searches = _searches(_trees(nodes, radius, tree_size), radius)
+    links = tasks.map_batches(searches, _links, "node long, parent long")
     classes = lookup(nodes, smallest_reachable(links), "node", "left")
     return lookup(prints, classes, "fingerprint", "left").selectExpr(
         "doc_id", "fingerprint", "nvl2(doc_id, coalesce(parent, node), NULL) AS component_id"
@@ -106,52 +112,107 @@ def _shard_masks(radius: int, n_fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _shards(nodes: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
-    """The members of each shard that has several, in ``parts`` of about ``tree_size`` at most."""
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    dealt = nodes.withColumn("shard", F.explode(F.array(*shards)))
-    sizes = dealt.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts"))
-    return (
-        lookup(dealt, sizes.where("parts > 1"), "shard", "left")
-        .fillna({"parts": 1})
-        .groupBy("shard", F.expr("pmod(xxhash64(fingerprint), parts) AS part"), "parts")
+def _trees(nodes: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """The tree of each cell. One that is still too large has a tree for each ``part``."""
+    placed = _cells(nodes, _shard_masks(radius, nodes.count()), tree_size)
+    parts = F.ceil(F.count("*") / tree_size).alias("parts")
+    sizes = placed.where("n_cells > 1").groupBy("cell").agg(parts)
+    part = F.expr("pmod(xxhash64(fingerprint), coalesce(parts, 1)) AS part")
+    members = (
+        lookup(placed, materialize(sizes.where("parts > 1")), "cell", "left")
+        .groupBy("cell", "n_cells", part)
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-        .where("parts > 1 OR size(members) > 1")
+        .where("n_cells > 1 OR size(members) > 1")
         .selectExpr("* EXCEPT (members)", "members.node nodes", "members.fingerprint fingerprints")
     )
+    return materialize(tasks.map_batches(members, _grow, _TREES))
+
+
+def _cells(nodes: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+    """Each node once per mask, in one of the ``n_cells`` of its shard.
+
+    The bits that choose a cell are cleared in the ``fingerprint`` and flip the lowest bits of the
+    shard's hash instead, so two cells of a shard differ in as many bits as they took out.
+    """
+    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    dealt = nodes.withColumn("shard", F.explode(F.array(*shards)))
+    crowded = dealt.groupBy("shard").count().where(F.col("count") > tree_size)
+    tilts = [f"struct(abs(avg(getbit(fingerprint, {n})) - 0.5) tilt, {n} bit)" for n in range(64)]
+    evenest = f"sort_array(array({', '.join(tilts)})).bit"
+    cell_size = min(max(tree_size // _CELLS_PER_TREE, 2), tree_size)
+    bits = F.expr(f"slice({evenest}, 1, int(ceil(log2(count(*) / {cell_size})))) AS bits")
+    splits = materialize(lookup(dealt, crowded, "shard", "left_semi").groupBy("shard").agg(bits))
+
+    taken = "aggregate(bits, 0L, (taken, bit) -> 2 * taken + getbit(fingerprint, bit))"
+    rest = "aggregate(bits, fingerprint, (rest, bit) -> rest & ~shiftleft(1L, bit))"
+    return lookup(dealt, splits, "shard", "left").selectExpr(
+        "node",
+        f"coalesce({rest}, fingerprint) AS fingerprint",
+        f"shard ^ coalesce({taken}, 0L) AS cell",
+        "coalesce(shiftleft(1L, array_size(bits)), 1L) AS n_cells",
+    )
 
 
 def _grow(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    for shards in tasks.slices(batches, "nodes", _SEARCH_BYTES):
-        prints, offsets = _flat(shards["fingerprints"])
+    for cells in tasks.slices(batches, "nodes", _SEARCH_BYTES):
+        prints, offsets = _flat(cells["fingerprints"])
         parents = pa.ListArray.from_arrays(offsets, grow_trees(prints, offsets).astype(np.int32))
-        yield {**dict(zip(shards.column_names, shards.columns)), "parents": parents}
+        yield {**dict(zip(cells.column_names, cells.columns)), "parents": parents}
 
 
-def _searches(trees: DataFrame) -> DataFrame:
-    """Each tree with its own members as probes, and again with those of each earlier part."""
+def _searches(trees: DataFrame, radius: int) -> DataFrame:
+    """Each tree with its own members as probes, and again with those of each earlier neighbour.
+
+    The ``radius`` of a search is what the distance between the two cells leaves.
+    """
     as_probes = "nodes AS probe_nodes", "fingerprints AS probes"
-    crowded = trees.where("parts > 1")
-    later_parts = "explode(sequence(part + 1, parts - 1)) AS part"
-    probes = crowded.where("part + 1 < parts").selectExpr("shard", later_parts, *as_probes)
-    small = (crowded.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= BROADCAST_MEMBERS
-    across = probes.join(F.broadcast(crowded) if small else crowded, ["shard", "part"])
-    return trees.selectExpr("*", *as_probes).unionByName(across)
+    crowded = trees.where("n_cells > 1")
+    n_trees, n_members = crowded.agg(F.count("*"), F.sum(F.size("nodes"))).first()
+    # Trees are small but slow to search, so they are spread by their number and not by bytes.
+    n_tasks = min(n_trees + 1, _TASKS_PER_CORE * trees.sparkSession.sparkContext.defaultParallelism)
+    flips = f"filter(sequence(0L, n_cells - 1), flip -> bit_count(flip) <= {radius})"
+    probes = (
+        crowded.repartition(n_tasks, "cell", "part")
+        .withColumn("flip", F.explode(F.expr(flips)))
+        .selectExpr(
+            "struct(cell, part) AS home",
+            "cell ^ flip AS cell",
+            f"{radius} - bit_count(flip) AS radius",
+            *as_probes,
+        )
+    )
+    small = (n_members or 0) <= BROADCAST_MEMBERS
+    met = probes.join(F.broadcast(crowded) if small else crowded, "cell")
+    across = met.where("home < struct(cell, part)").drop("home")
+    return trees.selectExpr("*", f"{radius} AS radius", *as_probes).unionByName(across)
 
 
-def _links(radius: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+def _links(batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    """What a task's searches link. They find much of it again and again, so it is contracted."""
+    held, n_held = [], 0
     for searches in tasks.slices(batches, "probes", _SEARCH_BYTES):
-        parents = searches["parents"].flatten().to_numpy()
-        forest = BKForest(*_flat(searches["fingerprints"]), parents)
-        both = [searches[name].flatten().to_numpy() for name in ("nodes", "probe_nodes")]
-        nodes, places = np.unique(np.concatenate(both), return_inverse=True)
-        of_member, of_probe = np.split(places, [len(parents)])
-
-        roots, trees = np.arange(len(nodes)), searches["probes"].value_parent_indices().to_numpy()
-        for probes, members in forest.within(radius, _flat(searches["probes"])[0], trees):
-            unite(roots, of_probe[probes], of_member[members])
-        linked = nodes[roots] < nodes
-        yield {"node": nodes[linked], "parent": nodes[roots[linked]]}
+        held.append(_search(searches))
+        n_held += held[-1].shape[1]
+        if n_held > _HELD_LINKS:
+            yield dict(zip(("node", "parent"), contract(np.hstack(held))))
+            held, n_held = [], 0
+    if held:
+        yield dict(zip(("node", "parent"), contract(np.hstack(held))))
+
+
+def _search(searches: pa.RecordBatch) -> np.ndarray:
+    """A spanning forest of the near pairs, as a row of nodes and a row of their parents."""
+    parents = searches["parents"].flatten().to_numpy()
+    forest = BKForest(*_flat(searches["fingerprints"]), parents)
+    both = [searches[name].flatten().to_numpy() for name in ("nodes", "probe_nodes")]
+    nodes, places = np.unique(np.concatenate(both), return_inverse=True)
+    of_member, of_probe = np.split(places, [len(parents)])
+
+    roots, trees = np.arange(len(nodes)), searches["probes"].value_parent_indices().to_numpy()
+    radii = searches["radius"].to_numpy()[trees]
+    for probes, members in forest.within(radii, _flat(searches["probes"])[0], trees):
+        unite(roots, of_probe[probes], of_member[members])
+    return stars(nodes, roots)
 
 
 def _flat(fingerprints: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

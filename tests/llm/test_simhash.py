@@ -8,7 +8,7 @@ import pytest
 
 from martspark.llm import simhash
 from martspark.llm.bk_tree import BKForest, grow_trees
-from martspark.llm.components import smallest_reachable
+from martspark.llm.components import contract, smallest_reachable
 from tests.llm import brute_force, corpus
 from tests.support import assert_rows, frame
 
@@ -37,6 +37,12 @@ def test_near_fingerprints_share_a_shard_at_any_size(n_fingerprints):
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
+def test_contracting_leaves_one_link_per_node():
+    links = np.array([[9, 7, 7, 9, 50, 5], [7, -3, -3, 5, 40, 5]])
+    assert contract(links).tolist() == [[5, 7, 9, 50], [-3, -3, -3, 40]]
+    assert contract(links[:, :0]).shape == (2, 0)
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(51, 50), (51, 50)]
@@ -56,3 +62,43 @@ def test_splitting_a_crowded_shard_loses_no_link(spark, monkeypatch, broadcast_m
     rows = corpus.documents(spark, [*docs, docs[5], (None, text)])
     classes = simhash.near_duplicate_classes(rows, tree_size=8)
     assert_rows(classes.select("doc_id", "component_id"), *expected, expected[5], (None, None))
+
+
+def cloud(seed, size, n_loose):
+    """Distinct signed fingerprints that agree in all but ``n_loose`` bits, the sign among those."""
+    draw = random.Random(seed)
+    centre, loose = draw.getrandbits(63), [-(2**63), *(1 << bit for bit in range(3, 63, 5))]
+    loose += [1 << bit for bit in range(1, 63, 5)]
+    flips = (sum(bit for bit in loose[:n_loose] if draw.random() < 0.4) for _ in range(size))
+    return list({centre ^ flip for flip in flips})
+
+
+def searches(spark, prints, radius, tree_size):
+    nodes = frame(spark, "node long, fingerprint long", *enumerate(prints))
+    return simhash._searches(simhash._trees(nodes, radius, tree_size), radius)
+
+
+@pytest.mark.parametrize("radius", [0, 2, 4])
+def test_neighbouring_cells_hold_exactly_the_near_pairs(spark, radius):
+    def near(one, other, radius):
+        return ((one ^ other) % 2**64).bit_count() <= radius
+
+    prints = cloud(1, 500, 20)
+    found = {
+        (min(probe_node, node), max(probe_node, node))
+        for search in searches(spark, prints, radius, tree_size=8).collect()
+        for probe_node, probe in zip(search.probe_nodes, search.probes)
+        for node, member in zip(search.nodes, search.fingerprints)
+        if node != probe_node and near(probe, member, search.radius)
+    }
+    pairs = combinations(range(len(prints)), 2)
+    assert found == {(one, two) for one, two in pairs if near(prints[one], prints[two], radius)}
+
+
+def test_a_crowd_sixteen_times_as_large_takes_few_more_searches_per_member(spark):
+    def per_member(size):
+        prints = cloud(2, size, 25)
+        planned = searches(spark, prints, radius=4, tree_size=2)
+        return planned.selectExpr("sum(size(probes))").first()[0] / len(prints)
+
+    assert per_member(2**14) < 5 * per_member(2**10)
