@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -107,8 +109,7 @@ def remove_repeats(docs: DataFrame, search: WindowSearch) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(partitions, ((n_bytes or 0) + 64 * n_rows) // search.block_bytes)
     n_buckets = max(partitions, n_blocks // _BLOCKS_PER_BUCKET)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    packed = tasks.map_batches(texts.withColumn("block", block), _compress, _BLOCKS)
+    packed = _in_blocks(texts, n_blocks)
 
     def blocks() -> DataFrame:
         # Fresh column identities for each use; Spark still shuffles the texts only once.
@@ -130,11 +131,26 @@ def without_spans(text: bytes, spans: Sequence[Span]) -> bytes:
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
 
-def _compress(batches: tasks.Batches) -> Iterator[tasks.Columns]:
-    compress = zstandard.ZstdCompressor(level=1).compress
+def _in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows with compressed texts, each in the ``block`` that its hash names.
+
+    A block is held in memory, so the repeats of a row must not all follow it there. Each task deals
+    them to one block after another, which comes out the same in whatever order a retry meets them.
+    """
+    hashed = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
+    return tasks.map_batches(hashed, partial(_deal, n_blocks), _BLOCKS)
+
+
+def _deal(n_blocks: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
+    compress, seen = zstandard.ZstdCompressor(level=1).compress, Counter()
+    task = xxh3_64_intdigest(TaskContext.get().partitionId().to_bytes(4))
     for docs in batches:
+        blocks = []
+        for row in docs["hash"].to_pylist():
+            blocks.append((row + task + seen[row] if seen[row] else row) % n_blocks)
+            seen[row] += 1
         texts = [compress(text.as_py()) for text in docs["text"]]
-        yield {"doc_id": docs["doc_id"], "text": texts, "block": docs["block"]}
+        yield {"doc_id": docs["doc_id"], "text": texts, "block": blocks}
 
 
 def _documents(block: pa.Table) -> list[tuple[int | None, bytes]]:

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from martspark.llm import repeats, tasks
 from martspark.llm.bwt import common_prefixes, sort_rotations
 from martspark.llm.fm_index import FMIndex
 from martspark.llm.substring_dedup import WordSearch, remove_repeated_words
 from martspark.llm.suffix_dedup import ByteSearch, remove_repeated_bytes
 from tests.llm import brute_force, corpus
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, bag, final_plan
 
 SEQUENCES = st.lists(st.integers(1, 3), min_size=1, max_size=40)
 
@@ -76,3 +77,14 @@ def test_kept_text_has_its_layout_and_texts_are_shuffled_once(spark):
     result = remove_repeated_words(docs, WordSearch(window=3, gram=1))
     assert_rows(result, (1, 4, 0, [], "a b c d"), (2, 5, 3, [(1, 4)], " new\tend\n"))
     assert final_plan(result).count("ReusedExchange") == 2
+
+
+@pytest.mark.parametrize("hot_id", [None, 2])
+def test_a_row_that_fills_the_table_is_spread_over_the_blocks(spark, hot_id):
+    rows = [(1, "a b c d"), *[(hot_id, "b c d e f g")] * 900, (3, "e f g h")]
+    docs = corpus.documents(spark, rows)
+    assert max(bag(repeats._in_blocks(tasks.ids_and_bytes(docs), 30), "block").values()) < 40
+
+    result = remove_repeated_words(docs, WordSearch(window=3, gram=1))
+    digests = result.selectExpr("doc_id", "n_words", "n_removed", "sha2(trim(kept), 256)")
+    assert_rows(digests, *brute_force.substring_dedup(rows, 3))
