@@ -50,9 +50,9 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     A copy has the columns of ``docs``, its number ``copy`` from 0, and the ``shuffle_key`` by which
     the result is sorted. These two replace input columns of the same names.
 
-    A source that ``rates`` does not list gets no copies. The draw depends on ``doc_id`` and
-    ``seed`` alone, so rows with equal or null ids draw alike, and texts of any length, null
-    included, are copied unchanged. An empty table gives no rows.
+    A source that ``rates`` does not list gets no copies. The draw depends on ``doc_id``, ``text``
+    and ``seed`` alone, so rows with equal or null ids draw alike only if their texts are equal too.
+    Texts of any length, null included, are copied unchanged. An empty table gives no rows.
     """
     key = F.md5(F.to_json(F.array("source"))).alias("key")
     rows = docs.select(F.struct("*").alias("row"), key)
@@ -61,7 +61,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     small = keyed.count() <= BROADCAST_SOURCES
     rated = rows.join(F.broadcast(keyed) if small else keyed, "key")
 
-    draw = F.xxhash64(F.lit("copies"), F.lit(seed), F.col("row.doc_id").cast("long"))
+    draw = F.xxhash64(F.lit("copies"), F.lit(seed), F.col("row.doc_id").cast("long"), "row.text")
     count = poisson_quantile(F.shiftrightunsigned(draw, 11) / 2**53, F.col("rate"))
     copies = rated.select("row", F.posexplode(F.array_repeat(F.lit(0), count)))
     numbered = copies.select(F.col("row").withField("copy", F.col("pos")).alias("row"))
@@ -70,8 +70,8 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def shuffle_key(seed: int = 0) -> Column:
-    """The place in the mixture of a row with ``doc_id`` and ``copy``."""
-    identity = F.col("doc_id").cast("long"), F.col("copy").cast("long")
+    """The place in the mixture of a row with ``doc_id``, ``text`` and ``copy``."""
+    identity = F.col("doc_id").cast("long"), "text", F.col("copy").cast("long")
     return F.xxhash64(F.lit("order"), F.lit(seed), *identity)
 
 

@@ -59,3 +59,11 @@ def test_the_order_depends_on_the_seed_alone(docs, monkeypatch):
     assert order(docs.repartition(7), 0) == first != order(docs, 1)
     assert len(set(first)) == len(first)
     assert sum(one[0] == other[0] for one, other in zip(first, first[1:])) < 10
+
+
+def test_texts_without_an_id_draw_and_are_placed_independently(spark):
+    docs = spark.range(5000).selectExpr("bigint(NULL) doc_id", "string(id) text", "'web' source")
+    mixture = mixing.mix(docs, mixing.source_rates(docs)).collect()
+    assert len(mixture) == pytest.approx(5000, rel=0.05)
+    assert len({row.text for row in mixture}) == pytest.approx(5000 * (1 - 1 / math.e), rel=0.05)
+    assert len({row.shuffle_key for row in mixture}) == len(mixture)
