@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until sources weigh as the square roots of their sizes.
 
     Null is a source like any other, and a source without any text goes. Rows with equal or null ids
-    draw alike.
+    draw alike only if their texts are equal too.
     """
-    wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     return mixing.mix(wrapped, mixing.source_rates(docs)).select("document.*")
 
 
@@ -60,8 +60,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A stored table has no order, so the copies are numbered again to restore it. Null and empty
     texts give only the end id, and rows with null or repeated ids are written like any other.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
-    return token_round_trip(docs.select("doc_id", "text", copy.alias("copy")), mixing.shuffle_key())
+    copies = Window.partitionBy(F.xxhash64("text"), "doc_id").orderBy("doc_id")
+    numbered = docs.select("doc_id", "text", (F.row_number().over(copies) - 1).alias("copy"))
+    return token_round_trip(numbered, mixing.shuffle_key())
 
 
 STAGES = [
