@@ -40,9 +40,11 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
     return language.train(docs.where(~held_out()), tokenizer_file(PIECE_VOCABULARY))
 
 
-def token_round_trip(docs: DataFrame, order: str | Column = "doc_id") -> DataFrame:
-    """Write token files to the shared folder, and report each document as decoded from them."""
-    path = scratch_folder(docs.sparkSession)
+def token_round_trip(
+    docs: DataFrame, order: str | Column = "doc_id", path: str | None = None
+) -> DataFrame:
+    """Write token files, by default to the shared folder, and report each document as decoded."""
+    path = path or scratch_folder(docs.sparkSession)
     write_tokens(docs, path, tokenizer_file(TOKENIZER), END_ID, order)
     return read_tokens(docs.sparkSession, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
