@@ -3,10 +3,16 @@
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
 the last return the columns of the documents, further ones included whatever their names. Long texts
 are processed whole, and an empty table gives an empty result.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +21,10 @@ from martspark.llm.decontamination import drop_contaminated
 from martspark.llm.language import keep_identified
 from martspark.llm.queries import language_model, read_table, token_round_trip
 from martspark.llm.simhash import drop_near_duplicates
-from martspark.runtime import scratch_folder
+from martspark.runtime import build_session, scratch_folder
+from martspark.sources.folders import Folder
+
+log = logging.getLogger("martspark.corpus_pipeline")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,15 +63,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(wrapped, mixing.source_rates(docs)).select("document.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write every copy's token ids in the mixture's order, and list them as read back.
 
     A stored table has no order, so the copies are numbered again to restore it. Null and empty
-    texts give only the end id, and rows with null or repeated ids are written like any other.
+    texts give only the end id, and rows with null or repeated ids are written like any other. The
+    files go to the new folder ``path``, or else to the shared folder.
     """
     copies = Window.partitionBy(F.xxhash64("text"), "doc_id").orderBy("doc_id")
     numbered = docs.select("doc_id", "text", (F.row_number().over(copies) - 1).alias("copy"))
-    return token_round_trip(numbered, mixing.shuffle_key())
+    return token_round_trip(numbered, mixing.shuffle_key(), path)
 
 
 STAGES = [
@@ -74,10 +84,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
-    docs, folder = read_table(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and store them in ``output`` or the shared folder.
+
+    A stage's result is ``<stage>/documents.parquet``, and the token files are in
+    ``token_output/tokens``. A stage's folder gets its name only when it is complete, so a run that
+    was stopped is started again with the same ``output`` and skips what it had finished. It is a
+    ``ValueError`` if that was begun from another input folder.
+    """
+    docs, folder = read_table(spark, sf_dir), Folder(spark, output or scratch_folder(spark))
+    _claim(folder, Folder(spark, sf_dir).uri)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        if not folder.exists(name):
+            attempt = f"_attempts/{uuid.uuid4().hex}"
+            files = {"path": f"{folder.path}/{attempt}/tokens"} if stage is encode else {}
+            result = stage(spark, docs, sf_dir, **files)
+            result.write.parquet(f"{folder.path}/{attempt}/documents.parquet")
+            folder.move(attempt, name)
+            log.info("finished %s/%s", folder.path, name)
+        docs = read_table(spark, f"{folder.path}/{name}")
     return docs
+
+
+def _claim(output: Folder, source: str) -> None:
+    if not output.exists("_input"):
+        output.write_bytes("_input", source.encode())
+    if (earlier := output.read_text("_input")) != source:
+        raise ValueError(f"{output.path} holds a run over {earlier}")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run to go on with")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session()
+    run(spark, options.input, options.output)
+    for name, _ in STAGES:
+        print(name, read_table(spark, f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
