@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from martspark.llm import queries, sql
+from martspark.llm.token_files import read_tokens
 from tests.llm import brute_force, corpus
 from tests.support import assert_matches_sql, assert_rows, bag, duck
 
@@ -124,3 +125,23 @@ def test_each_stage_of_the_pipeline_decides_on_what_the_last_one_kept(spark, dat
     assert written == [(doc_id, *rest) for doc_id, _, *rest in brute_force.token_output(mixed)]
     assert all(one.start + one.n_tokens == other.start for one, other in zip(stream, stream[1:]))
     assert [row.doc_id for row in stream] != sorted(row.doc_id for row in stream)
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    def stop(spark, docs, folder):
+        return docs.selectExpr("string(raise_error('stopped by the test')) AS text")
+
+    folder, output = write_folder(tmp_path, DOCS[:40], ITEMS), str(tmp_path / "output")
+    mix, encode = corpus_pipeline.STAGES[-2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [mix, (encode[0], stop)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(mix[0], stop), encode])
+    listed = corpus_pipeline.run(spark, folder, output)
+    stored = read_tokens(spark, f"{output}/token_output/tokens")
+    assert bag(listed) == bag(stored, "doc_id", "start", "n_tokens", "crc32(ids)")
+    mixture = queries.read_table(spark, f"{output}/source_mixing")
+    assert bag(listed, "doc_id") == bag(mixture, "doc_id") != {}
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run(spark, f"{output}/source_mixing", output)
