@@ -21,7 +21,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -170,10 +170,10 @@ def _searches(trees: DataFrame, radius: int) -> DataFrame:
     n_trees, n_members = crowded.agg(F.count("*"), F.sum(F.size("nodes"))).first()
     # Trees are small but slow to search, so they are spread by their number and not by bytes.
     n_tasks = min(n_trees + 1, _TASKS_PER_CORE * trees.sparkSession.sparkContext.defaultParallelism)
-    flips = f"filter(sequence(0L, n_cells - 1), flip -> bit_count(flip) <= {radius})"
     probes = (
         crowded.repartition(n_tasks, "cell", "part")
-        .withColumn("flip", F.explode(F.expr(flips)))
+        .withColumn("flip", F.explode(_flips(radius)))
+        .where("cell <= cell ^ flip")
         .selectExpr(
             "struct(cell, part) AS home",
             "cell ^ flip AS cell",
@@ -187,6 +187,18 @@ def _searches(trees: DataFrame, radius: int) -> DataFrame:
     return trees.selectExpr("*", f"{radius} AS radius", *as_probes).unionByName(across)
 
 
+def _flips(radius: int) -> Column:
+    """The numbers below ``n_cells`` with at most ``radius`` bits set, without trying the others."""
+    return F.expr(
+        f"""aggregate(
+            sequence(0, bit_count(n_cells - 1) - 1),
+            array(0L),
+            (flips, bit) -> flips || transform(
+                filter(flips, flip -> bit_count(flip) < {radius}),
+                flip -> flip | shiftleft(1L, bit)))"""
+    )
+
+
 def _links(batches: tasks.Batches) -> Iterator[tasks.Columns]:
     """What a task's searches link. They find much of it again and again, so it is contracted."""
     held, n_held = [], 0

@@ -102,3 +102,11 @@ def test_a_crowd_sixteen_times_as_large_takes_few_more_searches_per_member(spark
         return planned.selectExpr("sum(size(probes))").first()[0] / len(prints)
 
     assert per_member(2**14) < 5 * per_member(2**10)
+
+
+def test_a_cell_finds_its_neighbours_without_visiting_the_whole_shard(spark):
+    cells = [0, 2**35 + 1, 2**35 + 7]
+    trees = [(cell, 2**36, 0, [node], [0], [0]) for node, cell in enumerate(cells)]
+    planned = simhash._searches(spark.createDataFrame(trees, simhash._TREES), radius=2)
+    across = planned.where("probe_nodes != nodes")
+    assert_rows(across.selectExpr("probe_nodes[0]", "nodes[0]", "radius"), (0, 1, 0), (1, 2, 0))
