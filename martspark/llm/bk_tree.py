@@ -2,7 +2,8 @@
 
 A child is keyed by its Hamming distance to its parent, and everything below it has that distance
 to the parent too. A probe at distance d from the parent can therefore be within r of something
-only below the edges from d - r to d + r.
+only below the edges from d - r to d + r. A member's edges are the set bits of one word, so counting
+bits finds those children without a search. For that, the distances 63 and 64 share an edge.
 
 The members of all trees lie in one array, tree by tree between ``offsets``, each root first.
 """
@@ -13,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from martspark.llm.arrays import ranges
+from martspark.llm.arrays import offsets_of, ranges
 
 # Steps of a search that are held at once; each can lead to 2 * radius + 1 further ones.
 _STEPS_AT_ONCE = 2**16
-_EDGE_BITS = 7
+_N_EDGES = 64
+_EDGES_BELOW = np.array([2**edge - 1 for edge in range(_N_EDGES + 1)], np.uint64)
 
 
 def grow_trees(fingerprints: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -42,9 +44,11 @@ class BKForest:
         self._fingerprints, self._roots = fingerprints, offsets[:-1].astype(np.int64)
         parents = parents + np.repeat(self._roots, np.diff(offsets))
         children = np.flatnonzero(parents != np.arange(len(parents)))
-        edges = _edge_keys(fingerprints, children, parents[children])
-        order = np.argsort(edges)
-        self._edges, self._children = edges[order], children[order]
+        keys = _edge_keys(fingerprints, children, parents[children])
+        self._children = children[np.argsort(keys)]
+        self._first_child = offsets_of(np.bincount(parents[children], minlength=len(parents)))
+        self._edges = np.zeros(len(parents), np.uint64)
+        np.add.at(self._edges, parents[children], 1 << (keys % _N_EDGES).astype(np.uint64))
 
     def within(
         self, radii: int | np.ndarray, fingerprints: np.ndarray, trees: np.ndarray
@@ -60,16 +64,21 @@ class BKForest:
             radius = radii[probes]
             differing = fingerprints[probes] ^ self._fingerprints[nodes]
             distances = np.bitwise_count(differing).astype(np.int64)
-            yield probes[distances <= radius], nodes[distances <= radius]
-
-            base = nodes << _EDGE_BITS
-            low = np.searchsorted(self._edges, base | np.maximum(distances - radius, 0))
-            high = np.searchsorted(self._edges, base | np.minimum(distances + radius, 64), "right")
-            probes, nodes = np.repeat(probes, high - low), self._children[ranges(low, high - low)]
+            near = np.flatnonzero(distances <= radius)
+            yield probes[near], nodes[near]
+
+            edges = self._edges[nodes]
+            too_short = edges & _EDGES_BELOW[:-1].take(distances - radius, mode="clip")
+            followed = edges & ~too_short & _EDGES_BELOW.take(distances + radius + 1, mode="clip")
+            going = np.flatnonzero(followed != 0)
+            first = self._first_child[nodes[going]] + np.bitwise_count(too_short[going])
+            counts = np.bitwise_count(followed[going]).astype(np.int64)
+            probes, nodes = np.repeat(probes[going], counts), self._children[ranges(first, counts)]
             for start in range(0, len(probes), _STEPS_AT_ONCE):
                 portion = slice(start, start + _STEPS_AT_ONCE)
                 pending.append((probes[portion], nodes[portion]))
 
 
 def _edge_keys(fingerprints: np.ndarray, children: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return parents << _EDGE_BITS | np.bitwise_count(fingerprints[children] ^ fingerprints[parents])
+    distances = np.bitwise_count(fingerprints[children] ^ fingerprints[parents])
+    return parents * _N_EDGES + np.minimum(distances, _N_EDGES - 1)

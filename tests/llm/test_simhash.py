@@ -1,7 +1,7 @@
 """BK-trees, connected components and the classes that they give together."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -30,6 +30,19 @@ def test_a_forest_finds_exactly_the_near_members_of_each_tree(radius):
     ]
 
 
+@pytest.mark.parametrize("radius", [0, 1, 64])
+def test_members_opposite_to_the_root_are_found(radius):
+    prints = [0, 2**64 - 2, 2**64 - 1, 2**63 - 1, 0, 2**64 - 1, 1]
+    members, offsets = np.array(prints, np.uint64), np.array([0, len(prints)])
+    forest = BKForest(members, offsets, grow_trees(members, offsets))
+    portions = forest.within(radius, members, np.zeros(len(prints), int))
+    assert sorted(pair for part in portions for pair in zip(*part)) == [
+        (one, other)
+        for one, other in product(range(len(prints)), repeat=2)
+        if (prints[one] ^ prints[other]).bit_count() <= radius
+    ]
+
+
 @pytest.mark.parametrize("n_fingerprints", [0, 10**7, 10**11])
 def test_near_fingerprints_share_a_shard_at_any_size(n_fingerprints):
     masks = simhash._shard_masks(4, n_fingerprints)
