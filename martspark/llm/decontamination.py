@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martspark.llm import tasks
 from martspark.llm.arrays import gram_hashes, word_hashes
+from martspark.llm.filters import drop_listed
 from martspark.operators.joins import lookup
 from martspark.runtime import materialize
 
@@ -74,7 +75,7 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, that are not contaminated."""
     found = _judged(docs, benchmark, criteria).where("contaminated").select(_document())
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
-    return rows.select("row", _document()).join(found, "document", "left_anti").select("row.*")
+    return drop_listed(rows.select("row", _document()), found.distinct()).select("row.*")
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
