@@ -28,6 +28,7 @@ from xxhash import xxh64_digest
 from martspark.llm import tasks
 from martspark.llm.bk_tree import BKForest, grow_trees
 from martspark.llm.components import contract, smallest_reachable, stars, unite
+from martspark.llm.filters import drop_listed, keep_listed
 from martspark.operators.dedup import keep_best
 from martspark.operators.joins import lookup
 from martspark.runtime import materialize
@@ -90,9 +91,12 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One unchanged row of each class, with the smallest id. Rows without an id go."""
     classes = near_duplicate_classes(docs, shingle, radius)
-    first = classes.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(first, "doc_id", "left_semi")
-    return keep_best(rows, ["doc_id"], ["row.text"]).select("row.*")
+    ids = classes.groupBy("doc_id", F.expr("doc_id = component_id AS stays")).count()
+    affected = materialize(ids.where("NOT stays OR count > 1"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).dropna()
+    untouched = drop_listed(rows, affected.select("doc_id"))
+    rivals = keep_listed(rows, affected.where("stays").select("doc_id"))
+    return untouched.union(keep_best(rivals, ["doc_id"], ["row.text"])).select("row.*")
 
 
 def _fingerprints(shingle: int, batches: tasks.Batches) -> Iterator[tasks.Columns]:
