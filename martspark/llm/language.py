@@ -30,8 +30,8 @@ MAX_LANGUAGES = 256
 
 # Shares of a language's own counts, the mean of all languages, and the uniform distribution.
 _OWN, _POOLED, _UNIFORM = 0.9, 0.08, 0.02
-_SLICE_BYTES = 8 * 2**20
-_WORDS_PER_LATTICE = 2**15
+_SLICE_BYTES = 4 * 2**20
+_WORDS_PER_LATTICE = 2**14
 
 
 @dataclass(frozen=True)
