@@ -127,6 +127,7 @@ class _Words:
     """The distinct words of some texts, each with a leading space and cut into parts if long."""
 
     def __init__(self, texts: pa.BinaryArray, vocabulary_path: str) -> None:
+        self._vocabulary = tasks.resident(read_vocabulary, vocabulary_path)
         lowered = [text.decode(errors="replace").lower().strip() for text in texts.to_pylist()]
         split = pc.ascii_split_whitespace(pa.array(lowered, pa.string()))
         words = split.flatten().dictionary_encode()
@@ -136,7 +137,6 @@ class _Words:
         starts = subdivide(offsets[:-1], np.diff(offsets), LONGEST_WORD)
         self._offsets = np.append(starts, offsets[-1])
         self.first_parts = np.searchsorted(self._offsets, offsets)
-        self._vocabulary = read_vocabulary(vocabulary_path)
 
     def lattices(self) -> Iterator[tuple[slice, Lattice]]:
         """Consecutive ranges of parts with their lattices."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -46,7 +45,6 @@ class Vocabulary:
             which, nodes, starts, stops = (x.take(alive) for x in (which, nodes, starts, stops))
 
 
-@lru_cache(maxsize=1)
 def read_vocabulary(path: str) -> Vocabulary:
     """The ordinary pieces of a SentencePiece model, with a space for its word mark."""
     model = SentencePieceProcessor(model_file=path)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -24,11 +25,13 @@ from martspark.sources.folders import Folder
 
 Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, Any]
+Model = TypeVar("Model")
 
 # What a row is taken to weigh besides its text, so that empty texts fill a slice too.
 _ROW_BYTES = 16
 
 _supplied_contexts: WeakSet = WeakSet()
+_resident: dict[tuple[Callable, str], Any] = {}
 
 
 def text_bytes() -> Column:
@@ -46,9 +49,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its output as columns by name."""
     arrow = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(part, schema=arrow) for part in function(batches)), schema
-    )
+
+    def task(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(part, schema=arrow) for part in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_groups(
@@ -73,6 +79,16 @@ def map_cogroups(
     return groups.applyInArrow(lambda a, b: pa.table(function(a, b), schema=arrow), schema)
 
 
+def resident(load: Callable[[str], Model], path: str) -> Model:
+    """``load(path)``, kept for a worker's later tasks until one of them needs another model."""
+    if (load, path) not in _resident:
+        _resident.clear()
+        gc.collect()
+        _release_memory()
+        _resident[load, path] = load(path)
+    return _resident[load, path]
+
+
 def columns_of(rows: list[tuple], *names: str) -> Columns:
     """Rows of Python values as columns by name."""
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
@@ -106,6 +122,12 @@ def _weights(rows: pa.RecordBatch, column: str) -> np.ndarray:
     return pc.binary_length(rows[column]).fill_null(0).to_numpy() + _ROW_BYTES
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     _supply_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

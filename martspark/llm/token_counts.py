@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate
 from operator import sub
 
@@ -196,12 +196,7 @@ class PrefixCounter:
         )
 
 
-@lru_cache(maxsize=1)
-def _counter(tokenizer_path: str) -> PrefixCounter:
-    return PrefixCounter(tokenizer_path)
-
-
 def _count(tokenizer_path: str, batches: tasks.Batches) -> Iterator[tasks.Columns]:
     for docs in tasks.slices(batches, "text", _SLICE_BYTES):
-        counts = _counter(tokenizer_path).count(docs["text"])
+        counts = tasks.resident(PrefixCounter, tokenizer_path).count(docs["text"])
         yield {"doc_id": docs["doc_id"], "text": docs["text"], "prefix_tokens": counts}

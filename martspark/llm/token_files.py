@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -148,7 +148,6 @@ class Encoder:
         yield from encoded.to_numpy(zero_copy_only=False)
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> Encoder:
     # Spark runs a task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -164,7 +163,7 @@ def _build_shards(
 ) -> Iterator[tasks.Columns]:
     written = 0
     for docs in tasks.slices(batches, "text", shard_bytes):
-        encoder = _encoder(tokenizer_path)
+        encoder = tasks.resident(_encoder, tokenizer_path)
         n_terminals = max(encoder.n_ids, end_id + 1)
         ids, offsets = encoder.encode(docs["text"])
         ids = np.insert(ids.astype(symbol_type(n_terminals), copy=False), offsets[1:], end_id)
