@@ -9,11 +9,13 @@ from martspark import Settings
 from martspark.jobs.bronze import store_new
 from martspark.jobs.silver import store_lines
 from martspark.jobs.warehouse import Warehouse
+from martspark.operators import merge
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.sources.datasets import CUSTOMER, TRANSACTION
+from martspark.sources.tables import Layout, Table
 from tests import shop
-from tests.support import assert_matches_sql, duck
+from tests.support import assert_matches_sql, bag, duck
 
 ROWS = 20_000
 
@@ -62,6 +64,12 @@ def shuffling_at_most(session, bytes_per_row):
     assert written / ROWS <= bytes_per_row
 
 
+def wide_rows(session, start, stop, n):
+    """Rows with 256 bytes that a shuffle cannot compress."""
+    payload = "sha2(string(id), 512) || sha2(string(-id), 512) AS payload"
+    return session.range(start, stop).selectExpr("xxhash64(id) AS k", "0 AS p", f"{n} n", payload)
+
+
 def assert_as_stated(rows, model, name):
     connection, statement = duck(model.folder), sql.statement(name)
     assert_matches_sql(rows.select(*connection.sql(statement).columns), connection, statement)
@@ -81,3 +89,12 @@ def test_only_doubtful_lines_are_joined_and_ranked(session, warehouse, model):
     identity = ["transaction_id", "_record_hash", "_content_key"]
     assert silver.join(model.stamped(TRANSACTION), identity, "left_anti").isEmpty()
     assert warehouse["silver_quarantine"].read().count() == 6 + 250
+
+
+def test_rows_that_survive_an_upsert_are_shuffled_only_to_be_written(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), Layout(("p",)))
+    table.replace(wide_rows(session, 0, ROWS, 1))
+    changed = wide_rows(session, 0, 1000, 2)
+    with shuffling_at_most(session, 400):
+        merge.replace_keys(table, changed, "k", changed)
+    assert bag(table.read(), "n") == {(1,): ROWS - 1000, (2,): 1000}
