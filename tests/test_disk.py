@@ -4,15 +4,16 @@ from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from martspark import Settings
-from martspark.jobs.bronze import store_new
-from martspark.jobs.silver import store_lines
+from martspark.jobs.bronze import ingest_exports, store_new
+from martspark.jobs.silver import clean_masters, store_lines, update_lines
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
-from martspark.sources.datasets import CUSTOMER, TRANSACTION
+from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
 from martspark.sources.tables import Layout, Table
 from tests import shop
 from tests.support import assert_matches_sql, bag, duck
@@ -98,3 +99,15 @@ def test_rows_that_survive_an_upsert_are_shuffled_only_to_be_written(session, tm
     with shuffling_at_most(session, 400):
         merge.replace_keys(table, changed, "k", changed)
     assert bag(table.read(), "n") == {(1,): ROWS - 1000, (2,): 1000}
+
+
+def test_revalued_lines_are_shuffled_without_what_follows_from_them(session, warehouse, model):
+    ingest_exports(warehouse, model, sources=(TRANSACTION, CUSTOMER, PRODUCT, CURRENCY))
+    clean_masters(warehouse)
+    update_lines(warehouse, model.settings)
+    rates, doubled = warehouse["silver_exchange_rates"], F.lit(2).cast("decimal(18, 8)")
+    rates.replace(rates.read().withColumn("exchange_rate_to_usd", doubled))
+    with shuffling_at_most(session, 70):
+        update_lines(warehouse, model.settings)
+    lines = warehouse["silver_transactions"].read().where("currency = 'USD'")
+    assert set(bag(lines, "fx_rate", "net_sales_usd / net_amount")) == {(2, 2)}
