@@ -111,3 +111,12 @@ def test_revalued_lines_are_shuffled_without_what_follows_from_them(session, war
         update_lines(warehouse, model.settings)
     lines = warehouse["silver_transactions"].read().where("currency = 'USD'")
     assert set(bag(lines, "fx_rate", "net_sales_usd / net_amount")) == {(2, 2)}
+
+
+def test_whole_ranks_are_compared_only_for_keys_that_are_stored_already(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), Layout(("p",)))
+    table.replace(wide_rows(session, 0, ROWS // 2, 1))
+    offered = wide_rows(session, ROWS // 2 - 1000, ROWS, "int(id % 2 * 2)")
+    with shuffling_at_most(session, 400):
+        merge.merge_best(table, offered, ["k"], ["p", "n", "payload"])
+    assert bag(table.read(), "n") == {(0,): 5000, (1,): 9500, (2,): 5500}
