@@ -13,6 +13,8 @@ from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
+from martspark.sources import landing
+from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
 from martspark.sources.tables import Layout, Table
 from tests import shop
@@ -120,3 +122,17 @@ def test_whole_ranks_are_compared_only_for_keys_that_are_stored_already(session,
     with shuffling_at_most(session, 400):
         merge.merge_best(table, offered, ["k"], ["p", "n", "payload"])
     assert bag(table.read(), "n") == {(0,): 5000, (1,): 9500, (2,): 5500}
+
+
+def test_only_files_with_open_quotes_or_another_header_are_shuffled(session, tmp_path):
+    # Made-up files, among them more irregular ones than a sieve lists one by one.
+    for name in "ab":
+        lines = (f'{name}{n},"{n * n},"\r\n' for n in range(ROWS // 2))
+        (tmp_path / name).write_text("\r\nid,note\r\n" + "".join(lines) + "\nid,note\n")
+    (tmp_path / "swapped").write_text("note,id\nid,note\n")
+    for n in range(210):
+        (tmp_path / f"broken {n}").write_text(f'id,note\r\n{n},"two\nlines"\n')
+    lines = landing.scan(session.read, str(tmp_path))
+    with shuffling_at_most(session, 8):
+        records = bag(landing.records(lines, TRANSACTION))
+    assert records == bag(join_lines(lines)) and records.total() == ROWS + 211
