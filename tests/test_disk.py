@@ -17,6 +17,7 @@ from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
 from martspark.sources.tables import Layout, Table
+from martspark.streaming.ingest import ingest
 from tests import shop
 from tests.support import assert_matches_sql, bag, duck
 
@@ -67,6 +68,10 @@ def shuffling_at_most(session, bytes_per_row):
     assert written / ROWS <= bytes_per_row
 
 
+def bytes_under(folder):
+    return sum(path.stat().st_size for path in Path(folder).rglob("*") if path.is_file())
+
+
 def wide_rows(session, start, stop, n):
     """Rows with 256 bytes that a shuffle cannot compress."""
     payload = "sha2(string(id), 512) || sha2(string(-id), 512) AS payload"
@@ -136,3 +141,11 @@ def test_only_files_with_open_quotes_or_another_header_are_shuffled(session, tmp
     with shuffling_at_most(session, 8):
         records = bag(landing.records(lines, TRANSACTION))
     assert records == bag(join_lines(lines)) and records.total() == ROWS + 211
+
+
+def test_compressed_deliveries_are_ingested_like_plain_ones(warehouse, model, tmp_path):
+    folder = str(tmp_path / TRANSACTION.folder)
+    landing.write_files(model.received(TRANSACTION), folder, TRANSACTION, ROWS, compression="gzip")
+    assert bytes_under(folder) / ROWS < 20
+    ingest(warehouse, str(tmp_path), TRANSACTION)
+    assert_as_stated(warehouse["bronze_transactions"].read(), model, "bronze_lines")
