@@ -13,6 +13,7 @@ from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
+from martspark.runtime import shared_folder
 from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
@@ -49,15 +50,18 @@ def model(session, tmp_path_factory):
     return ExportModel(session, exports, Settings(shop.SECOND_LOAD))
 
 
-@contextmanager
 def shuffling_at_most(session, bytes_per_row):
-    """The shuffle files that appear meanwhile hold no more than this for each of ``ROWS``."""
     disk = session._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return writing_at_most(list(disk.localDirsString()), "shuffle_*.data", bytes_per_row)
+
+
+@contextmanager
+def writing_at_most(folders, pattern, bytes_per_row):
+    """The files that appear meanwhile hold no more than this for each of ``ROWS``."""
 
     def sizes():
-        paths = (p for top in disk.localDirsString() for p in Path(top).glob("*/shuffle_*.data"))
         found = {}
-        for path in paths:
+        for path in (path for folder in folders for path in Path(folder).rglob(pattern)):
             with suppress(FileNotFoundError):
                 found[path] = path.stat().st_size
         return found
@@ -149,3 +153,11 @@ def test_compressed_deliveries_are_ingested_like_plain_ones(warehouse, model, tm
     assert bytes_under(folder) / ROWS < 20
     ingest(warehouse, str(tmp_path), TRANSACTION)
     assert_as_stated(warehouse["bronze_transactions"].read(), model, "bronze_lines")
+
+
+def test_records_read_in_one_batch_are_kept_compactly(session, model, tmp_path):
+    received = model.received(TRANSACTION)
+    landing.write_files(received, str(tmp_path), TRANSACTION)
+    with writing_at_most([shared_folder(session)], "part-*", 50):
+        delivery = landing.read_files(session, str(tmp_path), TRANSACTION)
+    assert bag(delivery.rows, *TRANSACTION.columns) == bag(received, *TRANSACTION.columns)
