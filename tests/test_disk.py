@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
 from martspark.sources.tables import Layout, Table
+from martspark.streaming import drop_folder
 from martspark.streaming.ingest import ingest
 from tests import shop
 from tests.support import assert_matches_sql, bag, duck
@@ -161,3 +163,17 @@ def test_records_read_in_one_batch_are_kept_compactly(session, model, tmp_path):
     with writing_at_most([shared_folder(session)], "part-*", 50):
         delivery = landing.read_files(session, str(tmp_path), TRANSACTION)
     assert bag(delivery.rows, *TRANSACTION.columns) == bag(received, *TRANSACTION.columns)
+
+
+def test_dropped_files_are_gathered_before_the_passes_over_them(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "drops/transactions"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    folder.mkdir(parents=True)
+    for n in range(128):
+        (folder / f"{n}.csv").write_text(f"tax\n{n}\n")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    with patch.object(drop_folder, "infer_types", wraps=drop_folder.infer_types) as first_pass:
+        drop_folder.ingest_drop_folder(session, str(folder.parent), warehouse.path)
+    assert first_pass.call_args.args[1].rdd.getNumPartitions() <= 2
+    assert warehouse["bronze_typed_transaction"].read().count() == 128
