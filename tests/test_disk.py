@@ -1,6 +1,7 @@
 """How much the loads put on disk for each row, in sessions that broadcast only tiny tables."""
 
 from contextlib import contextmanager, suppress
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martspark import Settings
 from martspark.jobs.bronze import ingest_exports, store_new
-from martspark.jobs.silver import clean_masters, store_lines, update_lines
+from martspark.jobs.silver import clean_masters, release_quarantine, store_lines, update_lines
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.views import ExportModel
@@ -177,3 +178,13 @@ def test_dropped_files_are_gathered_before_the_passes_over_them(spark, tmp_path)
         drop_folder.ingest_drop_folder(session, str(folder.parent), warehouse.path)
     assert first_pass.call_args.args[1].rdd.getNumPartitions() <= 2
     assert warehouse["bronze_typed_transaction"].read().count() == 128
+
+
+def test_released_lines_that_beat_stored_ones_cost_one_narrow_shuffle(session, warehouse, model):
+    bronze = model.stamped(TRANSACTION)
+    store_lines(warehouse, model.cleaner, bronze)
+    all_known = replace(model.cleaner, customers=bronze.select("customer_id"))
+    with shuffling_at_most(session, 100):
+        assert release_quarantine(warehouse, all_known) == 250
+    lines = warehouse["silver_transactions"].read().where("transaction_id LIKE 'T%'")
+    assert bag(lines, "customer_id") == {(f"C{100 + n}",): 1 for n in range(ROWS)}
