@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.operators.dedup import keep_best
-from martspark.operators.joins import lookup, stack
+from martspark.operators.joins import stack
 from martspark.operators.sieve import matching, may_occur, without_keys
 from martspark.runtime import cached, measured
 from martspark.sources.tables import FOLDER, Marks, Table, folders_of
@@ -137,11 +137,15 @@ def rederive(
         return
     with measured(changed.select(key).distinct()) as keys:
         near = key_range(keys, key)
-        related = lookup(source.read().where(near), keys, key, "left_semi")
-        held = lookup(target.read(locate=True).where(near), keys, key, "left_semi")
-        with cached(derive(related)) as redone, cached(_differing(held, redone, key)) as differing:
-            rows = lookup(redone, differing.select(key), key, "left_semi")
-            _rewrite(target, folders_of(differing), differing.select(key), rows, marks)
+        related = matching(source.read().where(near), keys, key)
+        held = matching(target.read(locate=True).where(near), keys, key)
+        with cached(derive(related)) as redone, measured(held):
+            rivals = matching(redone, held.select(key), key)
+            with cached(_differing(held, rivals, key)) as differing:
+                stale = folders_of(differing)
+                unchanged = held.select(key).join(differing, key, "left_anti")
+                rows = without_keys(redone, unchanged)
+                _rewrite(target, stale, differing.select(key), rows, marks)
 
 
 def _differing(held: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import year_month
+from martspark.functions.hashing import record_hash
 from martspark.functions.parsing import decimal_number, strict_date
 from martspark.functions.text import upper_label
 from martspark.operators.dedup import keep_best
@@ -39,6 +40,8 @@ def newest_headers(bronze: DataFrame, rates: DataFrame) -> DataFrame:
             "order_date": strict_date("order_date"),
             "order_status": upper_label("order_status"),
             "total_amount": total,
+            # Computed again, because in a shuffle it would take more room than the header.
+            "_record_hash": record_hash(ORDER.columns),
         }
     )
     return (

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators.dedup import keep_best
 from martspark.operators.merge import rederive
-from martspark.plans.bronze import EARLIEST, IDENTITY, new_batch_id, stamp
+from martspark.plans.bronze import EARLIEST, new_batch_id, stamp
 from martspark.plans.orders import newest_headers
 from martspark.sources.datasets import ORDER
 from martspark.streaming.batches import drain
 
+# The columns tell headers apart as their record hash does, and are shuffled anyway.
+_PAYLOAD = ("_content_key", *ORDER.columns)
+
 
 def stream_orders(warehouse: Warehouse, received: DataFrame, rates: DataFrame) -> None:
     """Keep the newest header of each order in ``silver_orders``, in whatever order they arrive.
@@ -23,7 +26,7 @@ def stream_orders(warehouse: Warehouse, received: DataFrame, rates: DataFrame) -
     seen = warehouse["bronze_order_log"]
 
     def newest(headers: DataFrame) -> DataFrame:
-        return newest_headers(keep_best(headers, IDENTITY, [EARLIEST, "_batch_id"]), rates)
+        return newest_headers(keep_best(headers, _PAYLOAD, [EARLIEST, "_batch_id"]), rates)
 
     def apply(batch: DataFrame) -> None:
         before = seen.state.version

@@ -188,3 +188,13 @@ def test_released_lines_that_beat_stored_ones_cost_one_narrow_shuffle(session, w
         assert release_quarantine(warehouse, all_known) == 250
     lines = warehouse["silver_transactions"].read().where("transaction_id LIKE 'T%'")
     assert bag(lines, "customer_id") == {(f"C{100 + n}",): 1 for n in range(ROWS)}
+
+
+def test_rederived_rows_are_compared_only_where_their_key_is_stored(session, tmp_path):
+    source = Table(session, str(tmp_path / "source")).replace(wide_rows(session, 0, ROWS, 1))
+    target = Table(session, str(tmp_path / "target"), Layout(("p",)))
+    target.replace(wide_rows(session, 0, ROWS // 2, "int(id % 2)"))
+    changed = wide_rows(session, ROWS // 2 - 1000, ROWS, 1)
+    with shuffling_at_most(session, 700):
+        merge.rederive(target, source, changed, "k", lambda rows: rows)
+    assert bag(target.read(), "n") == {(0,): 4500, (1,): ROWS - 4500}
