@@ -45,6 +45,7 @@ _AS_RECEIVED = {name: f"_raw_{name}" if name in _ALTERED else name for name in T
 
 # Of several valid lines with one id the first delivered counts; the raw values settle ties.
 LINE_RANK = (EARLIEST, *(_AS_RECEIVED[name] for name in TRANSACTION.columns[1:]))
+_RANK = "_rank"
 
 
 def line_rules(settings: Settings) -> RuleSet:
@@ -106,6 +107,15 @@ def normalize(bronze: DataFrame, settings: Settings) -> DataFrame:
     ).withColumn(status, translate_code(status, settings.status_synonyms))
 
 
+def with_rank(lines: DataFrame) -> DataFrame:
+    """Note their rank on those normalized lines whose id may repeat, for ``accepted`` to go by.
+
+    The others need none, so of them a plan shuffles only the columns that its result shows.
+    """
+    rank = F.expr(f"struct({', '.join(LINE_RANK)})")
+    return lines.withColumn(_RANK, F.when(may_repeat(lines, TRANSACTION.key), rank))
+
+
 def derived_columns() -> dict[str, Column]:
     """The columns of a silver line that follow from its rate and its text as received."""
     return {
@@ -126,7 +136,10 @@ class LineCleaner:
 
     def judge(self, bronze: DataFrame) -> DataFrame:
         """Every line normalized, with ``is_valid`` and ``error_reason``."""
-        lines = normalize(bronze, self.settings)
+        return self.check(normalize(bronze, self.settings))
+
+    def check(self, lines: DataFrame) -> DataFrame:
+        """Add ``is_valid`` and ``error_reason`` to lines that are normalized already."""
         lines = flag_unknown(lines, self.products, "product_id", UNKNOWN_PRODUCT)
         lines = flag_unknown(lines, self.customers, "customer_id", UNKNOWN_CUSTOMER)
         return line_rules(self.settings).judge(lines)
@@ -195,4 +208,5 @@ def restore(quarantine: DataFrame) -> DataFrame:
 
 
 def _best_valid(judged: DataFrame) -> DataFrame:
-    return keep_best(valid_rows(judged), [TRANSACTION.key], LINE_RANK)
+    rank = [_RANK] if _RANK in judged.columns else LINE_RANK
+    return keep_best(valid_rows(judged), [TRANSACTION.key], rank).drop(_RANK)

@@ -14,7 +14,13 @@ from martspark.plans.bronze import first_copies, new_batch_id, stamp
 from martspark.plans.fact import fact_rows, matched_lines, with_customer, with_unit_cost
 from martspark.plans.masters import exchange_rates
 from martspark.plans.orders import newest_headers
-from martspark.plans.transactions import UNKNOWN_PRODUCT, LineCleaner, line_rules, normalize
+from martspark.plans.transactions import (
+    UNKNOWN_PRODUCT,
+    LineCleaner,
+    line_rules,
+    normalize,
+    with_rank,
+)
 from martspark.settings import Settings
 from martspark.sources import datasets
 from martspark.sources.datasets import Dataset
@@ -23,11 +29,12 @@ from martspark.sources.exports import read_export
 
 @dataclass(frozen=True)
 class ExportModel:
-    """A ``SalesModel`` that stores nothing, for one-off questions and for checking a warehouse.
+    """A ``SalesModel`` that stores no table, for one-off questions and for checking a warehouse.
 
     Each table is what a warehouse holds after two loads, the first of the masters alone and the
     second with their change feeds. Spark sees the whole chain from export to answer, and prunes
-    the columns and steps that the answer does not need.
+    the columns and steps that the answer does not need. Only the ids of the lines are read ahead,
+    once, to find those that repeat.
 
     Attributes:
         first_load_only: leave out the change feeds and all deliveries after the as-of date.
@@ -90,7 +97,7 @@ class ExportModel:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.cleaner.accepted(self._judged)
+        return self.cleaner.accepted(self.cleaner.check(self._normalized))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -136,7 +143,7 @@ class ExportModel:
 
     @cached_property
     def _normalized(self) -> DataFrame:
-        return normalize(self.stamped(datasets.TRANSACTION), self.settings)
+        return with_rank(normalize(self.stamped(datasets.TRANSACTION), self.settings))
 
     @cached_property
     def _judged(self) -> DataFrame:

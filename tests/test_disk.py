@@ -1,5 +1,6 @@
 """How much the loads put on disk for each row, in sessions that broadcast only tiny tables."""
 
+import random
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
@@ -15,6 +16,7 @@ from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
+from martspark.reports.revenue import revenue_trend
 from martspark.runtime import shared_folder
 from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
@@ -198,3 +200,21 @@ def test_rederived_rows_are_compared_only_where_their_key_is_stored(session, tmp
     with shuffling_at_most(session, 700):
         merge.rederive(target, source, changed, "k", lambda rows: rows)
     assert bag(target.read(), "n") == {(0,): 4500, (1,): ROWS - 4500}
+
+
+def test_a_report_shuffles_the_text_that_settles_ties_only_for_repeated_ids(session, tmp_path):
+    draw = random.Random(5)
+    # Made-up lines with a long text that no report shows. Of two rivals the greater tax wins.
+    lines = [
+        shop.line(
+            f"T{n % (ROWS - 400)}",
+            tax=draw.choice([None, "1", "2"]),
+            net_amount=str(n),
+            source_system=draw.randbytes(128).hex(),
+        )
+        for n in range(ROWS)
+    ]
+    exports = shop.write_exports(tmp_path, {TRANSACTION: lines})
+    model = ExportModel(session, exports, Settings(shop.SECOND_LOAD))
+    with shuffling_at_most(session, 180):
+        assert_as_stated(revenue_trend(model), model, "revenue_trend")
