@@ -9,14 +9,15 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Sequence
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from martspark.llm.arrays import pack, unpack
+from martspark.llm.arrays import pack, scramble, unpack
 
 # Latin-1 letters in UTF-8 after an optional space: a chunk that the tokenizer leaves in one piece.
 LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
@@ -24,6 +25,7 @@ LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 # The first bytes of all UTF-8 characters that are white space.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _PUNCTUATION = b".,;:!?"
+_SLOT_BITS = 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,19 +74,22 @@ class ChunkCache:
         capacity: int = 690_000,
     ) -> None:
         self._compute, self._capacity = compute, capacity
-        self._known: dict[bytes, bytes] = {}
+        # Free slots point to the first entry, which equals no chunk.
+        self._entries = np.zeros(2**_SLOT_BITS, np.int32)
+        self._known = self._results = pa.array([b""], pa.binary())
         doubtful = _SPACE_LEADS + bytes(token[0] for token in special)
         self._solid = bytes(byte not in doubtful for byte in range(256))
         self._letter = bytes(bytes([byte]).isalpha() for byte in range(256))
-        self._punctuation = bytes(byte in _PUNCTUATION for byte in range(256))
+        # An apostrophe may begin a contraction, and no cut may fall inside a special string.
+        marks = set(string.punctuation.encode()).difference(b"'", *special)
+        self._punctuation = bytes(byte in marks for byte in range(256))
 
     def apply(self, texts: pa.BinaryArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         """The results of all chunks as one array, and the offsets of each text's share."""
         data, offsets = unpack(texts)
         cuts = self._cuts(data, offsets)
         chunks = pack(data, cuts).dictionary_encode()
-        results = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        joined, ends = unpack(pa.array(results, pa.binary()).take(chunks.indices))
+        joined, ends = unpack(self._look_up(chunks.dictionary).take(chunks.indices))
         return joined.view(dtype), ends[np.searchsorted(cuts, offsets)] // dtype.itemsize
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -97,22 +102,48 @@ class ChunkCache:
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == ord(" ")) & solid[1:]
         cut[1:-1] |= letter[:-1] & punctuation[1:]
+        # The same after a Latin-1 letter, which is any character led by C3 but two signs.
+        leads = np.flatnonzero((data[:-2] == 0xC3) & punctuation[2:])
+        seconds = data[leads + 1]
+        cut[leads[(seconds >> 6 == 2) & (seconds != 0x97) & (seconds != 0xB7)] + 2] = True
         cut[2:-1] |= punctuation[:-2] & (data[1:-1] == ord("\n")) & solid[2:]
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
-        new = [chunks[place] for place in missing]
-        computed = self._compute(new) if new else []
-        for place, result in zip(missing, computed, strict=True):
-            results[place] = result
-        short = (entry for entry in zip(new, computed) if len(entry[0]) <= self._LONGEST_KEPT)
-        self._known.update(islice(short, self._capacity - len(self._known)))
+    def _look_up(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The results of distinct chunks. Only the new ones become Python objects.
+
+        A slot stays with the first chunk that takes it. Frequent chunks come early and get theirs.
+        """
+        slots = _slots(chunks)
+        entries = self._entries.take(slots)
+        is_new = pc.not_equal(self._known.take(entries), chunks)
+        new = chunks.filter(is_new)
+        computed = pa.array(self._compute(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        missing = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        order = np.arange(len(chunks))
+        order[missing] = len(chunks) + np.arange(len(new))
+        results = pa.concat_arrays([self._results.take(entries), computed]).take(order)
+
+        short = pc.binary_length(new).to_numpy() <= self._LONGEST_KEPT
+        room = self._capacity + 1 - len(self._known)
+        if len(kept := np.flatnonzero(short & (entries[missing] == 0))[:room]):
+            self._entries[slots[missing[kept]]] = len(self._known) + np.arange(len(kept))
+            self._known = pa.concat_arrays([self._known, new.take(kept)])
+            self._results = pa.concat_arrays([self._results, computed.take(kept)])
         return results
 
 
+def _slots(chunks: pa.BinaryArray) -> np.ndarray:
+    """A slot for each non-empty chunk, from its size and its first and last eight bytes."""
+    data, offsets = unpack(chunks)
+    sizes = np.diff(offsets).astype(np.uint64)
+    eights = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=(1,))
+    foreign_bits = 8 * (8 - np.minimum(sizes, 8))
+    first, last = eights[offsets[:-1] + 8] << foreign_bits, eights[offsets[1:]] >> foreign_bits
+    return (scramble(scramble(first) + last + sizes) >> (64 - _SLOT_BITS)).astype(np.intp)
+
+
 def _is_self_contained(added_token: dict) -> bool:
     """Whether an added token lies inside one chunk, is no word and leaves its neighbours alone."""
     content = added_token["content"].encode()

@@ -13,6 +13,7 @@ from martspark.llm.arrays import offsets_of, run_starts
 _LEAST_USES = 5
 # Each pass takes the pairs down to this fraction of the frequency that the last one reached.
 _FREQUENCY_STEP = 8
+_SPARE_PAIRS = 256
 _SLOT_BITS = 18
 _NO_RULE = np.iinfo(np.uint16).max
 
@@ -72,32 +73,47 @@ def compress(ids: np.ndarray, n_terminals: int) -> Grammar:
     """Replace the most frequent pairs by new symbols until none pays or no symbol is left.
 
     A pass replaces all pairs of similar frequency at once. Where two of them overlap, the more
-    frequent one wins, as it would if they were replaced one by one.
+    frequent one wins, as it would if they were replaced one by one. Replacing never makes a rare
+    pair, or one that grows out of it, more frequent, so later passes leave its places out.
     """
     dtype = symbol_type(n_terminals)
     bits = 8 * dtype.itemsize
-    sequence = ids.astype(dtype)
+    sequence, stays = ids.astype(dtype), np.ones(len(ids), bool)
     rules, sizes = np.empty((0, 2), dtype), np.ones(n_terminals, "<u4")
+    lefts, rights = np.arange(len(ids) - 1), np.arange(1, len(ids))
     floor = len(sequence)
     while room := min(2**bits - len(sizes), _NO_RULE):
-        pairs = sequence[:-1].astype(f"u{2 * dtype.itemsize}") << bits | sequence[1:]
+        pairs = sequence[lefts].astype(f"u{2 * dtype.itemsize}") << bits | sequence[rights]
         frequent, counts = _frequent(pairs)
         if not len(frequent):
             break
         floor = min(floor, counts.max()) // _FREQUENCY_STEP
         wanted = np.flatnonzero(counts >= floor)
-        chosen = frequent[wanted[np.argsort(-counts[wanted], kind="stable")[:room]]]
-        places, ranks = _disjoint_occurrences(pairs, chosen)
+        # Some pairs lose all their places to others, so more are tried than there are symbols.
+        tried = min(2 * room + _SPARE_PAIRS, _NO_RULE)
+        chosen = frequent[wanted[np.argsort(-counts[wanted], kind="stable")[:tried]]]
+        slots, overlaps = _slots(pairs), np.append(rights[:-1] == lefts[1:], False)
+        places, ranks = _disjoint_occurrences(pairs, slots, overlaps, chosen)
 
         used = np.bincount(ranks, minlength=len(chosen)) > 0
-        sequence[places] = (len(sizes) - 1 + np.cumsum(used)).astype(dtype).take(ranks)
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        sequence = sequence.compress(stays)
+        if used.sum() > room:
+            used &= np.cumsum(used) <= room
+            places, ranks = places.compress(used[ranks]), ranks.compress(used[ranks])
+        sequence[lefts[places]] = (len(sizes) - 1 + np.cumsum(used)).astype(dtype).take(ranks)
+        stays[rights[places]] = False
         new = np.stack((chosen[used] >> bits, chosen[used]), axis=1).astype(dtype)
         rules = np.concatenate((rules, new))
         sizes = np.concatenate((sizes, sizes[new].sum(axis=1, dtype=sizes.dtype)))
-    return Grammar(n_terminals, rules, sizes[n_terminals:], sequence)
+
+        followed = places.compress(overlaps[places])
+        lefts[followed + 1] = lefts[followed]
+        promising = np.zeros(2**_SLOT_BITS, bool)
+        promising[_slots(frequent)] = True
+        remains = promising.take(slots)
+        remains[places] = False
+        kept = np.flatnonzero(remains)
+        lefts, rights = lefts.take(kept), rights.take(kept)
+    return Grammar(n_terminals, rules, sizes[n_terminals:], sequence.compress(stays))
 
 
 def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,28 +124,30 @@ def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return surplus[starts], np.diff(starts, append=len(surplus)) + skipped
 
 
-def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _disjoint_occurrences(
+    pairs: np.ndarray, slots: np.ndarray, overlaps: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Places where chosen pairs can all be replaced, and the rank in ``chosen`` of each.
 
-    A pair whose slot in the look-up table goes to a more frequent one waits for the next pass.
+    ``overlaps`` marks the pairs that share a symbol with the next. A pair whose slot in the look-up
+    table goes to a more frequent one waits for the next pass.
     """
-    slots, winners = np.unique(_slots(chosen), return_index=True)
+    taken, winners = np.unique(_slots(chosen), return_index=True)
     table = np.zeros(2**_SLOT_BITS, np.uint16)
-    table[slots] = winners
-    ranks = table.take(_slots(pairs))
+    table[taken] = winners
+    ranks = table.take(slots)
     ranks |= (chosen.take(ranks) != pairs) * np.uint16(_NO_RULE)
 
-    best = ranks != _NO_RULE
-    best[1:] &= ranks[1:] <= ranks[:-1]
-    best[:-1] &= ranks[:-1] <= ranks[1:]
-    # Neighbours remain only in runs of one symbol, where the even places win.
-    odd, even = best[1::2], best[::2]
-    odd &= ~even[: len(odd)]
-    odd[: len(even) - 1] &= ~even[1:]
+    best, apart = ranks != _NO_RULE, ~overlaps[:-1]
+    best[1:] &= apart | (ranks[1:] <= ranks[:-1])
+    best[:-1] &= apart | (ranks[:-1] <= ranks[1:])
+    # Overlaps remain only in runs of one symbol, where the even places win.
+    best[np.flatnonzero(best[:-1] & best[1:] & overlaps[:-1]) | 1] = False
     places = np.flatnonzero(best)
     return places, ranks.take(places)
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     bits = 8 * pairs.itemsize
-    return (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))) >> (bits - _SLOT_BITS)
+    scrambled = pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
+    return (scrambled >> (bits - _SLOT_BITS)).astype(np.intp)

@@ -120,7 +120,7 @@ class Encoder:
         return self._cache.apply(texts, self._dtype)
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        is_word = list(map(LATIN_WORD.fullmatch, chunks))
+        is_word = list(map(bool, map(LATIN_WORD.fullmatch, chunks)))
         words = self._encode_words([chunk for chunk, word in zip(chunks, is_word) if word])
         others = self._encode_texts([chunk for chunk, word in zip(chunks, is_word) if not word])
         return [next(words if word else others) for word in is_word]

@@ -1,6 +1,7 @@
 """Token counts and token files against the tokenizers library."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +93,22 @@ def test_any_range_of_the_stream_is_read_from_many_shards(spark, path, tmp_path)
         rows = read_tokens(spark, str(tmp_path), start, stop).select("start", "ids").collect()
         decoded = np.frombuffer(b"".join(row.ids for row in sorted(rows)), "<u4")
         assert decoded.tolist() == stream[start:stop]
+
+
+def test_rare_pairs_are_counted_in_the_first_pass_only():
+    draw = np.random.default_rng(2)
+    ids = np.append(draw.integers(0, 50_000, 100_000), np.tile(draw.integers(0, 50_000, 500), 8))
+    with patch.object(np, "sort", wraps=np.sort) as sort:
+        grammar = compress(ids, 50_000)
+    assert sum(len(call.args[0]) for call in sort.call_args_list) < 1.5 * len(ids)
+    assert len(grammar.sequence) < 100_100 and (grammar.extract(0, len(ids)) == ids).all()
+
+
+@settings(deadline=None, max_examples=300)
+@given(text=st.lists(st.sampled_from([*"aéß×÷#$_-.'s1 \n|", "<|endoftext|>"])).map("".join))
+def test_signs_after_letters_are_cut_off_as_the_library_does(tools, text):
+    counter, encoder, library = tools
+    batch = pa.array([text.encode()], pa.binary())
+    assert encoder.encode(batch)[0].tolist() == library.encode(text).ids
+    counts = [len(library.encode(text[:size])) for size in range(len(text) + 1)]
+    assert counter.count(batch).to_pylist() == [counts]
