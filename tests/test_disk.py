@@ -218,3 +218,21 @@ def test_a_report_shuffles_the_text_that_settles_ties_only_for_repeated_ids(sess
     model = ExportModel(session, exports, Settings(shop.SECOND_LOAD))
     with shuffling_at_most(session, 180):
         assert_as_stated(revenue_trend(model), model, "revenue_trend")
+
+
+def test_rows_that_stay_in_a_rewritten_folder_are_copied_without_a_shuffle(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), Layout(("p",), ("k",), numbered=True))
+    table.replace(wide_rows(session, 0, ROWS, 1))
+    changed = wide_rows(session, 0, 1000, 2)
+    with shuffling_at_most(session, 80):
+        merge.replace_keys(table, changed, "k", changed)
+    assert bag(table.read(), "n", "_batch_number") == {(1, 1): ROWS - 1000, (2, 2): 1000}
+
+
+def test_a_rewrite_merges_the_small_files_of_a_folder(session, tmp_path):
+    table = Table(session, str(tmp_path / "table"), Layout(("p",)))
+    for start in (0, 2, 4):
+        table.append(wide_rows(session, start, start + 2, 1))
+    changed = wide_rows(session, 0, 1, 2)
+    merge.replace_keys(table, changed, "k", changed)
+    assert bag(table.read(), "n") == {(1,): 5, (2,): 1} and len(table.read().inputFiles()) == 1
