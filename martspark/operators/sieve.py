@@ -25,8 +25,8 @@ _KEYS_PER_WORD = 4
 
 
 def may_occur(keys: DataFrame, key: str) -> Column:
-    """True for every ``key`` that ``keys`` has."""
-    return _sieve(keys.select(F.xxhash64(key).alias("hash")), key)
+    """True for every ``key``, a column or an SQL expression, that ``keys`` has."""
+    return _sieve(keys.selectExpr(f"xxhash64({key}) AS hash"), key)
 
 
 def may_repeat(rows: DataFrame, key: str) -> Column:
@@ -60,7 +60,7 @@ def _sieve(hashes: DataFrame, key: str) -> Column:
     with cached(hashes):
         listed = [row.hash for row in hashes.orderBy("hash").take(_MOST_LISTED + 1)]
         if len(listed) <= _MOST_LISTED:
-            return F.xxhash64(key).isin(listed)
+            return F.expr(f"xxhash64({key})").isin(listed)
         size = min(ceil(hashes.count() / _KEYS_PER_WORD), _MOST_WORDS)
         blank = hashes.sparkSession.range(size, numPartitions=1).selectExpr("int(id)", "0L")
         marks = hashes.select(*_place("hash", size)).union(blank).toDF("word", "bits")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_key, fiscal_parts, year_month
@@ -32,6 +32,11 @@ class VersionedDimension:
         dates = (self.created, "updated_date")
         return scd2.Tracking(key, tuple(name for name in others if name not in dates), *dates)
 
+    @property
+    def surrogate(self) -> Column:
+        """The surrogate key that an id gets when it enters the dimension."""
+        return surrogate_key(self.tracking.key, self.id_prefix)
+
     def load(self, stored: DataFrame | None, snapshot: DataFrame, as_of: date) -> DataFrame:
         """The dimension after loading ``snapshot`` into ``stored``, which is None at first."""
         if stored is None:
@@ -48,8 +53,7 @@ class VersionedDimension:
         return scd2.detect_changes(self.master.before_and_after_updates(bronze), self.tracking)
 
     def _keyed(self, versions: DataFrame) -> DataFrame:
-        key = surrogate_key(self.tracking.key, self.id_prefix)
-        return versions.select(key.alias(f"{self.name}_key"), "*")
+        return versions.select(self.surrogate.alias(f"{self.name}_key"), "*")
 
 
 CUSTOMERS = VersionedDimension("customer", "C", CUSTOMER_MASTER, "created_date")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_key
 from martspark.functions.money import cents
 from martspark.operators.joins import END, START, attach, in_force, stack
-from martspark.plans.dimensions import current
+from martspark.operators.sieve import may_occur
+from martspark.plans.dimensions import CUSTOMERS, current
 from martspark.plans.model import Dimensions
 from martspark.plans.transactions import UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT
+from martspark.runtime import fits_broadcast
 
 GAPS = ("no_calendar_day", "no_customer_version", "no_region", "no_sales_rep")
 
@@ -40,6 +42,9 @@ FACT_COLUMNS = (
 
 _ALWAYS = "DATE '0001-01-01'"
 
+# By month, so that one early sale does not put all lines of a dominant customer in doubt.
+_CUSTOMER_MONTH = "struct(customer_id, left(string(transaction_date), 7))"
+
 
 def cost_periods(dim_product: DataFrame) -> DataFrame:
     """For each product, periods that cover all time without overlap, each with one ``unit_cost``.
@@ -126,8 +131,29 @@ def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def with_customer(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Add the customer's span, and the flag for a customer that the dimension does not have."""
-    return attach(lines, customer_spans(dim_customer), "customer_id", UNKNOWN_CUSTOMER)
+    """Add ``customer_key``, and flags for an unknown customer and for a day without a version."""
+    met = attach(lines, customer_spans(dim_customer), "customer_id", UNKNOWN_CUSTOMER)
+    uncovered = F.expr("(transaction_date >= customer_since) IS NOT TRUE")
+    return met.withColumn("no_customer_version", uncovered).drop("customer_since")
+
+
+def may_miss_customer(lines: DataFrame, dim_customer: DataFrame) -> Column:
+    """A sieve for the dated lines that need ``with_customer``; their date may still be text.
+
+    Only each customer's first sale of a month meets the dimension. If a version covers it, under
+    the key that the id is given, then ``with_confirmed_customer`` is right for that whole month.
+    """
+    months = lines.groupBy("customer_id", F.trunc("transaction_date", "month"))
+    firsts = months.agg(F.min("transaction_date").alias("transaction_date"))
+    rekeyed = ~F.col("customer_key").eqNullSafe(CUSTOMERS.surrogate)
+    missed = with_customer(firsts, dim_customer).where(F.col("no_customer_version") | rekeyed)
+    return may_occur(missed, _CUSTOMER_MONTH)
+
+
+def with_confirmed_customer(lines: DataFrame) -> DataFrame:
+    """What ``with_customer`` gives for lines that ``may_miss_customer`` has cleared."""
+    flags = dict.fromkeys((UNKNOWN_CUSTOMER, "no_customer_version"), F.lit(False))
+    return lines.withColumns({"customer_key": CUSTOMERS.surrogate, **flags})
 
 
 def with_unit_cost(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -163,10 +189,18 @@ def fact_rows(matched: DataFrame) -> DataFrame:
 
 def fact_sales(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One fact row for each silver line that matches the dimensions."""
-    matched = matched_lines(with_customer(silver, dimensions.dim_customer), dimensions)
+    matched = matched_lines(_sifted_with_customer(silver, dimensions.dim_customer), dimensions)
     return fact_rows(with_unit_cost(matched, dimensions.dim_product))
 
 
+def _sifted_with_customer(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    if fits_broadcast(customer_spans(dim_customer)):
+        return with_customer(lines, dim_customer)
+    in_doubt = may_miss_customer(lines, dim_customer)
+    doubtful = with_customer(lines.where(in_doubt), dim_customer)
+    return doubtful.unionByName(with_confirmed_customer(lines.where(~in_doubt)))
+
+
 def _with_gaps(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     regions = dimensions.dim_region.selectExpr("region_id", "region_key")
     reps = dimensions.dim_sales_rep.selectExpr("sales_rep_id", "sales_rep_key")
@@ -174,8 +208,4 @@ def _with_gaps(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     lines = attach(lines, reps, "sales_rep_id", "no_sales_rep")
     settings = dimensions.settings
     calendar = f"DATE '{settings.calendar_start}' AND DATE '{settings.calendar_end}'"
-    return lines.selectExpr(
-        "*",
-        f"transaction_date NOT BETWEEN {calendar} AS no_calendar_day",
-        "(transaction_date >= customer_since) IS NOT TRUE AS no_customer_version",
-    )
+    return lines.selectExpr("*", f"transaction_date NOT BETWEEN {calendar} AS no_calendar_day")

@@ -14,6 +14,7 @@ from martspark.jobs.bronze import ingest_exports, store_new
 from martspark.jobs.silver import clean_masters, release_quarantine, store_lines, update_lines
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
+from martspark.plans.fact import fact_sales
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.reports.revenue import revenue_trend
@@ -236,3 +237,42 @@ def test_a_rewrite_merges_the_small_files_of_a_folder(session, tmp_path):
     changed = wide_rows(session, 0, 1, 2)
     merge.replace_keys(table, changed, "k", changed)
     assert bag(table.read(), "n") == {(1,): 5, (2,): 1} and len(table.read().inputFiles()) == 1
+
+
+@pytest.fixture(scope="module")
+def busy_model(session, tmp_path_factory):
+    """Made-up lines, half of them of one customer, and a few from before their customer's time."""
+    draw = random.Random(11)
+
+    def line(n):
+        amounts = ("discount", "tax", "gross_amount", "net_amount")
+        return shop.line(
+            f"T{n % (ROWS - 250)}",
+            order_id=draw.getrandbits(60),
+            transaction_date=f"2026-0{1 + n * 7 // ROWS}-15" if n % 397 else "2024-12-31",
+            customer_id=f"C{100 + n % 2 * (n // 70)}",
+            product_id=f"P{100 + n // 3 % 300}",
+            **{name: str(draw.randrange(10**8) / 100) for name in amounts},
+        )
+
+    more = {
+        TRANSACTION: [line(n) for n in range(ROWS)],
+        CUSTOMER: [shop.customer(f"C{100 + n}") for n in range(600) if n != 1],
+        PRODUCT: [shop.product(f"P{100 + n}", cost=str(n)) for n in range(600) if n != 1],
+    }
+    exports = shop.write_exports(tmp_path_factory.mktemp("busy"), more)
+    return ExportModel(session, exports, Settings(shop.SECOND_LOAD))
+
+
+def test_stored_lines_meet_their_customer_only_if_it_is_in_doubt(session, warehouse, busy_model):
+    silver = warehouse["silver_transactions"].replace(busy_model.lines).read()
+    with shuffling_at_most(session, 100):
+        assert_as_stated(fact_sales(silver, busy_model), busy_model, "gold_fact_sales")
+
+
+def test_the_fact_takes_a_customer_key_that_only_the_dimension_knows(busy_model):
+    rekeyed = replace(busy_model)
+    key = F.expr("if(customer_id = 'C100', -7, customer_key)")
+    vars(rekeyed)["dim_customer"] = busy_model.dim_customer.withColumn("customer_key", key)
+    keys = bag(fact_sales(busy_model.lines, rekeyed), "customer_key")
+    assert keys[-7,] > ROWS / 3 and not keys[100,]
