@@ -99,7 +99,8 @@ def customer_segmentation(sales: DataFrame, dimensions: Dimensions) -> DataFrame
 def product_performance(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Lifetime figures per product, with average selling price and share of all revenue."""
     totals = fact.groupBy("product_key").agg(
-        *_measures(), ratio("sum(gross_amount_usd)", "sum(quantity)").alias("avg_selling_price")
+        *_measures(orders_apart=True),
+        ratio("sum(gross_amount_usd)", "sum(quantity)").alias("avg_selling_price"),
     )
     labels = ("product_key", "product_id", "product_category", "product_subcategory")
     labelled = totals.join(current(dimensions.dim_product, *labels), "product_key").selectExpr(
@@ -127,12 +128,18 @@ def budget_monthly(spark: SparkSession, settings: Settings) -> DataFrame:
     )
 
 
-def _measures() -> list[Column]:
+def _measures(orders_apart: bool = False) -> list[Column]:
+    """Use ``orders_apart`` for large groups in which an order seldom has several lines.
+
+    Beside a distinct count Spark shuffles every sum once per order. If that count has a filter, it
+    shuffles the sums once per group, and the orders without them.
+    """
+    apart = "FILTER (WHERE order_id IS NOT NULL)" if orders_apart else ""
     return [
         cents("sum(net_sales)").alias("revenue_usd"),
         cents("sum(profit_amount)").alias("profit_usd"),
         cents("sum(quantity)").alias("units_sold"),
-        F.expr("count(DISTINCT order_id) AS orders"),
+        F.expr(f"count(DISTINCT order_id) {apart} AS orders"),
         F.expr("count(*) AS line_items"),
     ]
 

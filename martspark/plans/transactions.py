@@ -45,7 +45,6 @@ _AS_RECEIVED = {name: f"_raw_{name}" if name in _ALTERED else name for name in T
 
 # Of several valid lines with one id the first delivered counts; the raw values settle ties.
 LINE_RANK = (EARLIEST, *(_AS_RECEIVED[name] for name in TRANSACTION.columns[1:]))
-_RANK = "_rank"
 
 
 def line_rules(settings: Settings) -> RuleSet:
@@ -86,13 +85,17 @@ def line_rules(settings: Settings) -> RuleSet:
     )
 
 
-def normalize(bronze: DataFrame, settings: Settings) -> DataFrame:
-    """Type dates and numbers and bring codes into normal form. Unreadable values become null."""
+def normalize(bronze: DataFrame, settings: Settings, also: tuple[str, ...] = ()) -> DataFrame:
+    """Type dates and numbers and bring codes into normal form. Unreadable values become null.
+
+    ``also`` names further columns to keep.
+    """
     rescued = RESCUED if RESCUED in bronze.columns else "cast(NULL AS string)"
     kept = bronze.selectExpr(
         *TRANSACTION.columns,
         "dt",
         *STAMPS,
+        *also,
         f"{rescued} AS {RESCUED}",
         *(f"{name} AS {_AS_RECEIVED[name]}" for name in _ALTERED),
     )
@@ -107,15 +110,6 @@ def normalize(bronze: DataFrame, settings: Settings) -> DataFrame:
     ).withColumn(status, translate_code(status, settings.status_synonyms))
 
 
-def with_rank(lines: DataFrame) -> DataFrame:
-    """Note their rank on those normalized lines whose id may repeat, for ``accepted`` to go by.
-
-    The others need none, so of them a plan shuffles only the columns that its result shows.
-    """
-    rank = F.expr(f"struct({', '.join(LINE_RANK)})")
-    return lines.withColumn(_RANK, F.when(may_repeat(lines, TRANSACTION.key), rank))
-
-
 def derived_columns() -> dict[str, Column]:
     """The columns of a silver line that follow from its rate and its text as received."""
     return {
@@ -144,9 +138,15 @@ class LineCleaner:
         lines = flag_unknown(lines, self.customers, "customer_id", UNKNOWN_CUSTOMER)
         return line_rules(self.settings).judge(lines)
 
-    def accepted(self, judged: DataFrame) -> DataFrame:
-        """Silver rows: the best valid line of each id, in USD."""
-        return self._as_silver(_best_valid(judged))
+    def accepted(self, judged: DataFrame, unrivalled: DataFrame | None = None) -> DataFrame:
+        """Silver rows: the best valid line of each id, in USD.
+
+        ``unrivalled`` are more judged lines, which need no ranking as no other line has their id.
+        """
+        winners = keep_best(valid_rows(judged), [TRANSACTION.key], LINE_RANK)
+        if unrivalled is not None:
+            winners = winners.unionByName(valid_rows(unrivalled))
+        return self._as_silver(winners)
 
     def rejected(self, judged: DataFrame) -> DataFrame:
         """Quarantine rows: each invalid payload once, as JSON, with its reasons and lineage.
@@ -184,8 +184,7 @@ class LineCleaner:
         flags = dict.fromkeys((UNKNOWN_PRODUCT, UNKNOWN_CUSTOMER), F.lit(False))
         known = normalize(bronze.where(~in_doubt), self.settings).withColumns(flags)
         clear = line_rules(self.settings).judge(known)
-        accepted = self._as_silver(_best_valid(doubtful).unionByName(valid_rows(clear)))
-        return accepted, self.rejected(doubtful.unionByName(clear))
+        return self.accepted(doubtful, clear), self.rejected(doubtful.unionByName(clear))
 
     def _as_silver(self, winners: DataFrame) -> DataFrame:
         lines = winners.drop(UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)
@@ -205,8 +204,3 @@ def restore(quarantine: DataFrame) -> DataFrame:
         "batch_id AS _batch_id",
         "ingestion_timestamp AS _ingestion_timestamp",
     )
-
-
-def _best_valid(judged: DataFrame) -> DataFrame:
-    rank = [_RANK] if _RANK in judged.columns else LINE_RANK
-    return keep_best(valid_rows(judged), [TRANSACTION.key], rank).drop(_RANK)

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martspark.operators.joins import flag_unknown
+from martspark.operators.sieve import may_be_unknown, may_repeat
 from martspark.plans import dimensions, marts
-from martspark.plans.bronze import first_copies, new_batch_id, stamp
-from martspark.plans.fact import fact_rows, matched_lines, with_customer, with_unit_cost
+from martspark.plans.bronze import fingerprints, first_copies, new_batch_id, stamp
+from martspark.plans.fact import (
+    fact_rows,
+    matched_lines,
+    may_miss_customer,
+    with_confirmed_customer,
+    with_customer,
+    with_unit_cost,
+)
 from martspark.plans.masters import exchange_rates
 from martspark.plans.orders import newest_headers
-from martspark.plans.transactions import (
-    UNKNOWN_PRODUCT,
-    LineCleaner,
-    line_rules,
-    normalize,
-    with_rank,
-)
+from martspark.plans.transactions import UNKNOWN_PRODUCT, LineCleaner, line_rules, normalize
+from martspark.runtime import concurrently, materialize
 from martspark.settings import Settings
 from martspark.sources import datasets
 from martspark.sources.datasets import Dataset
@@ -33,8 +37,9 @@ class ExportModel:
 
     Each table is what a warehouse holds after two loads, the first of the masters alone and the
     second with their change feeds. Spark sees the whole chain from export to answer, and prunes
-    the columns and steps that the answer does not need. Only the ids of the lines are read ahead,
-    once, to find those that repeat.
+    the columns and steps that the answer does not need. The keys of the lines are read ahead, to
+    find the few that may repeat or miss a master record. Only those are ranked and joined to the
+    customers; all others are shuffled at most once, to meet their cost.
 
     Attributes:
         first_load_only: leave out the change feeds and all deliveries after the as-of date.
@@ -97,7 +102,7 @@ class ExportModel:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.cleaner.accepted(self.cleaner.check(self._normalized))
+        return self.lines_with_customer.drop("customer_key", "no_customer_version")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -121,8 +126,7 @@ class ExportModel:
 
     @cached_property
     def lines_with_customer(self) -> DataFrame:
-        lines = flag_unknown(self._normalized, self.product_feeds, "product_id", UNKNOWN_PRODUCT)
-        return self._cleaned(lines)
+        return self._cleaned(self._doubtful)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -130,8 +134,9 @@ class ExportModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        lines = self._cleaned(with_unit_cost(self._normalized, self.dim_product))
-        return fact_rows(matched_lines(lines, self))
+        # With the doubtful lines set aside, a use of the fact reads and joins each export once.
+        lines = matched_lines(self._cleaned(materialize(self._doubtful)), self)
+        return fact_rows(with_unit_cost(lines, self.dim_product))
 
     @cached_property
     def customer_months(self) -> DataFrame:
@@ -142,18 +147,39 @@ class ExportModel:
         return marts.lifetime_revenue(self.sales, self.settings)
 
     @cached_property
-    def _normalized(self) -> DataFrame:
-        return with_rank(normalize(self.stamped(datasets.TRANSACTION), self.settings))
+    def _in_doubt(self) -> Column:
+        lines = normalize(self.stamped(datasets.TRANSACTION), self.settings)
+        repeated, no_product, no_customer = concurrently(
+            self.spark,
+            partial(may_repeat, lines, datasets.TRANSACTION.key),
+            partial(may_be_unknown, lines, self.product_feeds, "product_id"),
+            partial(may_miss_customer, lines, self.dim_customer),
+        )
+        return repeated | no_product | no_customer
+
+    @cached_property
+    def _doubtful(self) -> DataFrame:
+        lines = self.received(datasets.TRANSACTION).where(self._in_doubt)
+        return flag_unknown(lines, self.product_feeds, "product_id", UNKNOWN_PRODUCT)
 
     @cached_property
     def _judged(self) -> DataFrame:
         return self.cleaner.judge(self.stamped(datasets.TRANSACTION))
 
-    def _cleaned(self, with_product: DataFrame) -> DataFrame:
-        """Clean lines that met their dimensions before they were judged, not afterwards.
+    def _cleaned(self, doubtful: DataFrame) -> DataFrame:
+        """The clean lines ``with_customer``: of the ``doubtful`` ones, and of all the others.
 
-        A dimension has every id of its master, so the join that fetches a key also tells whether
-        the id is known. Where masters are too large to broadcast, that saves a shuffle for each.
+        A dimension has every id of its master, so the join that fetches a customer's key also
+        tells whether the id is known.
         """
-        lines = with_customer(with_product, self.dim_customer)
-        return self.cleaner.accepted(line_rules(self.settings).judge(lines))
+        unflagged = fingerprints(doubtful.drop(UNKNOWN_PRODUCT), datasets.TRANSACTION.columns)
+        stamped = stamp(doubtful, datasets.TRANSACTION, self.batch_id).withColumns(unflagged)
+        rivals = normalize(stamped, self.settings, also=(UNKNOWN_PRODUCT,))
+        clear = normalize(self.stamped(datasets.TRANSACTION).where(~self._in_doubt), self.settings)
+        # Spark pushes no filter below an explode. Otherwise each rule would parse its field anew.
+        clear = clear.withColumn(UNKNOWN_PRODUCT, F.explode(F.array(F.lit(False))))
+        judge = line_rules(self.settings).judge
+        return self.cleaner.accepted(
+            judge(with_customer(rivals, self.dim_customer)),
+            unrivalled=judge(with_confirmed_customer(clear)),
+        )

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from martspark import Settings
 from martspark.jobs.bronze import ingest_exports, store_new
+from martspark.jobs.gold import store_star
 from martspark.jobs.silver import clean_masters, release_quarantine, store_lines, update_lines
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
 from martspark.plans.fact import fact_sales
+from martspark.plans.marts import product_performance
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.reports.revenue import revenue_trend
@@ -276,3 +278,15 @@ def test_the_fact_takes_a_customer_key_that_only_the_dimension_knows(busy_model)
     vars(rekeyed)["dim_customer"] = busy_model.dim_customer.withColumn("customer_key", key)
     keys = bag(fact_sales(busy_model.lines, rekeyed), "customer_key")
     assert keys[-7,] > ROWS / 3 and not keys[100,]
+
+
+def test_the_sums_of_a_mart_do_not_travel_with_every_order(session, warehouse, busy_model):
+    fact = warehouse["gold_fact_sales"].replace(busy_model.fact).read()
+    with shuffling_at_most(session, 40):
+        assert_as_stated(product_performance(fact, busy_model), busy_model, "mart_product")
+
+
+def test_the_star_is_stored_with_one_shuffle_for_costs_and_one_for_days(warehouse, busy_model):
+    with shuffling_at_most(busy_model.spark, 220):
+        store_star(warehouse, replace(busy_model))
+    assert_as_stated(warehouse["gold_fact_sales"].read(), busy_model, "gold_fact_sales")
