@@ -19,6 +19,7 @@ from martspark.plans.fact import fact_sales
 from martspark.plans.marts import product_performance
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
+from martspark.queries.gold import fact_clustered_layout
 from martspark.reports.revenue import revenue_trend
 from martspark.runtime import shared_folder
 from martspark.sources import landing
@@ -290,3 +291,12 @@ def test_the_star_is_stored_with_one_shuffle_for_costs_and_one_for_days(warehous
     with shuffling_at_most(busy_model.spark, 220):
         store_star(warehouse, replace(busy_model))
     assert_as_stated(warehouse["gold_fact_sales"].read(), busy_model, "gold_fact_sales")
+
+
+def assert_query_shuffles_at_most(query, model, bytes_per_row):
+    with shuffling_at_most(model.spark, bytes_per_row):
+        assert_as_stated(query(model.spark, model.folder), model, query.__name__)
+
+
+def test_clustering_shuffles_the_lines_only_for_their_costs_and_ranges(busy_model):
+    assert_query_shuffles_at_most(fact_clustered_layout, busy_model, 210)
