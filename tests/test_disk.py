@@ -1,11 +1,13 @@
 """How much the loads put on disk for each row, in sessions that broadcast only tiny tables."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager, suppress
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +302,19 @@ def assert_query_shuffles_at_most(query, model, bytes_per_row):
 
 def test_clustering_shuffles_the_lines_only_for_their_costs_and_ranges(busy_model):
     assert_query_shuffles_at_most(fact_clustered_layout, busy_model, 210)
+
+
+def test_the_lines_of_a_dominant_customer_do_not_meet_in_one_task(session, busy_model):
+    disk = session._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def indexes():
+        return {path for root in disk.localDirsString() for path in Path(root).rglob("*.index")}
+
+    before, partitions = indexes(), Counter()
+    fact = replace(busy_model).fact.drop("created_timestamp", "updated_timestamp")
+    assert_matches_sql(fact, duck(busy_model.folder), sql.statement("gold_fact_sales"))
+    for path in indexes() - before:
+        with suppress(FileNotFoundError):
+            for partition, size in enumerate(np.diff(np.fromfile(path, ">i8"))):
+                partitions[path.name.split("_")[1], partition] += size
+    assert 0 < max(partitions.values()) / ROWS <= 20
