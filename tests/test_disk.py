@@ -22,7 +22,7 @@ from martspark.plans.marts import product_performance
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.queries.gold import fact_clustered_layout
-from martspark.queries.revenue import margin_waterfall
+from martspark.queries.revenue import margin_waterfall, revenue_kpi_cards
 from martspark.reports.revenue import revenue_trend
 from martspark.runtime import shared_folder
 from martspark.sources import landing
@@ -323,3 +323,7 @@ def test_the_lines_of_a_dominant_customer_do_not_meet_in_one_task(session, busy_
 
 def test_the_waterfall_shuffles_the_lines_only_for_their_costs(busy_model):
     assert_query_shuffles_at_most(margin_waterfall, busy_model, 110)
+
+
+def test_the_kpi_cards_shuffle_only_the_lines_of_their_two_months(busy_model):
+    assert_query_shuffles_at_most(revenue_kpi_cards, busy_model, 70)
