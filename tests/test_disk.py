@@ -21,7 +21,7 @@ from martspark.plans.fact import fact_sales
 from martspark.plans.marts import product_performance
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
-from martspark.queries.customers import revenue_bridge
+from martspark.queries.customers import revenue_before_after_move, revenue_bridge
 from martspark.queries.gold import fact_clustered_layout
 from martspark.queries.revenue import margin_waterfall, revenue_kpi_cards
 from martspark.reports.revenue import revenue_trend
@@ -332,3 +332,7 @@ def test_the_kpi_cards_shuffle_only_the_lines_of_their_two_months(busy_model):
 
 def test_the_bridge_sums_the_lines_before_it_shuffles_them(busy_model):
     assert_query_shuffles_at_most(revenue_bridge, busy_model, 50)
+
+
+def test_revenue_around_a_move_is_summed_before_it_is_shuffled(busy_model):
+    assert_query_shuffles_at_most(revenue_before_after_move, busy_model, 55)
