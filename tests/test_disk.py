@@ -29,9 +29,11 @@ from martspark.runtime import shared_folder
 from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
+from martspark.sources.exports import stream_export
 from martspark.sources.tables import Layout, Table
 from martspark.streaming import drop_folder
 from martspark.streaming.ingest import ingest
+from martspark.streaming.lines import stream_revenue
 from tests import shop
 from tests.support import assert_matches_sql, bag, duck
 
@@ -336,3 +338,12 @@ def test_the_bridge_sums_the_lines_before_it_shuffles_them(busy_model):
 
 def test_revenue_around_a_move_is_summed_before_it_is_shuffled(busy_model):
     assert_query_shuffles_at_most(revenue_before_after_move, busy_model, 55)
+
+
+def test_streamed_lines_are_stored_without_a_second_copy_of_their_amounts(warehouse, busy_model):
+    folder = f"{warehouse.path}/arrivals"
+    busy_model.received(TRANSACTION).drop("_source_file").write.parquet(folder)
+    arriving = stream_export(busy_model.spark, folder, TRANSACTION, files_per_batch=100)
+    with writing_at_most([warehouse["silver_transactions"].path], "*.parquet", 107):
+        stream_revenue(warehouse, arriving, busy_model.cleaner, busy_model)
+    assert_as_stated(warehouse["silver_transactions"].read(), busy_model, "silver_transactions")

@@ -113,3 +113,15 @@ def test_a_late_change_revives_a_record_that_had_changed_nothing(warehouse, mode
         ("Harbour", "2026-02-01", False),
         ("Lantern", "2026-05-01", True),
     )
+
+
+def test_the_text_as_received_settles_a_tie_with_a_stored_line(warehouse, model, send):
+    rivals = [("1.50", "1.5"), ("9.00", "10.00"), ("2.00", "+2.00"), ("0.00", None), ("?", "3.00")]
+    pairs = [*rivals, *(pair[::-1] for pair in rivals)]
+    batches = [
+        [shop.line(f"T{n}", tax=text, source_system=text) for n, text in enumerate(texts)]
+        for texts in zip(*pairs)
+    ]
+    stream_lines(warehouse, send(TRANSACTION, *batches), model.cleaner)
+    winners = bag(warehouse["silver_transactions"].read(), "source_system")
+    assert winners == {(greater,): 2 for greater, _ in rivals}
