@@ -17,15 +17,17 @@ from martspark.jobs.gold import store_star
 from martspark.jobs.silver import clean_masters, release_quarantine, store_lines, update_lines
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import merge
+from martspark.plans.bronze import IDENTITY, stamp
 from martspark.plans.fact import fact_sales
 from martspark.plans.marts import product_performance
+from martspark.plans.transactions import LineCleaner
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.queries.customers import revenue_before_after_move, revenue_bridge
 from martspark.queries.gold import fact_clustered_layout
 from martspark.queries.revenue import margin_waterfall, revenue_kpi_cards
 from martspark.reports.revenue import revenue_trend
-from martspark.runtime import shared_folder
+from martspark.runtime import shared_folder, spool
 from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
 from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
@@ -347,3 +349,26 @@ def test_streamed_lines_are_stored_without_a_second_copy_of_their_amounts(wareho
     with writing_at_most([warehouse["silver_transactions"].path], "*.parquet", 107):
         stream_revenue(warehouse, arriving, busy_model.cleaner, busy_model)
     assert_as_stated(warehouse["silver_transactions"].read(), busy_model, "silver_transactions")
+
+
+def test_lines_travel_to_their_days_without_their_content_keys(session, warehouse, model):
+    note = F.expr("if(transaction_id LIKE '%77', 'gift', NULL)")
+    bronze = stamp(model.received(TRANSACTION).withColumn("note", note), TRANSACTION, "first")
+    sorted_out = model.cleaner.sort_out(bronze)
+    with (
+        patch.object(LineCleaner, "sort_out", return_value=list(map(spool, sorted_out))),
+        shuffling_at_most(session, 20),
+    ):
+        store_lines(warehouse, model.cleaner, bronze)
+    silver = warehouse["silver_transactions"].read()
+    assert_as_stated(silver, model, "silver_transactions")
+    assert bag(silver, "transaction_id", *IDENTITY) <= bag(bronze, "transaction_id", *IDENTITY)
+
+
+def test_any_text_reaches_its_folder_unchanged(session, tmp_path):
+    # Made-up texts, among them a control character and bytes that are not UTF-8.
+    texts = "explode(array('é', '', NULL, 'a' || char(31), string(X'C3'), string(X'A9')))"
+    rows = session.sql(f"SELECT 0 AS p, {texts} AS joined").selectExpr("*", f"{texts} AS `c.1`")
+    table = Table(session, str(tmp_path / "table"), Layout(("p",))).replace(rows)
+    as_bytes = "hex(joined)", "hex(`c.1`)"
+    assert bag(table.read(), *as_bytes) == bag(rows, *as_bytes)
