@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Unlike Spark's default codec it halves hexadecimal fingerprints, the largest column of a table.
 PARQUET_CODEC = "zstd"
 
+# Roughly the bytes that a shuffle takes for each byte of a Parquet file.
+_SHUFFLED_PER_STORED = 4
+
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -111,6 +115,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= options.autoBroadcastJoinThreshold()
 
 
+def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal ``rows`` into ranges of ``columns``, more of them the larger the files that they read.
+
+    Adaptive execution merges ranges but never splits one. With a fixed number of them, the rows
+    that a task sorts would grow with the input until they spill.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    scans = (source for source in sources if source.nodeName() == "LogicalRelation")
+    size = _SHUFFLED_PER_STORED * sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    ranges = ceil(size / spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(advised))
+    if ranges <= spark._jsparkSession.sessionState().conf().numShufflePartitions():
+        return rows.repartitionByRange(*columns)
+    return rows.repartitionByRange(ranges, *columns)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from martspark.functions.text import quoted, sql_list
 from martspark.operators.packing import rebalance
-from martspark.runtime import PARQUET_CODEC
+from martspark.runtime import PARQUET_CODEC, in_ranges
 from martspark.sources.folders import Folder
 
 FOLDER = "_folder"
@@ -233,7 +233,7 @@ class Table:
             carried = BATCH_NUMBER if BATCH_NUMBER in rows.columns else "NULL"
             rows = rows.withColumn(BATCH_NUMBER, F.expr(f"coalesce({carried}, {version})"))
         if ranged:
-            rows = rows.repartitionByRange(*partition_by, *cluster_by)
+            rows = in_ranges(rows, *partition_by, *cluster_by)
         elif partition_by:
             flipped = {name: F.col(name).bitwiseXOR(value) for name, value in self._likely.items()}
             rows = rebalance(rows.withColumns(flipped), partition_by, apart=self.derived)

@@ -372,3 +372,19 @@ def test_any_text_reaches_its_folder_unchanged(session, tmp_path):
     table = Table(session, str(tmp_path / "table"), Layout(("p",))).replace(rows)
     as_bytes = "hex(joined)", "hex(`c.1`)"
     assert bag(table.read(), *as_bytes) == bag(rows, *as_bytes)
+
+
+def test_the_ranges_of_a_clustered_table_do_not_grow_with_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+
+    def largest_range(count):
+        wide_rows(session, 0, count, 1).write.parquet(str(tmp_path / f"rows{count}"))
+        table = Table(session, str(tmp_path / f"table{count}"), Layout(("p",), ("k",)))
+        table.replace(session.read.parquet(str(tmp_path / f"rows{count}")), ranged=True)
+        files = bag(table.read(), "input_file_name()")
+        assert files.total() == count
+        return max(files.values())
+
+    assert largest_range(ROWS) < 2 * largest_range(ROWS // 4)
