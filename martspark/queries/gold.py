@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.money import cents
-from martspark.jobs.gold import load_dimension
+from martspark.jobs.gold import fact_table, load_dimension
 from martspark.jobs.warehouse import Warehouse
 from martspark.operators import scd2
 from martspark.operators.joins import END, START, stack
@@ -77,7 +77,7 @@ def scd2_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert the sales fact: clean lines with their dimension keys, cost and profit."""
-    model, table = ExportModel(spark, folder, settings), Warehouse.scratch(spark)["gold_fact_sales"]
+    model, table = ExportModel(spark, folder, settings), fact_table(Warehouse.scratch(spark))
     replace_keys(table, model.lines, "transaction_id", model.fact)
     return table.read().drop("created_timestamp", "updated_timestamp")
 
@@ -86,7 +86,7 @@ def fact_clustered_layout(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the whole fact clustered by date and customer, and return its control totals."""
-    table = Warehouse.scratch(spark)["gold_fact_sales"]
+    table = fact_table(Warehouse.scratch(spark))
     stored = table.replace(ExportModel(spark, folder, settings).fact, ranged=True).read()
     return stored.groupBy("date_key", "customer_key").agg(
         F.count("*").alias("line_items"), cents("sum(net_sales)").alias("revenue_usd")

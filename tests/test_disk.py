@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martspark import Settings
@@ -24,7 +25,7 @@ from martspark.plans.transactions import LineCleaner
 from martspark.plans.views import ExportModel
 from martspark.queries import sql
 from martspark.queries.customers import revenue_before_after_move, revenue_bridge
-from martspark.queries.gold import fact_clustered_layout
+from martspark.queries.gold import fact_clustered_layout, gold_fact_sales
 from martspark.queries.revenue import margin_waterfall, revenue_kpi_cards
 from martspark.reports.revenue import revenue_trend
 from martspark.runtime import shared_folder, spool
@@ -388,3 +389,15 @@ def test_the_ranges_of_a_clustered_table_do_not_grow_with_it(spark, tmp_path):
         return max(files.values())
 
     assert largest_range(ROWS) < 2 * largest_range(ROWS // 4)
+
+
+def test_a_task_sorts_the_fact_without_the_columns_that_repeat_others(busy_model):
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        fact = gold_fact_sales(busy_model.spark, busy_model.folder)
+    assert_as_stated(fact, busy_model, "gold_fact_sales")
+    step = writes.call_args.args[0]._df._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "Sort":
+        step = step.children().head()
+    repeated = {"transaction_id", "transaction_date", "updated_timestamp"}
+    assert repeated.isdisjoint(step.schema().fieldNames())
