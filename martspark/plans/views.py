@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.operators.joins import flag_unknown
+from martspark.operators.joins import START, flag_unknown
 from martspark.operators.sieve import may_be_unknown, may_repeat
 from martspark.plans import dimensions, marts
 from martspark.plans.bronze import fingerprints, first_copies, new_batch_id, stamp
@@ -146,6 +146,11 @@ class ExportModel:
     def customer_totals(self) -> DataFrame:
         return marts.lifetime_revenue(self.sales, self.settings)
 
+    @cached_property
+    def _customer_starts(self) -> DataFrame:
+        # Lines need no more of a version. Each use of the dimension would shuffle whole records.
+        return materialize(self.dim_customer.select("customer_id", "customer_key", START))
+
     @cached_property
     def _in_doubt(self) -> Column:
         lines = normalize(self.stamped(datasets.TRANSACTION), self.settings)
@@ -153,7 +158,7 @@ class ExportModel:
             self.spark,
             partial(may_repeat, lines, datasets.TRANSACTION.key),
             partial(may_be_unknown, lines, self.product_feeds, "product_id"),
-            partial(may_miss_customer, lines, self.dim_customer),
+            partial(may_miss_customer, lines, self._customer_starts),
         )
         return repeated | no_product | no_customer
 
@@ -180,6 +185,6 @@ class ExportModel:
         clear = clear.withColumn(UNKNOWN_PRODUCT, F.explode(F.array(F.lit(False))))
         judge = line_rules(self.settings).judge
         return self.cleaner.accepted(
-            judge(with_customer(rivals, self.dim_customer)),
+            judge(with_customer(rivals, self._customer_starts)),
             unrivalled=judge(with_confirmed_customer(clear)),
         )

@@ -38,7 +38,7 @@ from martspark.streaming import drop_folder
 from martspark.streaming.ingest import ingest
 from martspark.streaming.lines import stream_revenue
 from tests import shop
-from tests.support import assert_matches_sql, bag, duck
+from tests.support import assert_matches_sql, bag, duck, final_plan
 
 ROWS = 20_000
 
@@ -401,3 +401,9 @@ def test_a_task_sorts_the_fact_without_the_columns_that_repeat_others(busy_model
         step = step.children().head()
     repeated = {"transaction_id", "transaction_date", "updated_timestamp"}
     assert repeated.isdisjoint(step.schema().fieldNames())
+
+
+def test_the_waterfall_shuffles_whole_customer_records_only_once(busy_model):
+    waterfall = margin_waterfall(busy_model.spark, busy_model.folder)
+    assert "customer_name" not in final_plan(waterfall)
+    assert_as_stated(waterfall, busy_model, "margin_waterfall")
