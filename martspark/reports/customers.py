@@ -16,9 +16,11 @@ from martspark.functions.dates import month_start, year_month
 from martspark.functions.money import cents, dollars, percent, ratio
 from martspark.operators.joins import END, START, as_of_join, lookup
 from martspark.operators.ranking import top_slice
+from martspark.operators.sieve import may_occur
 from martspark.plans.dimensions import current
 from martspark.plans.marts import value_band
 from martspark.plans.model import SalesModel
+from martspark.runtime import materialize
 
 
 def customer_kpis(model: SalesModel) -> DataFrame:
@@ -206,7 +208,7 @@ def at_risk_customer_list(model: SalesModel) -> DataFrame:
 def revenue_before_after_move(model: SalesModel) -> DataFrame:
     """Monthly revenue by region of sale for customers who moved, split at their latest move."""
     by_start = f"OVER (PARTITION BY customer_key ORDER BY {START} NULLS FIRST)"
-    movers = (
+    movers = materialize(
         model.dim_customer.selectExpr("*", f"lag(struct(region)) {by_start} AS earlier")
         .groupBy("customer_key", "customer_id")
         .agg(
@@ -216,7 +218,8 @@ def revenue_before_after_move(model: SalesModel) -> DataFrame:
         .where("moved_on IS NOT NULL")
     )
     regions = model.dim_region.select("region_key", "region_name")
-    days = _daily_totals(model.sales, "net_sales", "customer_key", "region_key")
+    sales = model.sales.where(may_occur(movers, "customer_key"))
+    days = _daily_totals(sales, "net_sales", "customer_key", "region_key")
     return (
         lookup(days.join(movers, "customer_key"), regions, "region_key")
         .groupBy(

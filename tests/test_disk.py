@@ -31,7 +31,7 @@ from martspark.reports.revenue import revenue_trend
 from martspark.runtime import shared_folder, spool
 from martspark.sources import landing
 from martspark.sources.csv_lines import join_lines
-from martspark.sources.datasets import CURRENCY, CUSTOMER, PRODUCT, TRANSACTION
+from martspark.sources.datasets import CURRENCY, CUSTOMER, CUSTOMER_UPDATE, PRODUCT, TRANSACTION
 from martspark.sources.exports import stream_export
 from martspark.sources.tables import Layout, Table
 from martspark.streaming import drop_folder
@@ -407,3 +407,22 @@ def test_the_waterfall_shuffles_whole_customer_records_only_once(busy_model):
     waterfall = margin_waterfall(busy_model.spark, busy_model.folder)
     assert "customer_name" not in final_plan(waterfall)
     assert_as_stated(waterfall, busy_model, "margin_waterfall")
+
+
+def test_the_sales_of_customers_who_never_moved_are_not_shuffled(session, tmp_path):
+    draw = random.Random(7)
+    # Made-up customers with a line on each of twenty days. Those who move have bought nothing.
+    lines = [
+        shop.line(
+            f"T{n}",
+            customer_id=f"C{100 + n // 20}",
+            transaction_date=f"2026-07-{10 + n % 20}",
+            net_amount=str(draw.randrange(10**12)),
+        )
+        for n in range(ROWS)
+    ]
+    customers = [shop.customer(f"C{100 + n}") for n in range(ROWS // 10)]
+    moves = [old | {"region": "R902", "updated_date": "2026-07-20"} for old in customers[-1000:]]
+    more = {TRANSACTION: lines, CUSTOMER: customers, CUSTOMER_UPDATE: moves}
+    model = ExportModel(session, shop.write_exports(tmp_path, more), Settings(shop.SECOND_LOAD))
+    assert_query_shuffles_at_most(revenue_before_after_move, model, 36)
